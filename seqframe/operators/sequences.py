@@ -65,8 +65,8 @@ def sequences_with_reason(sequences: DataFrame) -> DataFrame:
     return sequences.withColumn("reason", validation_reason(F.col("sequence"), F.col("alphabet")))
 
 
-def validate_sequences(sequences: DataFrame, *, stringency: str = LENIENT) -> DataFrame:
-    """Sequences checked against their alphabet, as plain records.
+def validated_sequences(sequences: DataFrame, *, stringency: str = LENIENT) -> DataFrame:
+    """Sequences checked against their alphabet, as plain records (description kept).
 
     Protein gets the alphabet with the stop symbol ('PROTEIN-TERM'); nucleotides are
     lower-cased, proteins upper-cased; ``annotation`` maps 'description_line' to the
@@ -86,6 +86,11 @@ def validate_sequences(sequences: DataFrame, *, stringency: str = LENIENT) -> Da
     )
 
 
+def validate_sequences(sequences: DataFrame, *, stringency: str = LENIENT) -> DataFrame:
+    """Valid sequences as plain records: name, alphabet, sequence, annotation."""
+    return validated_sequences(sequences, stringency=stringency).select("name", "alphabet", "sequence", "annotation")
+
+
 def fasta_header(name: Column, description: Column) -> Column:
     """FASTA header: the description alone if its first token is the name, else both."""
     first_token = F.regexp_extract(description, r"^(\S*)", 1)

@@ -46,12 +46,13 @@ def enforce(df: DataFrame, reason: Column, stringency: str, job: str, *, drop: b
     return df
 
 
-def rejects(df: DataFrame, reason: Column, job: str) -> DataFrame:
-    """Rows a job would reject: ``job``, ``reason`` and the row itself as JSON text."""
+def rejects(df: DataFrame, reason: Column, job: str, columns: list[str] | None = None) -> DataFrame:
+    """Rows a job would reject: ``job``, ``reason`` and the row (``columns``) as JSON text."""
+    cols = columns if columns is not None else df.columns
     return df.filter(reason.isNotNull()).select(
         F.lit(job).alias("job"),
         reason.alias("reason"),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"),
+        F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row"),
     )
 
 

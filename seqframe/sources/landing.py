@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from seqframe.functions.codecs import decode_landed
 
+LANDED_SCHEMA = (
+    "file_id bigint, file_name string, format string, alphabet string, run_id bigint, "
+    "landed_at timestamp, byte_size bigint, content binary"
+)
 LANDED_COLUMNS = ("file_id", "file_name", "format", "alphabet", "run_id", "landed_at", "byte_size", "content")
 
 
@@ -60,3 +64,8 @@ def decoded(files: DataFrame) -> DataFrame:
     """Project the file metadata needed downstream and decode the bytes."""
     keep = [c for c in ("file_id", "file_name", "format", "alphabet", "landed_at", "content") if c in files.columns]
     return decode_landed(files.select(*keep))
+
+
+def no_files(spark: SparkSession) -> DataFrame:
+    """An empty landed-files DataFrame, to derive the schema of what is built from it."""
+    return spark.createDataFrame([], LANDED_SCHEMA)
