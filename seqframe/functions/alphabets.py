@@ -74,3 +74,17 @@ def alphabet_symbols_table(spark):
         [(DNA, DNA_SYMBOLS), (RNA, RNA_SYMBOLS), (PROTEIN, PROTEIN_SYMBOLS)],
         "alphabet string, symbols string",
     )
+
+
+def has_illegal_symbol_by(residues: Column, alphabet: Column) -> Column:
+    """Per-row variant of ``has_illegal_symbol``: ``alphabet`` is a canonical-label column."""
+    return (
+        F.when(alphabet == F.lit(DNA), residues.rlike(ILLEGAL_DNA))
+        .when(alphabet == F.lit(RNA), residues.rlike(ILLEGAL_RNA))
+        .otherwise(residues.rlike(ILLEGAL_PROTEIN))
+    )
+
+
+def residue_case_by(residues: Column, alphabet: Column) -> Column:
+    """Per-row variant of ``residue_case`` for a canonical-label column."""
+    return F.when(alphabet == F.lit(PROTEIN), F.upper(residues)).otherwise(F.lower(residues))

@@ -34,32 +34,45 @@ def fasta_units(text: Column) -> Column:
     )
 
 
-def parse_fasta_unit(unit: Column, index: Column, alphabet: str) -> Column:
-    header = F.regexp_extract(unit, r"^>([^\n]*)", 1)
-    residues = F.regexp_replace(F.regexp_replace(unit, r"^[^\n]*", ""), r"\s+", "")
-    bad = (
-        unreadable()
-        | ~unit.startswith(">")
-        | holds_invalid_utf8(unit)
-        | A.has_illegal_symbol(residues, alphabet)
+def parse_fasta_units(units: Column, alphabet: Column) -> Column:
+    """Parse FASTA units into structs (record_no, bad, header, residues).
+
+    Two chained ``transform`` stages: the first cuts each unit once, the second judges
+    it from the first's fields, so no regex runs twice on the same text (expressions
+    inside lambdas get no common-subexpression elimination). ``alphabet`` is a
+    canonical-label column or literal.
+    """
+    cut = F.transform(
+        units,
+        lambda u, i: F.struct(
+            (i + 1).cast("bigint").alias("record_no"),
+            u.startswith(">").alias("is_record"),
+            holds_invalid_utf8(u).alias("bad_utf8"),
+            F.regexp_extract(u, r"^>([^\n]*)", 1).alias("header"),
+            F.regexp_replace(F.regexp_replace(u, r"^[^\n]*", ""), r"\s+", "").alias("residues"),
+        ),
     )
-    return F.struct(
-        (index + 1).cast("bigint").alias("record_no"),
-        bad.alias("bad"),
-        header.alias("header"),
-        residues.alias("residues"),
+    return F.transform(
+        cut,
+        lambda x: F.struct(
+            x["record_no"].alias("record_no"),
+            (unreadable() | ~x["is_record"] | x["bad_utf8"] | A.has_illegal_symbol_by(x["residues"], alphabet)).alias("bad"),
+            x["header"].alias("header"),
+            x["residues"].alias("residues"),
+        ),
     )
 
 
 def parsed_fasta_files(files: DataFrame, alphabet: str) -> DataFrame:
     """One row per landed FASTA file of ``alphabet`` with its parsed ``units`` array."""
-    chosen = decoded(select_files(files, "fasta", alphabet))
+    key = A.normalize_key(alphabet)
+    chosen = decoded(select_files(files, "fasta", key))
     return chosen.select(
         "file_id",
         "file_name",
         "landed_at",
         "status",
-        F.transform(fasta_units(F.col("text")), lambda u, i: parse_fasta_unit(u, i, alphabet)).alias("units"),
+        parse_fasta_units(fasta_units(F.col("text")), F.lit(key)).alias("units"),
     )
 
 

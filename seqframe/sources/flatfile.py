@@ -50,86 +50,124 @@ def _joined_lines(lines: Column) -> Column:
     return F.nullif(F.array_join(trimmed, " "), F.lit(""))
 
 
-def _strip_residues(block: Column) -> Column:
-    return F.regexp_replace(block, r"[\d\s]+", "")
-
-
-def _genbank_fields(unit: Column) -> dict[str, Column]:
-    at = F.regexp_instr(unit, F.lit(r"(?m)^LOCUS"))
-    rec = F.when(at > 0, F.substring(unit, at, 2147483647)).otherwise(F.lit(""))
-    head = F.regexp_extract(rec, r"^LOCUS([^\n]*)", 1)
-    definition = F.regexp_extract(rec, r"(?m)^DEFINITION([^\n]*(?:\n[ \t]+[^\n]*)*)", 1)
-    contig = rec.rlike(r"(?m)^CONTIG")
-    return {
-        "has_header": at > 0,
-        "name": F.nullif(F.regexp_extract(head, r"^\s*(\S+)", 1), F.lit("")),
-        "declared": F.nullif(F.regexp_extract(head, r"(\d+)\s+(?:bp|aa)\b", 1), F.lit("")).try_cast("bigint"),
-        "description": _joined_lines(F.split(definition, "\n")),
-        "no_residues": contig,
-        "residue_block": F.regexp_extract(rec, r"(?ms)^ORIGIN[^\n]*(.*)", 1),
-        "table": F.regexp_extract(rec, r"(?ms)^FEATURES[^\n]*\n(.*?)(?:^ORIGIN|^CONTIG|\z)", 1),
-    }
-
-
-def _embl_fields(unit: Column) -> dict[str, Column]:
-    at = F.regexp_instr(unit, F.lit(r"(?m)^ID[ \t]"))
-    rec = F.when(at > 0, F.substring(unit, at, 2147483647)).otherwise(F.lit(""))
-    head = F.regexp_extract(rec, r"^ID([^\n]*)", 1)
-    de_lines = F.regexp_extract_all(rec, F.lit(r"(?m)^DE(?![^ \t\n])([^\n]*)"), 1)
-    ft_lines = F.regexp_extract_all(rec, F.lit(r"(?m)^FT([^\n]*)"), 1)
-    return {
-        "has_header": at > 0,
-        "name": F.nullif(F.replace(F.regexp_extract(head, r"^\s*(\S+)", 1), F.lit(";"), F.lit("")), F.lit("")),
-        "declared": F.nullif(F.regexp_extract(head, r"(\d+)\s+(?:BP|AA)\.", 1), F.lit("")).try_cast("bigint"),
-        "description": _joined_lines(de_lines),
-        "no_residues": rec.rlike(r"(?m)^CO[ \t]"),
-        "residue_block": F.regexp_extract(rec, r"(?ms)^SQ[^\n]*(.*)", 1),
-        "table": F.array_join(F.transform(ft_lines, lambda x: F.concat(F.lit("  "), x)), "\n"),
-    }
-
-
-def parse_flatfile_unit(unit: Column, index: Column, fmt: str, alphabet: str | None) -> Column:
-    """Struct of one record unit's fields and its ``bad`` flag.
-
-    With ``alphabet`` None there is no alphabet check and no case change (used by the
-    truncation report); otherwise RNA residues map t to u and residues are validated.
+def _either(is_genbank: Column, genbank: Column, embl: Column) -> Column:
+    return F.when(is_genbank, genbank).otherwise(embl)
+
+
+def parse_flatfile_units(units: Column, fmt: Column, alphabet: Column | None) -> Column:
+    """Parse ``struct(text, ended)`` units of GenBank or EMBL text into record structs.
+
+    ``fmt`` ('genbank' / 'embl') and ``alphabet`` (canonical label) are columns or
+    literals; with literals Catalyst folds the format choice away. With ``alphabet`` None
+    there is no alphabet check and no t-to-u mapping (used by the truncation report).
+    The parse is a chain of ``transform`` stages, each computing every field once from
+    the previous stage's struct (lambdas get no common-subexpression elimination).
     """
-    text = unit["text"]
-    f = _genbank_fields(text) if fmt == GENBANK else _embl_fields(text)
-    residues = F.when(f["no_residues"], F.lit("")).otherwise(_strip_residues(f["residue_block"]))
-    if alphabet == A.RNA:
-        residues = F.translate(residues, "tT", "uU")
-    count = F.length(residues).cast("bigint")
-    length_wrong = ~f["no_residues"] & (f["declared"].isNull() | (count != f["declared"]))
-    bad = unreadable() | ~unit["ended"] | ~f["has_header"] | holds_invalid_utf8(text) | length_wrong
-    if alphabet is not None:
-        bad = bad | A.has_illegal_symbol(residues, alphabet)
-    return F.struct(
-        (index + 1).cast("bigint").alias("record_no"),
-        bad.alias("bad"),
-        unit["ended"].alias("ended"),
-        f["has_header"].alias("has_header"),
-        f["no_residues"].alias("no_residues"),
-        f["name"].alias("name"),
-        f["declared"].alias("declared"),
-        f["description"].alias("description"),
-        residues.alias("residues"),
-        count.alias("residue_count"),
-        f["table"].alias("table"),
+    gb = fmt == F.lit(GENBANK)
+    located = F.transform(
+        units,
+        lambda u, i: F.struct(
+            (i + 1).cast("bigint").alias("record_no"),
+            u["ended"].alias("ended"),
+            u["text"].alias("text"),
+            _either(gb, F.regexp_instr(u["text"], F.lit(r"(?m)^LOCUS")), F.regexp_instr(u["text"], F.lit(r"(?m)^ID[ \t]"))).alias("at"),
+        ),
+    )
+    cut = F.transform(
+        located,
+        lambda x: F.struct(
+            x["record_no"].alias("record_no"),
+            x["ended"].alias("ended"),
+            (x["at"] > 0).alias("has_header"),
+            holds_invalid_utf8(x["text"]).alias("bad_utf8"),
+            F.when(x["at"] > 0, F.substring(x["text"], x["at"], 2147483647)).otherwise(F.lit("")).alias("rec"),
+        ),
     )
 
+    def ft_lines(rec):
+        return F.regexp_extract_all(rec, F.lit(r"(?m)^FT([^\n]*)"), 1)
+
+    sections = F.transform(
+        cut,
+        lambda x: F.struct(
+            x["record_no"].alias("record_no"),
+            x["ended"].alias("ended"),
+            x["has_header"].alias("has_header"),
+            x["bad_utf8"].alias("bad_utf8"),
+            _either(gb, F.regexp_extract(x["rec"], r"^LOCUS([^\n]*)", 1), F.regexp_extract(x["rec"], r"^ID([^\n]*)", 1)).alias("head"),
+            _either(
+                gb,
+                F.split(F.regexp_extract(x["rec"], r"(?m)^DEFINITION([^\n]*(?:\n[ \t]+[^\n]*)*)", 1), "\n"),
+                F.regexp_extract_all(x["rec"], F.lit(r"(?m)^DE(?![^ \t\n])([^\n]*)"), 1),
+            ).alias("desc_lines"),
+            _either(gb, x["rec"].rlike(r"(?m)^CONTIG"), x["rec"].rlike(r"(?m)^CO[ \t]")).alias("no_residues"),
+            _either(gb, F.regexp_extract(x["rec"], r"(?ms)^ORIGIN[^\n]*(.*)", 1), F.regexp_extract(x["rec"], r"(?ms)^SQ[^\n]*(.*)", 1)).alias("block"),
+            _either(
+                gb,
+                F.regexp_extract(x["rec"], r"(?ms)^FEATURES[^\n]*\n(.*?)(?:^ORIGIN|^CONTIG|\z)", 1),
+                F.array_join(F.transform(ft_lines(x["rec"]), lambda line: F.concat(F.lit("  "), line)), "\n"),
+            ).alias("table"),
+        ),
+    )
+
+    def residues_of(x):
+        stripped = F.regexp_replace(x["block"], r"[\d\s]+", "")
+        if alphabet is not None:
+            stripped = F.when(alphabet == F.lit(A.RNA), F.translate(stripped, "tT", "uU")).otherwise(stripped)
+        return F.when(x["no_residues"], F.lit("")).otherwise(stripped)
+
+    fields = F.transform(
+        sections,
+        lambda x: F.struct(
+            x["record_no"].alias("record_no"),
+            x["ended"].alias("ended"),
+            x["has_header"].alias("has_header"),
+            x["bad_utf8"].alias("bad_utf8"),
+            x["no_residues"].alias("no_residues"),
+            _either(
+                gb,
+                F.nullif(F.regexp_extract(x["head"], r"^\s*(\S+)", 1), F.lit("")),
+                F.nullif(F.replace(F.regexp_extract(x["head"], r"^\s*(\S+)", 1), F.lit(";"), F.lit("")), F.lit("")),
+            ).alias("name"),
+            F.nullif(
+                _either(gb, F.regexp_extract(x["head"], r"(\d+)\s+(?:bp|aa)\b", 1), F.regexp_extract(x["head"], r"(\d+)\s+(?:BP|AA)\.", 1)),
+                F.lit(""),
+            ).try_cast("bigint").alias("declared"),
+            _joined_lines(x["desc_lines"]).alias("description"),
+            residues_of(x).alias("residues"),
+            x["table"].alias("table"),
+        ),
+    )
+
+    def judged(x):
+        count = F.length(x["residues"]).cast("bigint")
+        length_wrong = ~x["no_residues"] & (x["declared"].isNull() | (count != x["declared"]))
+        bad = unreadable() | ~x["ended"] | ~x["has_header"] | x["bad_utf8"] | length_wrong
+        if alphabet is not None:
+            bad = bad | A.has_illegal_symbol_by(x["residues"], alphabet)
+        return F.struct(
+            x["record_no"].alias("record_no"),
+            bad.alias("bad"),
+            x["ended"].alias("ended"),
+            x["has_header"].alias("has_header"),
+            x["no_residues"].alias("no_residues"),
+            x["name"].alias("name"),
+            x["declared"].alias("declared"),
+            x["description"].alias("description"),
+            x["residues"].alias("residues"),
+            count.alias("residue_count"),
+            x["table"].alias("table"),
+        )
+
+    return F.transform(fields, judged)
+
 
 def parsed_flatfiles(files: DataFrame, fmt: str, alphabet: str | None) -> DataFrame:
     """One row per landed file of ``fmt`` (and ``alphabet``) with its parsed ``units``."""
     key = None if alphabet is None else A.normalize_key(alphabet)
     chosen = decoded(select_files(files, fmt, key))
-    return chosen.select(
-        "file_id",
-        "file_name",
-        "landed_at",
-        "status",
-        F.transform(flatfile_units(F.col("text")), lambda u, i: parse_flatfile_unit(u, i, fmt, key)).alias("units"),
-    )
+    units = parse_flatfile_units(flatfile_units(F.col("text")), F.lit(fmt), None if key is None else F.lit(key))
+    return chosen.select("file_id", "file_name", "landed_at", "status", units.alias("units"))
 
 
 def flatfile_records(files: DataFrame, fmt: str, alphabet: str, *, on_malformed: str = STOP) -> DataFrame:
