@@ -62,11 +62,15 @@ def _inflate_one(data, codec):
     return None
 
 
-@F.pandas_udf(T.BinaryType())
-def _inflate(content: pd.Series, codec: pd.Series) -> pd.Series:
+def _inflate_batch(content: pd.Series, codec: pd.Series) -> pd.Series:
     return pd.Series([_inflate_one(d, c) for d, c in zip(content, codec)], dtype=object)
 
 
+# Declared nondeterministic only so that Catalyst never inlines (and so repeats) the
+# decompression into each expression that reads the decoded bytes.
+_inflate = F.pandas_udf(_inflate_batch, T.BinaryType()).asNondeterministic()
+
+
 def decoded_bytes(content: Column, codec: Column) -> Column:
     """Decompressed bytes; null when the codec is unsupported or the data does not inflate."""
     compressed = codec.isin(*COMPRESSED)

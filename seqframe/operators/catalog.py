@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from seqframe.functions import alphabets as A
+from seqframe.plans.snapshots import read_latest, write_snapshot
 
 ENTRY_COLUMNS = ("name", "version", "loaded_at", "sequence", "description", "alphabet", "features")
 CATALOG_COLUMNS = ("name", "version", "description", "alphabet", "length", "n_features", "loaded_at")
@@ -44,34 +44,20 @@ def sequence_catalog(annotated: DataFrame) -> DataFrame:
     return catalog_view(latest_entries(annotated.select(*ENTRY_COLUMNS)))
 
 
-def _read_snapshot(spark: SparkSession, catalog_dir: str):
-    try:
-        marker = spark.read.parquet(f"{catalog_dir}/_current")
-    except AnalysisException:
-        return None, 0
-    row = marker.agg(F.max("snapshot")).first()
-    if row is None or row[0] is None:
-        return None, 0
-    snap = int(row[0])
-    return spark.read.parquet(f"{catalog_dir}/snapshot={snap}"), snap
-
-
 def upsert_catalog(spark: SparkSession, batch: DataFrame, catalog_dir: str) -> DataFrame:
     """Merge a batch of annotated entries into the catalog kept under ``catalog_dir``.
 
-    Each merge writes a new snapshot folder and then appends its number to ``_current``;
-    readers take the highest committed snapshot, so a merge that stops midway leaves the
-    previous catalog in force. Returns the merged catalog in the catalog layout.
+    The merged catalog is committed as a new snapshot (see ``seqframe.plans.snapshots``),
+    so a merge that stops midway leaves the previous catalog in force. Returns the merged
+    catalog in the catalog layout.
     """
-    current, snap = _read_snapshot(spark, catalog_dir)
+    current = read_catalog_entries(spark, catalog_dir)
     incoming = batch.select(*ENTRY_COLUMNS)
     merged = incoming if current is None else current.select(*ENTRY_COLUMNS).unionByName(incoming)
-    new_snap = snap + 1
-    latest_entries(merged).write.mode("errorifexists").parquet(f"{catalog_dir}/snapshot={new_snap}")
-    spark.createDataFrame([(new_snap,)], "snapshot bigint").write.mode("append").parquet(f"{catalog_dir}/_current")
-    return catalog_view(spark.read.parquet(f"{catalog_dir}/snapshot={new_snap}"))
+    write_snapshot(latest_entries(merged), catalog_dir)
+    return catalog_view(read_catalog_entries(spark, catalog_dir))
 
 
 def read_catalog_entries(spark: SparkSession, catalog_dir: str) -> DataFrame | None:
     """Full entries of the committed catalog under ``catalog_dir`` (None when empty)."""
-    return _read_snapshot(spark, catalog_dir)[0]
+    return read_latest(spark, catalog_dir)

@@ -146,46 +146,40 @@ def feature_coverage_by_record(annotated: DataFrame) -> DataFrame:
 
     The row per (name, version) is the latest loaded, ties broken by the greatest
     sequence. Spans (1-based, closed) are clipped to the sequence and their union is
-    measured with a sorted sweep per entry.
+    measured with a sweep in start order: each span adds the positions beyond the
+    furthest end seen so far. The sweep's window reuses the (name, version)
+    partitioning of the row selection, so the job shuffles the entries once.
     """
     chosen = latest_entries(annotated, key=("name", "version"))
-    base = chosen.select(
+    non_source = F.filter("features", lambda f: ~F.coalesce(f["type"] == F.lit("source"), F.lit(False)))
+    empty_spans = F.array().cast("array<struct<min:bigint,max:bigint>>")
+    spans = chosen.select(
         "name",
         "version",
         F.length("sequence").cast("bigint").alias("length"),
-        F.coalesce(
-            F.size(F.filter("features", lambda f: ~F.coalesce(f["type"] == F.lit("source"), F.lit(False)))),
-            F.lit(0),
-        ).cast("bigint").alias("n_features"),
-        "features",
+        F.coalesce(F.size(non_source), F.lit(0)).cast("bigint").alias("n_features"),
+        F.explode_outer(F.flatten(F.transform(non_source, lambda f: F.coalesce(f["spans"], empty_spans)))).alias("s"),
     )
-    spans = base.select(
-        "name",
-        "version",
-        "length",
-        F.explode(F.filter("features", lambda f: ~F.coalesce(f["type"] == F.lit("source"), F.lit(False)))).alias("f"),
-    ).select("name", "version", "length", F.explode("f.spans").alias("s"))
-    clipped = spans.select(
-        "name",
-        "version",
-        F.greatest(F.col("s.min"), F.lit(1)).alias("lo"),
-        F.least(F.col("s.max"), F.col("length")).alias("hi"),
-    ).filter(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") <= F.col("hi")))
-    w = Window.partitionBy("name", "version").orderBy("lo", "hi")
-    reach = F.max("hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    gained = clipped.withColumn(
-        "gain", F.greatest(F.lit(0), F.col("hi") - F.greatest(F.col("lo") - 1, F.coalesce(reach, F.lit(0))))
+    lo = F.greatest(F.col("s.min"), F.lit(1))
+    hi = F.least(F.col("s.max"), F.col("length"))
+    # greatest/least skip nulls, so test the raw bounds before clipping.
+    valid = F.col("s.min").isNotNull() & F.col("s.max").isNotNull() & (lo <= hi)
+    clipped = spans.select("name", "version", "length", "n_features", F.when(valid, lo).alias("lo"), F.when(valid, hi).alias("hi"))
+    w = Window.partitionBy("name", "version").orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.coalesce(F.max("hi").over(w), F.lit(0))
+    gain = F.when(F.col("lo").isNotNull(), F.greatest(F.lit(0), F.col("hi") - F.greatest(F.col("lo") - 1, reach))).otherwise(0)
+    per_entry = clipped.withColumn("gain", gain).groupBy("name", "version").agg(
+        F.first("length").alias("length"),
+        F.first("n_features").alias("n_features"),
+        F.sum("gain").cast("bigint").alias("covered"),
     )
-    covered = gained.groupBy("name", "version").agg(F.sum("gain").cast("bigint").alias("covered"))
-    out = base.drop("features").join(covered, ["name", "version"], "left")
-    cov = F.coalesce(F.col("covered"), F.lit(0)).cast("bigint")
-    return out.select(
+    return per_entry.select(
         "name",
         "version",
         "length",
         "n_features",
-        cov.alias("covered"),
-        F.when(F.col("length") > 0, cov / F.col("length")).alias("coverage"),
+        "covered",
+        F.when(F.col("length") > 0, F.col("covered") / F.col("length")).alias("coverage"),
     )
 
 

@@ -56,11 +56,17 @@ def staged_reads(fastq_records: DataFrame) -> DataFrame:
     return fastq_to_reads(once, keep=("run_id", "source_file", "record_no"))
 
 
-def write_staged_reads(fastq_records: DataFrame, path: str) -> DataFrame:
-    """Write the staged reads partitioned by run_id; a rerun replaces the table."""
+def write_staged_reads(fastq_records: DataFrame, table_dir: str) -> DataFrame:
+    """Write the staged reads as a new snapshot of ``table_dir``, partitioned by run_id.
+
+    A rerun commits a new snapshot that replaces the previous one for readers, so rows
+    are never appended twice and nothing is deleted.
+    """
+    from seqframe.plans.snapshots import read_latest, write_snapshot
+
     staged = staged_reads(fastq_records)
-    staged.write.mode("overwrite").partitionBy("run_id").parquet(path)
-    return staged.sparkSession.read.parquet(path)
+    write_snapshot(staged, table_dir, partition_by="run_id")
+    return read_latest(staged.sparkSession, table_dir, staged.schema)
 
 
 def fastq_header(name: Column, description: Column, *, lossless: bool = False) -> Column:
@@ -236,20 +242,14 @@ def kmer_counts(staged: DataFrame, k: int = 21) -> DataFrame:
 def approx_distinct_reads(staged: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """HLL estimate of distinct upper-cased sequences per run and over all runs.
 
-    Per-run sketches (lgConfigK 16: about 0.4% relative standard error) are merged for the
-    all-runs row, so the data is read and shuffled once.
+    A ``rollup`` on run_id computes the per-run rows and the all-runs row (run_id null)
+    in one pass; sketches use lgConfigK 16, about 0.4% relative standard error.
     """
     s = F.col("sequence")
-    per_run = staged.filter(s.isNotNull() & (F.length(s) > 0)).groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("n_reads"), F.hll_sketch_agg(F.upper(s), lg_config_k).alias("sketch")
-    )
-    overall = per_run.agg(
-        F.lit(None).cast("bigint").alias("run_id"),
-        F.sum("n_reads").cast("bigint").alias("n_reads"),
-        F.hll_union_agg("sketch").alias("sketch"),
+    rolled = staged.filter(s.isNotNull() & (F.length(s) > 0)).rollup("run_id").agg(
+        F.count(F.lit(1)).alias("n_reads"), F.hll_sketch_estimate(F.hll_sketch_agg(F.upper(s), lg_config_k)).alias("est")
     )
-    both = per_run.unionByName(overall)
-    return both.select("run_id", "n_reads", F.hll_sketch_estimate("sketch").cast("double").alias("approx_distinct"))
+    return rolled.select("run_id", "n_reads", F.col("est").cast("double").alias("approx_distinct"))
 
 
 def read_length_quantiles(staged: DataFrame, accuracy: int = 10000) -> DataFrame:

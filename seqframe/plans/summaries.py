@@ -48,7 +48,9 @@ def genbank_embl_agreement(files: DataFrame) -> DataFrame:
     Sets of distinct values are compared by counting, never collected: for each name,
     the sets agree when each load's distinct count equals the count of values present
     in both. Sequences are keyed by their SHA-256 digest and length, so multi-megabase
-    residues are not shuffled.
+    residues are not shuffled. Every row has a non-null digest, so the grouping-set rows
+    of the sequence set are the ones with a digest and grouping id 3 (description
+    columns rolled up).
     """
     rows = flatfile_sequences(files).filter(F.col("name").isNotNull())
     is_gb = (F.col("format") == F.lit(flatfile.GENBANK)).cast("int")
@@ -58,29 +60,30 @@ def genbank_embl_agreement(files: DataFrame) -> DataFrame:
         F.sha2("sequence", 256).alias("seq_key"), F.length("sequence").alias("seq_len"),
         F.col("description").isNull().alias("desc_null"), F.coalesce("description", F.lit("")).alias("desc"),
     )
-    # One shuffle of the parsed rows; the three roll-ups below reuse its output.
-    base = tagged.groupBy("alphabet", "name", "seq_key", "seq_len", "desc_null", "desc").agg(
-        F.sum("gb").alias("gb"), F.sum("em").alias("em")
+    # One pass: grouping sets give the per-sequence and per-description presence flags
+    # together, and one roll-up per (alphabet, name) compares the sets by counting.
+    seq_set = ["alphabet", "name", "seq_key", "seq_len"]
+    desc_set = ["alphabet", "name", "desc_null", "desc"]
+    per_value = tagged.groupingSets([seq_set, desc_set], "alphabet", "name", "seq_key", "seq_len", "desc_null", "desc").agg(
+        F.grouping_id().alias("gid"), F.sum("gb").alias("n_gb"), F.sum("em").alias("n_em")
     )
-    counts = base.groupBy("alphabet", "name").agg(
-        F.sum("gb").cast("bigint").alias("n_genbank"), F.sum("em").cast("bigint").alias("n_embl")
-    ).filter((F.col("n_genbank") > 0) & (F.col("n_embl") > 0))
-
-    def agreement(value_cols: list[str], alias: str) -> DataFrame:
-        per_value = base.groupBy("alphabet", "name", *value_cols).agg(
-            (F.max("gb") > 0).alias("in_gb"), (F.max("em") > 0).alias("in_em")
-        )
-        per_name = per_value.groupBy("alphabet", "name").agg(
-            F.count_if(F.col("in_gb")).alias("a"), F.count_if(F.col("in_em")).alias("b"),
-            F.count_if(F.col("in_gb") & F.col("in_em")).alias("both"),
-        )
-        same = (F.col("a") == F.col("both")) & (F.col("b") == F.col("both"))
-        return per_name.select("alphabet", "name", same.alias(alias))
-
-    seq = agreement(["seq_key", "seq_len"], "same_sequence")
-    desc = agreement(["desc_null", "desc"], "same_description")
-    return counts.join(seq, ["alphabet", "name"]).join(desc, ["alphabet", "name"]).select(
-        "alphabet", "name", "n_genbank", "n_embl", "same_sequence", "same_description"
+    is_seq = F.col("seq_key").isNotNull() & (F.col("gid") == F.lit(3))
+    in_gb, in_em = F.col("n_gb") > 0, F.col("n_em") > 0
+
+    def cnt(cond):
+        return F.count_if(cond)
+
+    per_name = per_value.groupBy("alphabet", "name").agg(
+        F.sum(F.when(is_seq, F.col("n_gb"))).cast("bigint").alias("n_genbank"),
+        F.sum(F.when(is_seq, F.col("n_em"))).cast("bigint").alias("n_embl"),
+        cnt(is_seq & in_gb).alias("sa"), cnt(is_seq & in_em).alias("sb"), cnt(is_seq & in_gb & in_em).alias("sab"),
+        cnt(~is_seq & in_gb).alias("da"), cnt(~is_seq & in_em).alias("db"), cnt(~is_seq & in_gb & in_em).alias("dab"),
+    )
+    both = (F.col("n_genbank") > 0) & (F.col("n_embl") > 0)
+    return per_name.filter(both).select(
+        "alphabet", "name", "n_genbank", "n_embl",
+        ((F.col("sa") == F.col("sab")) & (F.col("sb") == F.col("sab"))).alias("same_sequence"),
+        ((F.col("da") == F.col("dab")) & (F.col("db") == F.col("dab"))).alias("same_description"),
     )
 
 
