@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from seqframe.operators import catalog as C
 from seqframe.operators import features as FT
 from seqframe.operators import files as FL
+from seqframe.operators import kmers as K
 from seqframe.operators import reads as R
 from seqframe.operators import sequences as S
 from seqframe.operators.stringency import count_rejects, rejects
@@ -225,7 +226,7 @@ def duplicate_read_names(spark, d):
 
 
 def kmer_counts(spark, d):
-    return R.kmer_counts(_staged(spark, d), 21)
+    return K.kmer_counts(_staged(spark, d), 21)
 
 
 def approx_distinct_reads(spark, d):

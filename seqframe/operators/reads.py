@@ -202,43 +202,6 @@ def duplicate_read_names(reads: DataFrame) -> DataFrame:
     return per_name.filter(F.col("n_variants") >= 2)
 
 
-def _kmer_code(kmer: Column) -> Column:
-    return F.conv(F.translate(kmer, "ACGT", "0123"), 4, 10).cast("bigint")
-
-
-def kmer_counts(staged: DataFrame, k: int = 21) -> DataFrame:
-    """Canonical k-mer counts over all reads (windows of A, C, G, T only).
-
-    Each read is cut at non-ACGT symbols; every window of a fragment is canonicalised
-    against its reverse complement. For k <= 31 a k-mer is packed into a 64-bit code
-    (2 bits per base, which keeps byte order), so the shuffle and the hash aggregation
-    run on longs; map-side partial aggregation collapses repeats before the shuffle.
-    """
-    if k < 1:
-        raise ValueError("k must be positive")
-    s = F.upper(F.col("sequence"))
-    frags = staged.filter(F.col("sequence").isNotNull()).select(
-        F.explode(F.filter(F.split(s, "[^ACGT]+"), lambda f: F.length(f) >= k)).alias("frag")
-    )
-    frags = frags.select("frag", F.reverse(F.translate("frag", "ACGT", "TGCA")).alias("rc"))
-    n = F.length("frag")
-
-    def window(i):
-        fwd = F.substring(F.col("frag"), i, k)
-        rev = F.substring(F.col("rc"), n - i - F.lit(k) + 2, k)
-        if k <= 31:
-            return F.least(_kmer_code(fwd), _kmer_code(rev))
-        return F.least(fwd, rev)
-
-    windows = frags.select(F.explode(F.transform(F.sequence(F.lit(1), n - F.lit(k) + 1), window)).alias("key"))
-    counted = windows.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    if k <= 31:
-        kmer = F.translate(F.lpad(F.conv(F.col("key").cast("string"), 10, 4), k, "0"), "0123", "ACGT")
-    else:
-        kmer = F.col("key")
-    return counted.select(kmer.alias("kmer"), "n")
-
-
 def approx_distinct_reads(staged: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """HLL estimate of distinct upper-cased sequences per run and over all runs.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duck_rows
 from seqframe import jobs
 from seqframe.operators import catalog as C
+from seqframe.operators import kmers as K
 from seqframe.operators import reads as R
 from seqframe.plans import incremental, ingest
 from seqframe.streaming import ingest as ST
@@ -40,8 +41,9 @@ def test_kmer_counts_small_k(spark, sf0001):
             w = s[i : i + k]
             if set(w) <= set("ACGT"):
                 want[min(w, w.translate(comp)[::-1])] += 1
-    got = R.kmer_counts(R.staged_reads(spark.read.parquet(f"{sf0001}/fastq_records.parquet")), k).collect()
-    assert dict((r.kmer, r.n) for r in got) == dict(want)
+    staged = R.staged_reads(spark.read.parquet(f"{sf0001}/fastq_records.parquet"))
+    assert dict((r.kmer, r.n) for r in K.kmer_counts(staged, k).collect()) == dict(want)
+    assert dict((r.kmer, r.n) for r in K.kmer_counts_jvm(staged, k).collect()) == dict(want)
 
 
 def test_approx_distinct_within_five_percent(spark, sf001):

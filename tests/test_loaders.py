@@ -137,7 +137,7 @@ def test_flagship_summary(spark, data_root, scale):
     assert_same_rows(jobs.feature_type_strand_summary(spark, d).collect(), want)
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", SCALES + ["sf0.1"])
 def test_read_fastq(spark, data_root, scale):
     d = str(data_root / scale)
     want, malformed = [], False
@@ -177,7 +177,7 @@ def test_read_compressed_and_sniff(spark, data_root, scale):
     assert_same_rows(jobs.sniff_file_formats(spark, d).collect(), want_s)
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", SCALES + ["sf0.1"])
 def test_valid_prefix_and_truncation(spark, data_root, scale):
     d = str(data_root / scale)
     want_p, want_t = [], []
