@@ -7,12 +7,13 @@ the substrings are cut inside the entry's row before the explode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqframe.functions import alphabets as A
 from seqframe.functions import locations as L
 from seqframe.operators.catalog import latest_entries
+from seqframe.operators.scans import chunked, running_max
 from seqframe.operators.stringency import LENIENT, enforce
 
 FEATURE_COLUMNS = ("reference_name", "source", "feature_type", "start", "end", "strand", "name")
@@ -126,15 +127,19 @@ def overlapping_features(annotated: DataFrame, bin_size: int = 10_000) -> DataFr
 def feature_loci(annotated: DataFrame) -> DataFrame:
     """Overlapping or touching non-source features of each entry merged into loci.
 
-    Features are ordered by start within their entry; a locus starts where a feature's
-    start exceeds the greatest end seen so far.
+    In start order, a feature opens a new locus when its start exceeds the greatest end
+    seen before it in its entry; each feature then belongs to the latest locus opened at
+    or before it. Both steps are skew-safe running maxima (``seqframe.operators.scans``),
+    so an entry with a very large share of the features is spread over many tasks.
     """
-    feats = _interval_features(annotated)
-    w = Window.partitionBy("entry").orderBy("start", "end", "feature_index")
-    reach = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = feats.withColumn("new_locus", F.when(reach.isNull() | (F.col("start") > reach), 1).otherwise(0))
-    numbered = flagged.withColumn("locus", F.sum("new_locus").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(F.col("entry").alias("name"), "locus").agg(
+    order = ["start", "end", "feature_index"]
+    rows = chunked(_interval_features(annotated), ["entry"], order)
+    reached = running_max(rows, ["entry"], order, F.col("end"), "reach")
+    opened = reached.withColumn(
+        "opens", F.when(F.col("reach").isNull() | (F.col("start") > F.col("reach")), F.col("start"))
+    )
+    assigned = running_max(opened, ["entry"], order, F.col("opens"), "locus", inclusive=True)
+    return assigned.groupBy(F.col("entry").alias("name"), "locus").agg(
         F.min("start").alias("locus_start"),
         F.max("end").alias("locus_end"),
         F.count(F.lit(1)).alias("n_features"),
@@ -147,8 +152,8 @@ def feature_coverage_by_record(annotated: DataFrame) -> DataFrame:
     The row per (name, version) is the latest loaded, ties broken by the greatest
     sequence. Spans (1-based, closed) are clipped to the sequence and their union is
     measured with a sweep in start order: each span adds the positions beyond the
-    furthest end seen so far. The sweep's window reuses the (name, version)
-    partitioning of the row selection, so the job shuffles the entries once.
+    furthest end seen before it. The sweep is a skew-safe running maximum, and the sum
+    of the gains is a partially aggregated ``groupBy``.
     """
     chosen = latest_entries(annotated, key=("name", "version"))
     non_source = F.filter("features", lambda f: ~F.coalesce(f["type"] == F.lit("source"), F.lit(False)))
@@ -165,10 +170,11 @@ def feature_coverage_by_record(annotated: DataFrame) -> DataFrame:
     # greatest/least skip nulls, so test the raw bounds before clipping.
     valid = F.col("s.min").isNotNull() & F.col("s.max").isNotNull() & (lo <= hi)
     clipped = spans.select("name", "version", "length", "n_features", F.when(valid, lo).alias("lo"), F.when(valid, hi).alias("hi"))
-    w = Window.partitionBy("name", "version").orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
-    reach = F.coalesce(F.max("hi").over(w), F.lit(0))
+    keys, order = ["name", "version"], ["lo", "hi"]
+    reached = running_max(chunked(clipped, keys, order), keys, order, F.col("hi"), "reach")
+    reach = F.coalesce(F.col("reach"), F.lit(0))
     gain = F.when(F.col("lo").isNotNull(), F.greatest(F.lit(0), F.col("hi") - F.greatest(F.col("lo") - 1, reach))).otherwise(0)
-    per_entry = clipped.withColumn("gain", gain).groupBy("name", "version").agg(
+    per_entry = reached.withColumn("gain", gain).groupBy("name", "version").agg(
         F.first("length").alias("length"),
         F.first("n_features").alias("n_features"),
         F.sum("gain").cast("bigint").alias("covered"),

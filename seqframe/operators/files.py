@@ -7,9 +7,11 @@ so only 40 bytes per file are shuffled however large the files are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seqframe.operators.scans import chunked, running_count
+
 
 def content_key(content: Column) -> Column:
     return F.sha2(content, 256)
@@ -37,15 +39,19 @@ def mark_duplicates(files: DataFrame) -> DataFrame:
 
 
 def relanded_files(files: DataFrame) -> DataFrame:
-    """Every member of a group of two or more identical landings, numbered by landing order."""
+    """Every member of a group of two or more identical landings, numbered by landing order.
+
+    Group size and earliest member come from a partially aggregated ``groupBy``; the copy
+    number is a skew-safe running count (``seqframe.operators.scans``), so a file landed a
+    very large number of times is not numbered in a single task.
+    """
     keyed = with_copy_key(files.select("file_id", "file_name", "landed_at", "content")).drop("content")
-    group = Window.partitionBy(*COPY_GROUP)
-    ordered = group.orderBy("landed_at", "file_id")
-    numbered = keyed.select(
-        "file_id",
-        F.first("file_id").over(ordered).alias("first_file_id"),
-        F.row_number().over(ordered).cast("int").alias("copy_no"),
-        F.count(F.lit(1)).over(group).alias("n_copies"),
-        "landed_at",
+    groups = keyed.groupBy(*COPY_GROUP).agg(
+        F.count(F.lit(1)).alias("n_copies"), F.min(F.struct("landed_at", "file_id")).alias("first")
+    ).filter(F.col("n_copies") >= 2)
+    members = keyed.join(groups, list(COPY_GROUP))
+    order = ["landed_at", "file_id"]
+    numbered = running_count(chunked(members, list(COPY_GROUP), order), list(COPY_GROUP), order, "copy_no")
+    return numbered.select(
+        "file_id", F.col("first.file_id").alias("first_file_id"), F.col("copy_no").cast("int").alias("copy_no"), "landed_at"
     )
-    return numbered.filter(F.col("n_copies") >= 2).drop("n_copies")
