@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from seqframe.operators.joins import filter_by_keys
 from seqframe.plans.ingest import ingest_files, table
 
 
@@ -56,7 +57,7 @@ def ingest_run(spark: SparkSession, files: DataFrame, state_dir: str, *, commit:
     runs = committed_runs(spark, state_dir)
     ledger = committed_table(spark, state_dir, "ledger")
     copies = committed_table(spark, state_dir, "copies")
-    new_files = files if ledger is None else files.join(ledger.select("file_id"), "file_id", "left_anti")
+    new_files = files if ledger is None else filter_by_keys(files, ledger, "file_id", "left_anti")
     if new_files.select("file_id").limit(1).count() == 0:
         return None
     run_no = (runs[-1][0] + 1) if runs else 1

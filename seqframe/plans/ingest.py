@@ -23,6 +23,7 @@ from seqframe.functions import alphabets as A
 from seqframe.functions import locations as L
 from seqframe.functions.codecs import UNREADABLE
 from seqframe.operators.files import COPY_GROUP, with_copy_key
+from seqframe.operators.joins import filter_by_keys
 from seqframe.sources import fasta, fastq, flatfile
 from seqframe.sources.flatfile import FEATURE_SOURCE, feature_chunks, parse_feature_chunk
 from seqframe.sources.landing import no_files
@@ -237,7 +238,7 @@ def ingest_files(spark: SparkSession, files: DataFrame, out_dir: str, *, earlier
     meta = routed(files)
     keys = write_table(copy_keys(files), f"{out_dir}/copies")
     dups = duplicate_ids(keys, earlier_copies)
-    loadable = files.join(dups, "file_id", "left_anti")
+    loadable = filter_by_keys(files, dups, "file_id", "left_anti")
 
     reads = write_table(fastq_file_rows(loadable), f"{out_dir}/reads", "disposition")
     records = write_table(sequence_unit_rows(loadable), f"{out_dir}/records", "disposition")

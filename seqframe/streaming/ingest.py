@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seqframe.operators.files import COPY_GROUP
+from seqframe.operators.joins import filter_by_keys
 from seqframe.plans.ingest import COPY_COLUMNS, copy_keys, fastq_file_rows, ingest_flatfile_features
 from seqframe.sources.landing import LANDED_SCHEMA, format_is
 
@@ -77,7 +78,7 @@ def stream_ingest_fastq(spark: SparkSession, landed: DataFrame, out_dir: str) ->
 
 def fastq_stream_result(spark: SparkSession, out_dir: str) -> DataFrame:
     reads = spark.read.parquet(f"{out_dir}/reads").filter(F.col("disposition") == F.lit("kept"))
-    return reads.join(_first_copies(spark, f"{out_dir}/copies"), "file_id", "left_semi").select(*FASTQ_RESULT_COLUMNS)
+    return filter_by_keys(reads, _first_copies(spark, f"{out_dir}/copies"), "file_id", "left_semi").select(*FASTQ_RESULT_COLUMNS)
 
 
 def stream_ingest_flatfile_features(spark: SparkSession, landed: DataFrame, out_dir: str) -> DataFrame:
@@ -96,12 +97,12 @@ def stream_ingest_flatfile_features(spark: SparkSession, landed: DataFrame, out_
 
 def flatfile_stream_result(spark: SparkSession, out_dir: str) -> DataFrame:
     feats = spark.read.parquet(f"{out_dir}/features")
-    return feats.join(_first_copies(spark, f"{out_dir}/copies"), "file_id", "left_semi").select(*FEATURE_RESULT_COLUMNS)
+    return filter_by_keys(feats, _first_copies(spark, f"{out_dir}/copies"), "file_id", "left_semi").select(*FEATURE_RESULT_COLUMNS)
 
 
 def feature_stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     feats = spark.read.parquet(f"{out_dir}/features").filter(F.col("flagged"))
-    return feats.join(_first_copies(spark, f"{out_dir}/copies"), "file_id", "left_semi")
+    return filter_by_keys(feats, _first_copies(spark, f"{out_dir}/copies"), "file_id", "left_semi")
 
 
 def landing_volume_by_day(spark: SparkSession, landed: DataFrame, out_dir: str) -> DataFrame:
