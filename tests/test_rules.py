@@ -49,7 +49,7 @@ def genbank(name, seq, locations, definition="test entry"):
     return ("\n".join(lines) + "\n").encode()
 
 
-# Locations of the nine features of the reference's one GenBank test record, in order.
+# Nine feature locations of the GenBank entry SCU49845, in file order.
 PARITY_LOCATIONS = [
     ("source", "1..5028"), ("mRNA", "<1..>206"), ("CDS", "<1..206"), ("gene", "<687..>3158"),
     ("mRNA", "<687..>3158"), ("CDS", "687..3158"), ("gene", "complement(<3300..>4037)"),
@@ -155,7 +155,7 @@ def test_read_names(spark):
         R.fastq_to_reads(df, stringency="strict").collect()
 
 
-def test_fastq_to_reads_reference_record(spark):
+def test_fastq_to_reads_single_record(spark):
     df = spark.createDataFrame([("read/1", "actg", "e896")], "description string, sequence string, quality string")
     assert R.fastq_to_reads(df).collect()[0].asDict() == {
         "name": "read/1", "description": "read/1", "alphabet": "DNA", "sequence": "actg", "length": 4,
