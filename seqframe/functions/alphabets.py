@@ -68,14 +68,6 @@ def residue_case(residues: Column, alphabet: str) -> Column:
     return F.upper(residues) if normalize_key(alphabet) == PROTEIN else F.lower(residues)
 
 
-def alphabet_symbols_table(spark):
-    """Three-row dimension: canonical alphabet -> legal symbols (protein without the stop)."""
-    return spark.createDataFrame(
-        [(DNA, DNA_SYMBOLS), (RNA, RNA_SYMBOLS), (PROTEIN, PROTEIN_SYMBOLS)],
-        "alphabet string, symbols string",
-    )
-
-
 def has_illegal_symbol_by(residues: Column, alphabet: Column) -> Column:
     """Per-row variant of ``has_illegal_symbol``: ``alphabet`` is a canonical-label column."""
     return (

@@ -43,7 +43,7 @@ def _union(frames: list[DataFrame]) -> DataFrame | None:
 
 
 def committed_table(spark: SparkSession, state_dir: str, name: str) -> DataFrame | None:
-    """A table over all committed runs (``ledger``, ``reads``, ``records``, ``features`` ...)."""
+    """A table over all committed runs (``ledger``, ``reads``, ``sequences``, ``features`` ...)."""
     return _union([table(spark, run_dir, name) for _, run_dir in committed_runs(spark, state_dir)])
 
 

@@ -2,8 +2,8 @@
 
 Output layout under ``out_dir``::
 
-    reads/disposition=kept|rejected|empty/   FASTQ reads (rejected: one row per malformed file)
-    records/disposition=kept|dropped/        sequence records of FASTA/GenBank/EMBL files
+    reads/disposition=kept|rejected|empty/   FASTQ reads (rejected: one row per malformed file, with reason)
+    sequences/disposition=kept|dropped/      sequence records of FASTA/GenBank/EMBL files (dropped: with reason)
     features/                                features of the kept GenBank/EMBL records (lenient)
     feature_rejects/                         non-contiguous or remote features, with reason
     ledger/                                  one row per landed file
@@ -206,7 +206,7 @@ def _derive_schemas(spark: SparkSession) -> dict:
     return {
         "copies": copy_keys(empty).schema,
         "reads": fastq_file_rows(empty).schema,
-        "records": records.schema,
+        "sequences": records.schema,
         "features": features_from_records(records).schema,
         "ledger": ledger_from_tables(meta, meta.select("file_id"), fastq_file_rows(empty), records).schema,
     }
@@ -241,7 +241,7 @@ def ingest_files(spark: SparkSession, files: DataFrame, out_dir: str, *, earlier
     loadable = filter_by_keys(files, dups, "file_id", "left_anti")
 
     reads = write_table(fastq_file_rows(loadable), f"{out_dir}/reads", "disposition")
-    records = write_table(sequence_unit_rows(loadable), f"{out_dir}/records", "disposition")
+    records = write_table(sequence_unit_rows(loadable), f"{out_dir}/sequences", "disposition")
     features = write_table(features_from_records(records), f"{out_dir}/features")
     write_table(features.filter(F.col("reason").isNotNull()), f"{out_dir}/feature_rejects")
     return write_table(ledger_from_tables(meta, dups, reads, records), f"{out_dir}/ledger")
@@ -252,7 +252,7 @@ def table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     df = read_table(spark, out_dir, name)
     if name == "reads":
         return df.filter(F.col("disposition") == F.lit("kept")).drop("disposition", "reason")
-    if name == "records":
+    if name == "sequences":
         return df.filter(F.col("disposition") == F.lit("kept")).drop("disposition", "reason", "feature_table")
     if name == "features":
         return df.drop("reason")
@@ -272,12 +272,12 @@ def ingest_flatfile_features(files: DataFrame) -> DataFrame:
 def ingest_flatfiles(spark: SparkSession, files: DataFrame, out_dir: str) -> DataFrame:
     """Ingest every GenBank and EMBL file (copies included) into ``out_dir``.
 
-    Writes ``records`` (partitioned by disposition), ``features`` with their alphabet and
+    Writes ``sequences`` (partitioned by disposition), ``features`` with their alphabet and
     file_id, ``feature_rejects`` (non-contiguous or remote features with the reason) and
     ``file_counts`` (records kept and dropped per file). Returns the features.
     """
     units = sequence_unit_rows(files, (flatfile.GENBANK, flatfile.EMBL))
-    records = write_table(units, f"{out_dir}/records", "disposition")
+    records = write_table(units, f"{out_dir}/sequences", "disposition")
     features = write_table(features_from_records(records), f"{out_dir}/features")
     write_table(
         features.filter(F.col("reason").isNotNull()).select("file_id", "reference_name", "feature_type", "reason"),

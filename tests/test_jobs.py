@@ -102,7 +102,7 @@ def test_ingest_ledger_and_tables(spark, sf001, scratch):
     reads = ingest.table(spark, scratch, "reads")
     fq_loaded = sum(r.records_kept for r in ledger.values() if r.target == "reads" and r.status == "loaded")
     assert reads.count() == fq_loaded
-    records = ingest.table(spark, scratch, "records")
+    records = ingest.table(spark, scratch, "sequences")
     assert records.count() == sum(r.records_kept for r in ledger.values() if r.target == "sequences" and r.status != "duplicate")
 
 
@@ -115,7 +115,7 @@ def test_incremental_equals_one_run(spark, sf001, scratch):
     incremental.ingest_run(spark, files.filter(F.col("landed_at") <= F.lit(cuts[0])), state, commit=False)
     ledger = incremental.incremental_ingest(spark, files, state, cuts).collect()
     assert_same_rows(ledger, one)
-    for name in ("reads", "records", "features"):
+    for name in ("reads", "sequences", "features"):
         a = incremental.committed_table(spark, state, name)
         b = ingest.table(spark, f"{scratch}/one", name)
         assert_same_rows(a.select(*b.columns).collect(), b.collect(), label=name)
