@@ -93,7 +93,7 @@ def validate_sequences(sequences: DataFrame, *, stringency: str = LENIENT) -> Da
 
 def fasta_header(name: Column, description: Column) -> Column:
     """FASTA header: the description alone if its first token is the name, else both."""
-    first_token = F.regexp_extract(description, r"^(\S*)", 1)
+    first_token = F.regexp_extract(description, r"^\s*(\S*)", 1)
     return (
         F.when(description.isNull(), name)
         .when(first_token == name, description)
