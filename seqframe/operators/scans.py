@@ -8,9 +8,9 @@ a per-(chunk, key) totals table. Only the first key of a chunk can continue from
 earlier chunk, so the carry table has at most one row per chunk, which bounds what is
 broadcast by the number of partitions.
 
-Chunk numbers come from the partition a row lands in, so the chunked rows are
-checkpointed (to the session's checkpoint directory) before use; every later step then
-sees the same assignment, and the lineage is cut.
+Chunk numbers come from the partition a row lands in, so the chunked rows are written
+once as a table under the session's shared checkpoint folder and read back; every later
+step sees the same assignment, the lineage is cut, and a lost executor cannot change it.
 """
 
 from __future__ import annotations
@@ -18,13 +18,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seqframe.session import scratch_dir
+
 CHUNK = "_chunk"
 
 
 def chunked(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Rows range-partitioned on keys + order, tagged with their chunk, checkpointed."""
+    """Rows range-partitioned on keys + order, tagged with their chunk, written and read back."""
     ranged = df.repartitionByRange(*keys, *order).withColumn(CHUNK, F.spark_partition_id())
-    return ranged.checkpoint(eager=True)
+    path = scratch_dir(df.sparkSession, "chunks")
+    ranged.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
 
 
 def _scan(rows: DataFrame, keys: list[str], order: list[str], value: Column, out: str, fn, carry_fn, combine, inclusive: bool) -> DataFrame:
