@@ -16,7 +16,6 @@ from seqframe.functions import alphabets as A
 from seqframe.plans.snapshots import read_latest, write_snapshot
 
 ENTRY_COLUMNS = ("name", "version", "loaded_at", "sequence", "description", "alphabet", "features")
-CATALOG_COLUMNS = ("name", "version", "description", "alphabet", "length", "n_features", "loaded_at")
 
 
 def latest_entries(entries: DataFrame, key: tuple[str, ...] = ("name",)) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from seqframe.operators.stringency import LENIENT, enforce
 
 READ_COLUMNS = ("name", "description", "alphabet", "sequence", "length", "quality_scores")
-FASTQ_COLUMNS = ("description", "sequence", "quality")
 EXPORT_REASONS = ("null header", "null sequence", "null quality", "length mismatch", "line break in header")
 
 

@@ -16,10 +16,9 @@ written tables' ``file_id``/``disposition`` columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.functions import alphabets as A
 from seqframe.functions import locations as L
 from seqframe.functions.codecs import UNREADABLE
 from seqframe.operators.files import COPY_GROUP, with_copy_key
@@ -183,10 +182,11 @@ def ledger_from_tables(meta: DataFrame, dup_ids: DataFrame, reads: DataFrame, re
     counted = target.isNotNull() & ~is_dup
     kept = F.when(counted, F.when(target == F.lit("reads"), F.when(rejected, F.lit(0)).otherwise(rk)).otherwise(sk))
     dropped = F.when(counted, F.when(target == F.lit("reads"), F.when(rejected, F.lit(None)).otherwise(F.lit(0))).otherwise(sd))
-    return joined.select(
+    out = joined.select(
         "file_id", "format", "alphabet", "target", status.alias("status"),
         kept.cast("bigint").alias("records_kept"), dropped.cast("bigint").alias("records_dropped"),
     )
+    return out.select(*LEDGER_COLUMNS)
 
 
 _SCHEMAS: dict = {}

@@ -17,7 +17,6 @@ LANDED_SCHEMA = (
     "file_id bigint, file_name string, format string, alphabet string, run_id bigint, "
     "landed_at timestamp, byte_size bigint, content binary"
 )
-LANDED_COLUMNS = ("file_id", "file_name", "format", "alphabet", "run_id", "landed_at", "byte_size", "content")
 
 
 def landed_files_from_paths(
