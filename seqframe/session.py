@@ -13,7 +13,7 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     The base is the session's ``spark.checkpoint.dir``, which on a cluster names shared
     storage that every executor can reach; each call returns a new sub-folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return f"{base.rstrip('/')}/seqframe/{name}-{uuid.uuid4().hex}"
