@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seqframe.functions import alphabets as A
 from seqframe.functions import locations as L
 from seqframe.operators.catalog import latest_entries
-from seqframe.operators.scans import chunked, running_max
+from seqframe.operators.scans import chunked, running_count, running_max, running_sum
 from seqframe.operators.stringency import LENIENT, enforce
 
 FEATURE_COLUMNS = ("reference_name", "source", "feature_type", "start", "end", "strand", "name")
@@ -92,35 +92,43 @@ def _interval_features(annotated: DataFrame) -> DataFrame:
     ).select("entry", "feature_index", "start", "end")
 
 
-def overlapping_features(annotated: DataFrame, bin_size: int = 10_000) -> DataFrame:
+def overlapping_features(annotated: DataFrame) -> DataFrame:
     """Every pair of non-source features of a catalog entry whose intervals overlap.
 
-    A range join by binning: each feature is replicated into the fixed-size bins its
-    interval touches, pairs are formed within (entry, bin), and a pair is emitted only in
-    the bin holding the first position of its overlap, so each appears exactly once. The
-    join key includes the bin, so a large entry spreads over many tasks, and no pair of
-    features more than a bin apart is ever compared.
+    Exact and output-sized, with no all-pairs step: features are ranked by (start,
+    index) within their entry, and for each feature the number of features starting
+    before its end is counted (a running sum over start and end events, ends first at
+    equal positions). Its overlapping successors are exactly the ranks between its own
+    rank and that count; that range is exploded and resolved with an equi-join on the
+    unique (entry, rank). Both counts are skew-safe scans (``seqframe.operators.scans``).
     """
     feats = _interval_features(annotated).filter(F.col("end") > F.col("start"))
-    binned = feats.withColumn(
-        "bin",
-        F.explode(F.sequence(F.floor(F.col("start") / bin_size), F.floor((F.col("end") - 1) / bin_size))),
+    order = ["start", "feature_index"]
+    ranked = running_count(chunked(feats, ["entry"], order), ["entry"], order, "rank").select(
+        "entry", "feature_index", "start", "end", "rank"
     )
-    a = binned.alias("a")
-    b = binned.alias("b")
-    lo = F.greatest(F.col("a.start"), F.col("b.start"))
-    hi = F.least(F.col("a.end"), F.col("b.end"))
-    pairs = a.join(
-        b,
-        (F.col("a.entry") == F.col("b.entry"))
-        & (F.col("a.bin") == F.col("b.bin"))
-        & (F.col("a.feature_index") < F.col("b.feature_index")),
-    ).filter((lo < hi) & (F.floor(lo / bin_size) == F.col("a.bin")))
+    starts = ranked.select("entry", F.col("start").alias("pos"), F.lit(1).alias("kind"), "feature_index")
+    ends = ranked.select("entry", F.col("end").alias("pos"), F.lit(0).alias("kind"), "feature_index")
+    ev_order = ["pos", "kind", "feature_index"]
+    events = chunked(starts.unionByName(ends), ["entry"], ev_order)
+    counted = running_sum(events, ["entry"], ev_order, F.col("kind"), "n_started")
+    reach = counted.filter(F.col("kind") == 0).select("entry", "feature_index", F.col("n_started").alias("last"))
+    spans = ranked.join(reach, ["entry", "feature_index"]).filter(F.col("last") > F.col("rank"))
+    partners = spans.select(
+        "entry",
+        F.col("feature_index").alias("i_index"),
+        F.col("end").alias("i_end"),
+        F.explode(F.sequence(F.col("rank") + 1, F.col("last"))).alias("rank"),
+    )
+    others = ranked.select(
+        "entry", "rank", F.col("feature_index").alias("j_index"), F.col("start").alias("j_start"), F.col("end").alias("j_end")
+    )
+    pairs = partners.join(others, ["entry", "rank"])
     return pairs.select(
-        F.col("a.entry").alias("name"),
-        F.col("a.feature_index").alias("feature_i"),
-        F.col("b.feature_index").alias("feature_j"),
-        (hi - lo).cast("bigint").alias("overlap_length"),
+        F.col("entry").alias("name"),
+        F.least("i_index", "j_index").cast("int").alias("feature_i"),
+        F.greatest("i_index", "j_index").cast("int").alias("feature_j"),
+        (F.least("i_end", "j_end") - F.col("j_start")).cast("bigint").alias("overlap_length"),
     )
 
 

@@ -56,3 +56,11 @@ def running_count(rows: DataFrame, keys: list[str], order: list[str], out: str)
         rows, keys, order, F.lit(1), out, F.count, F.sum,
         lambda a, b: (F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))).cast("int"), True,
     )
+
+
+def running_sum(rows: DataFrame, keys: list[str], order: list[str], value: Column, out: str, *, inclusive: bool = True) -> DataFrame:
+    """Add ``out``: sum of ``value`` over the key's rows up to (or before) each row."""
+    return _scan(
+        rows, keys, order, value, out, F.sum, F.sum,
+        lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)), inclusive,
+    )
