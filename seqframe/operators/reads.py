@@ -171,11 +171,16 @@ def quality_by_position(staged: DataFrame) -> DataFrame:
 
 
 def duplicate_reads_by_run(staged: DataFrame) -> DataFrame:
-    """Library duplication per run: reads whose upper-cased bases repeat another read's."""
+    """Library duplication per run: reads whose upper-cased bases repeat another read's.
+
+    Reads are grouped on the SHA-256 digest and length of their upper-cased bases, so the
+    shuffle moves 40 bytes per distinct read instead of the bases themselves.
+    """
     s = F.col("sequence")
-    copies = staged.filter(s.isNotNull() & (F.length(s) > 0)).groupBy("run_id", F.upper(s).alias("bases")).agg(
-        F.count(F.lit(1)).alias("copies")
-    )
+    bases = F.upper(s)
+    copies = staged.filter(s.isNotNull() & (F.length(s) > 0)).groupBy(
+        "run_id", F.sha2(bases, 256).alias("digest"), F.length(s).alias("n")
+    ).agg(F.count(F.lit(1)).alias("copies"))
     per_run = copies.groupBy("run_id").agg(
         F.sum("copies").cast("bigint").alias("n_reads"),
         F.count(F.lit(1)).alias("n_distinct"),
@@ -192,9 +197,15 @@ def duplicate_reads_by_run(staged: DataFrame) -> DataFrame:
 
 
 def duplicate_read_names(reads: DataFrame) -> DataFrame:
-    """Read names used by two or more distinct (sequence, quality) pairs within a run."""
+    """Read names used by two or more distinct (sequence, quality) pairs within a run.
+
+    Pairs are compared through the SHA-256 digests of both strings (null stays null, so
+    nulls compare equal), keeping the bases out of the shuffle.
+    """
     named = reads.filter(F.col("name").isNotNull() & (F.col("name") != F.lit("")))
-    variants = named.groupBy("run_id", "name", "sequence", "quality_scores").agg(F.count(F.lit(1)).alias("n"))
+    variants = named.groupBy(
+        "run_id", "name", F.sha2("sequence", 256).alias("s"), F.sha2("quality_scores", 256).alias("q")
+    ).agg(F.count(F.lit(1)).alias("n"))
     per_name = variants.groupBy("run_id", "name").agg(
         F.sum("n").cast("bigint").alias("n_rows"), F.count(F.lit(1)).alias("n_variants")
     )

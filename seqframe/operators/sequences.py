@@ -172,18 +172,22 @@ def base_composition(sequences: DataFrame) -> DataFrame:
 
 
 def duplicate_sequences(sequences: DataFrame) -> DataFrame:
-    """Residue strings (case ignored) held under two or more distinct names."""
+    """Residue strings (case ignored) held under two or more distinct names.
+
+    Residues are grouped on the SHA-256 digest and length of their lower-cased form, so
+    multi-megabase sequences are not shuffled.
+    """
     s = F.col("sequence")
-    rows = sequences.filter(s.isNotNull() & (F.length(s) > 0)).select(F.lower(s).alias("residues"), "name")
-    per_name = rows.groupBy("residues", "name").agg(F.count(F.lit(1)).alias("n"))
-    grouped = per_name.groupBy("residues").agg(
+    rows = sequences.filter(s.isNotNull() & (F.length(s) > 0)).select(
+        F.sha2(F.lower(s), 256).alias("digest"), F.length(s).cast("bigint").alias("length"), "name"
+    )
+    per_name = rows.groupBy("digest", "length", "name").agg(F.count(F.lit(1)).alias("n"))
+    grouped = per_name.groupBy("digest", "length").agg(
         F.min("name").alias("representative"),
         F.count("name").alias("n_names"),
         F.sum("n").cast("bigint").alias("n_rows"),
     )
-    return grouped.filter(F.col("n_names") >= 2).select(
-        "representative", "n_names", "n_rows", F.length("residues").cast("bigint").alias("length")
-    )
+    return grouped.filter(F.col("n_names") >= 2).select("representative", "n_names", "n_rows", "length")
 
 
 def illegal_residue_report(sequences: DataFrame) -> DataFrame:
