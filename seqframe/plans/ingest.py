@@ -2,21 +2,25 @@
 
 Output layout under ``out_dir``::
 
-    reads/disposition=kept|rejected|empty/   FASTQ reads (rejected: one row per malformed file, with reason)
-    sequences/disposition=kept|dropped/      sequence records of FASTA/GenBank/EMBL files (dropped: with reason)
-    features/                                features of the kept GenBank/EMBL records (lenient)
-    feature_rejects/                         non-contiguous or remote features, with reason
-    ledger/                                  one row per landed file
-
-Each table is written by one job over the landed bytes: kept and quarantined rows share
-a write, partitioned by ``disposition``, so nothing is parsed twice. Features are cut
-from the written records (reading two columns back), and the ledger is computed from the
-written tables' ``file_id``/``disposition`` columns.
+    copies/                                            copy keys of every landed file
+    tables/target=reads/disposition=kept|rejected|empty/     FASTQ reads (rejected: one row
+                                                             per malformed file, with reason)
+    tables/target=sequences/disposition=kept|dropped/        FASTA/GenBank/EMBL records
+                                                             (dropped: with reason)
+    features/                                          features of the kept GenBank/EMBL records (lenient)
+    feature_rejects/                                   non-contiguous or remote features, with reason
+    ledger/                                            one row per landed file
+
+The landed bytes are read twice: once to hash them for copy detection, once to parse
+every non-duplicate file with the parser of its format. That parse writes the reads and
+sequences tables in one job, kept and quarantined rows together, partitioned by target
+and disposition. Features are cut from the written records, and the ledger is computed
+from the written tables' ``file_id``/``disposition`` columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqframe.functions import locations as L
@@ -26,7 +30,8 @@ from seqframe.operators.joins import filter_by_keys
 from seqframe.sources import fasta, fastq, flatfile
 from seqframe.sources.flatfile import FEATURE_SOURCE, feature_chunks, parse_feature_chunk
 from seqframe.sources.landing import no_files
-from seqframe.sources.sequence_files import canonical_label, cased_residues, parsed_sequence_files
+from seqframe.sources.landing import decoded
+from seqframe.sources.sequence_files import canonical_label, cased_residues, parsed_sequence_files, sequence_units
 from seqframe.sources.units import first_bad
 
 FORMATS = ("fasta", flatfile.GENBANK, flatfile.EMBL)
@@ -121,6 +126,81 @@ def fastq_file_rows(files: DataFrame) -> DataFrame:
     )
 
 
+RECORD_FIELDS = (
+    ("record_no", "bigint"), ("name", "string"), ("description", "string"), ("alphabet", "string"),
+    ("sequence", "string"), ("length", "bigint"), ("quality_scores", "string"), ("feature_table", "string"),
+    ("disposition", "string"), ("reason", "string"),
+)
+
+
+def _record(**values) -> Column:
+    return F.struct(*[F.lit(None).cast(t).alias(n) if values.get(n) is None else values[n].cast(t).alias(n) for n, t in RECORD_FIELDS])
+
+
+def landed_record_rows(files: DataFrame) -> DataFrame:
+    """Reads of FASTQ files and records of sequence files, from one scan of the bytes.
+
+    Each file is decoded once and parsed by the parser of its format; the result has a
+    ``target`` column ('reads' or 'sequences') next to the record columns, with
+    ``disposition`` kept / dropped (sequence records after a file's first malformed one)
+    / rejected (a malformed FASTQ file, one row) / empty (a FASTQ file without records).
+    FASTA records take the rich reader's fields.
+    """
+    fmt, alpha = F.lower("format"), F.lower("alphabet")
+    is_fastq = fmt == F.lit("fastq")
+    is_seq = fmt.isin(*FORMATS) & alpha.isin(*ALPHABETS)
+    d = decoded(files.filter(is_fastq | is_seq)).select(
+        "file_id", "status", "utf8_ok", "raw", "text", fmt.alias("format"), alpha.alias("alphabet")
+    )
+    fq = F.col("format") == F.lit("fastq")
+    parsed = d.select(
+        "file_id", "status", "raw", "format", "alphabet",
+        F.when(fq, fastq.fast_records(F.col("text"))).alias("fast"),
+        F.when(~fq, sequence_units(F.col("text"), F.col("format"), F.col("alphabet"))).alias("units"),
+    )
+    needs_exact = fq & F.col("fast").isNull() & (F.col("status") != F.lit(UNREADABLE))
+    staged = parsed.select(
+        "file_id", "status", "format", "alphabet", "fast", "units",
+        fastq.exact_parse(F.when(needs_exact, F.col("raw"))).alias("exact"),
+        first_bad(F.col("units")).alias("bad_at"),
+    )
+    unreadable = F.col("status") == F.lit(UNREADABLE)
+    fq_error = F.when(unreadable, F.lit("file cannot be decompressed")).otherwise(F.col("exact.error"))
+    fq_bad = F.when(unreadable, F.lit(1).cast("bigint")).otherwise(F.col("exact.bad_record"))
+    fq_recs = F.coalesce(F.col("fast"), F.col("exact.records"))
+    rejected = F.array(_record(
+        disposition=F.lit("rejected"), reason=F.concat(F.lit("record "), fq_bad.cast("string"), F.lit(": "), fq_error)
+    ))
+    reads = F.transform(fq_recs, lambda r, i: _record(
+        record_no=i + 1, name=fastq.read_name_of(r["header"]), description=r["header"], alphabet=F.lit("DNA"),
+        sequence=r["sequence"], length=F.length(r["sequence"]), quality_scores=r["quality"], disposition=F.lit("kept"),
+    ))
+    fastq_rows = (
+        F.when(fq_error.isNotNull(), rejected)
+        .when(F.size(fq_recs) == 0, F.array(_record(disposition=F.lit("empty"))))
+        .otherwise(reads)
+    )
+
+    def seq_row(u):
+        kept = (F.col("bad_at") == 0) | (u["record_no"] < F.col("bad_at"))
+        reason = (
+            F.when(kept, F.lit(None).cast("string"))
+            .when(unreadable, F.lit("file cannot be decompressed"))
+            .when(u["record_no"] == F.col("bad_at"), F.lit("malformed record"))
+            .otherwise(F.lit("after the first malformed record"))
+        )
+        return _record(
+            record_no=u["record_no"], name=u["name"], description=u["description"],
+            alphabet=canonical_label(F.col("alphabet")), sequence=cased_residues(u["residues"], F.col("alphabet")),
+            length=F.length(u["residues"]), feature_table=u["table"],
+            disposition=F.when(kept, F.lit("kept")).otherwise(F.lit("dropped")), reason=reason,
+        )
+
+    rows = F.when(fq, fastq_rows).otherwise(F.transform(F.col("units"), seq_row))
+    target = F.when(fq, F.lit("reads")).otherwise(F.lit("sequences"))
+    return staged.select("file_id", F.col("format"), target.alias("target"), F.inline(rows))
+
+
 def features_from_records(records: DataFrame) -> DataFrame:
     """Lenient features of kept GenBank/EMBL record rows (``feature_table`` text)."""
     kept = records.filter((F.col("disposition") == F.lit("kept")) & F.col("format").isin(flatfile.GENBANK, flatfile.EMBL))
@@ -201,22 +281,23 @@ def _schemas(spark: SparkSession) -> dict:
 
 def _derive_schemas(spark: SparkSession) -> dict:
     empty = no_files(spark)
-    records = sequence_unit_rows(empty)
+    tables = landed_record_rows(empty)
     meta = routed(empty)
+    tables_schema = tables.select(*[c for c in tables.columns if c not in ("target", "disposition")], "target", "disposition").schema
     return {
         "copies": copy_keys(empty).schema,
-        "reads": fastq_file_rows(empty).schema,
-        "sequences": records.schema,
-        "features": features_from_records(records).schema,
-        "ledger": ledger_from_tables(meta, meta.select("file_id"), fastq_file_rows(empty), records).schema,
+        "tables": tables_schema,
+        "features": features_from_records(tables).schema,
+        "ledger": ledger_from_tables(meta, meta.select("file_id"), tables, tables).schema,
     }
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> DataFrame:
     """Write a table once (never over an existing one) and read it back with its schema."""
-    if partition_by:
-        df = df.select(*[c for c in df.columns if c != partition_by], partition_by)
-        df.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
+    parts = [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+    if parts:
+        df = df.select(*[c for c in df.columns if c not in parts], *parts)
+        df.write.mode("errorifexists").partitionBy(*parts).parquet(path)
     else:
         df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -240,20 +321,30 @@ def ingest_files(spark: SparkSession, files: DataFrame, out_dir: str, *, earlier
     dups = duplicate_ids(keys, earlier_copies)
     loadable = filter_by_keys(files, dups, "file_id", "left_anti")
 
-    reads = write_table(fastq_file_rows(loadable), f"{out_dir}/reads", "disposition")
-    records = write_table(sequence_unit_rows(loadable), f"{out_dir}/sequences", "disposition")
+    tables = write_table(landed_record_rows(loadable), f"{out_dir}/tables", ["target", "disposition"])
+    reads = tables.filter(F.col("target") == F.lit("reads"))
+    records = tables.filter(F.col("target") == F.lit("sequences"))
     features = write_table(features_from_records(records), f"{out_dir}/features")
     write_table(features.filter(F.col("reason").isNotNull()), f"{out_dir}/feature_rejects")
     return write_table(ledger_from_tables(meta, dups, reads, records), f"{out_dir}/ledger")
 
 
+READ_TABLE_COLUMNS = ("file_id", "record_no", "name", "description", "alphabet", "sequence", "length", "quality_scores")
+SEQUENCE_TABLE_COLUMNS = ("file_id", "record_no", "format", "alphabet", "name", "description", "sequence", "length")
+
+
 def table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A written table's rows as users see them (kept rows only, internal columns dropped)."""
+    """A written table's rows as users see them (kept rows only, internal columns dropped).
+
+    ``name`` is ``reads``, ``sequences``, ``features``, ``feature_rejects``, ``ledger`` or
+    ``copies``.
+    """
+    if name in ("reads", "sequences"):
+        rows = read_table(spark, out_dir, "tables").filter(
+            (F.col("target") == F.lit(name)) & (F.col("disposition") == F.lit("kept"))
+        )
+        return rows.select(*(READ_TABLE_COLUMNS if name == "reads" else SEQUENCE_TABLE_COLUMNS))
     df = read_table(spark, out_dir, name)
-    if name == "reads":
-        return df.filter(F.col("disposition") == F.lit("kept")).drop("disposition", "reason")
-    if name == "sequences":
-        return df.filter(F.col("disposition") == F.lit("kept")).drop("disposition", "reason", "feature_table")
     if name == "features":
         return df.drop("reason")
     return df
