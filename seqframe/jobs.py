@@ -44,6 +44,11 @@ def read_fastq(spark, d):
     return fastq.read_fastq(_files(spark, d))
 
 
+def read_fastq_lenient(spark, d):
+    """Reads of every landed FASTQ file without a malformed record; malformed files are left out."""
+    return fastq.fastq_reads(_files(spark, d), strict=False).select(*fastq.READ_COLUMNS)
+
+
 def read_fasta_dna(spark, d):
     return fasta.read_fasta(_files(spark, d), "dna")
 

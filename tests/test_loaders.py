@@ -148,6 +148,7 @@ def test_read_fastq(spark, data_root, scale):
             malformed = True
             continue
         want += [(h.split(" ")[0], h, "DNA", s, len(s), q) for h, s, q in recs]
+    assert_same_rows(jobs.read_fastq_lenient(spark, d).collect(), want)
     df = jobs.read_fastq(spark, d)
     if malformed:
         with pytest.raises((PySparkException, Py4JJavaError)):

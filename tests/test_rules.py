@@ -277,6 +277,8 @@ def test_fastq_framing(spark):
     bad = landed(spark, [("a.fq", "fastq", None, plain), ("c.fq.gz", "fastq", None, gzip.compress(cut))])
     with pytest.raises(FAILS):
         fastq.read_fastq(bad).collect()
+    lenient = fastq.fastq_reads(bad, strict=False).select(*fastq.READ_COLUMNS).collect()
+    assert sorted(r.name for r in lenient) == ["r1", "r2"]
 
 
 def test_fastq_write_and_read_back(spark, scratch):
