@@ -27,10 +27,9 @@ from seqframe.functions import locations as L
 from seqframe.functions.codecs import UNREADABLE
 from seqframe.operators.files import COPY_GROUP, with_copy_key
 from seqframe.operators.joins import filter_by_keys
-from seqframe.sources import fasta, fastq, flatfile
+from seqframe.sources import fastq, flatfile
 from seqframe.sources.flatfile import FEATURE_SOURCE, feature_chunks, parse_feature_chunk
-from seqframe.sources.landing import no_files
-from seqframe.sources.landing import decoded
+from seqframe.sources.landing import decoded, no_files
 from seqframe.sources.sequence_files import canonical_label, cased_residues, parsed_sequence_files, sequence_units
 from seqframe.sources.units import first_bad
 
