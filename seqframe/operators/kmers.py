@@ -1,14 +1,17 @@
-"""Canonical k-mer counting with a vectorised map-side combine.
+"""Canonical k-mer counting.
 
 A k-mer occurrence is a window of k bases that are all A, C, G or T (case ignored); it
-counts under the lesser, in byte order, of itself and its reverse complement. With
-2 bits per base (A=0, C=1, G=2, T=3) a k-mer of up to 31 bases is a 64-bit code whose
-numeric order is the byte order of the k-mer.
-
-Per Arrow batch of reads, NumPy encodes every window as a code, picks the canonical
-code and counts each distinct code once (``np.unique``), so the batch emits one row per
-distinct k-mer instead of one per window. Spark then shuffles those partial counts on
-the code and sums them. For k above 31 the windows are strings cut on the JVM.
+counts under the lesser, in byte order, of itself and its reverse complement.
+
+``kmer_counts`` cuts reads at other symbols, explodes each fragment's window positions
+and cuts both strands with ``substring`` in a code-generated projection; map-side partial
+aggregation collapses repeats before the shuffle on the k-mer.
+
+``kmer_counts_packed`` is an alternative for k up to 31: per Arrow batch of reads, NumPy
+encodes each window in 2 bits per base (a 64-bit code whose order is the k-mer's byte
+order), keeps the canonical code and counts distinct codes, so the shuffle carries
+8-byte keys. Measured on local[8] it was about 1.35 times faster on 26 M high-diversity
+windows, where the shuffle of mostly distinct k-mers dominates both.
 """
 
 from __future__ import annotations
@@ -85,20 +88,20 @@ def _decode(code, k: int):
     return F.translate(F.lpad(F.conv(code.cast("string"), 10, 4), k, "0"), "0123", "ACGT")
 
 
-def kmer_counts(staged: DataFrame, k: int = 21) -> DataFrame:
-    """Canonical k-mer counts (columns ``kmer``, ``n``) over the reads' sequences."""
-    if k < 1:
-        raise ValueError("k must be positive")
-    if k > MAX_PACKED_K:
-        return kmer_counts_jvm(staged, k)
+def kmer_counts_packed(staged: DataFrame, k: int = 21) -> DataFrame:
+    """Canonical k-mer counts via the NumPy map-side combine (k up to 31)."""
+    if not 1 <= k <= MAX_PACKED_K:
+        raise ValueError(f"k must be between 1 and {MAX_PACKED_K}")
     seqs = staged.select("sequence").filter(F.col("sequence").isNotNull())
     partial = seqs.mapInArrow(_partial_counts(k), "code bigint, n bigint")
     counted = partial.groupBy("code").agg(F.sum("n").cast("bigint").alias("n"))
     return counted.select(_decode(F.col("code"), k).alias("kmer"), "n")
 
 
-def kmer_counts_jvm(staged: DataFrame, k: int = 21) -> DataFrame:
-    """The same counts with every window cut on the JVM (any k; slower per window)."""
+def kmer_counts(staged: DataFrame, k: int = 21) -> DataFrame:
+    """Canonical k-mer counts (columns ``kmer``, ``n``) over the reads' sequences, any k."""
+    if k < 1:
+        raise ValueError("k must be positive")
     s = F.upper(F.col("sequence"))
     frags = staged.filter(F.col("sequence").isNotNull()).select(
         F.explode(F.filter(F.split(s, "[^ACGT]+"), lambda f: F.length(f) >= k)).alias("frag")

@@ -43,7 +43,7 @@ def test_kmer_counts_small_k(spark, sf0001):
                 want[min(w, w.translate(comp)[::-1])] += 1
     staged = R.staged_reads(spark.read.parquet(f"{sf0001}/fastq_records.parquet"))
     assert dict((r.kmer, r.n) for r in K.kmer_counts(staged, k).collect()) == dict(want)
-    assert dict((r.kmer, r.n) for r in K.kmer_counts_jvm(staged, k).collect()) == dict(want)
+    assert dict((r.kmer, r.n) for r in K.kmer_counts_packed(staged, k).collect()) == dict(want)
 
 
 def test_approx_distinct_within_five_percent(spark, sf001):
