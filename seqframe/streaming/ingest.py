@@ -105,6 +105,11 @@ def feature_stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
     return filter_by_keys(feats, _first_copies(spark, f"{out_dir}/copies"), "file_id", "left_semi")
 
 
+def utc_day(ts):
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def landing_volume_by_day(spark: SparkSession, landed: DataFrame, out_dir: str) -> DataFrame:
     """Files and bytes per UTC day and declared format, from the ``landed`` stream.
 
@@ -115,9 +120,7 @@ def landing_volume_by_day(spark: SparkSession, landed: DataFrame, out_dir: str)
     partial_dir = f"{out_dir}/partials"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(
-            F.to_date(F.col("landed_at")).alias("day"), F.lower("format").alias("format")
-        ).agg(F.count(F.lit(1)).alias("n_files"), F.sum("byte_size").cast("bigint").alias("total_bytes"))
+        counts = batch.groupBy(utc_day(F.col("landed_at")).alias("day"), F.lower("format").alias("format")).agg(F.count(F.lit(1)).alias("n_files"), F.sum("byte_size").cast("bigint").alias("total_bytes"))
         counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
             "attempt", F.lit(uuid.uuid4().hex)
         ).write.mode("append").parquet(partial_dir)

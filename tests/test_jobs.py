@@ -179,3 +179,15 @@ def test_stream_keeps_earliest_copy_when_it_arrives_late(spark, sf001, scratch):
     dups = {fid for fid, r in rel.items() if r.copy_no > 1}
     want = [r for r in jobs.ingest_flatfile_features(spark, sf001).collect() if r.file_id not in dups]
     assert_same_rows(feats.collect(), want)
+
+
+def test_landing_days_are_utc_in_any_session_zone(spark, sf001, scratch):
+    src = f"{scratch}/landing"
+    _split_landings(sf001, src, 2)
+    cols, want = duck_rows(open(jobs.__file__.replace("jobs.py", "sql/landing_volume_by_day.sql")).read(), sf001, ["seq_files"])
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = ST.landing_volume_by_day(spark, ST.landed_stream(spark, src), f"{scratch}/vol").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same_rows(got, want)
