@@ -335,9 +335,13 @@ SEQUENCE_TABLE_COLUMNS = ("file_id", "record_no", "format", "alphabet", "name",
 def table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     """A written table's rows as users see them (kept rows only, internal columns dropped).
 
-    ``name`` is ``reads``, ``sequences``, ``features``, ``feature_rejects``, ``ledger`` or
+    ``name`` is ``reads``, ``sequences``, ``quarantine`` (malformed FASTQ files and dropped
+    sequence records, with reasons), ``features``, ``feature_rejects``, ``ledger`` or
     ``copies``.
     """
+    if name == "quarantine":
+        rows = read_table(spark, out_dir, "tables").filter(F.col("disposition").isin("rejected", "dropped"))
+        return rows.select("file_id", "target", "disposition", "record_no", "name", "reason")
     if name in ("reads", "sequences"):
         rows = read_table(spark, out_dir, "tables").filter(
             (F.col("target") == F.lit(name)) & (F.col("disposition") == F.lit("kept"))

@@ -104,6 +104,11 @@ def test_ingest_ledger_and_tables(spark, sf001, scratch):
     assert reads.count() == fq_loaded
     records = ingest.table(spark, scratch, "sequences")
     assert records.count() == sum(r.records_kept for r in ledger.values() if r.target == "sequences" and r.status != "duplicate")
+    quarantined = ingest.table(spark, scratch, "quarantine")
+    dropped = sum(r.records_dropped or 0 for r in ledger.values() if r.target == "sequences" and r.status != "duplicate")
+    rejected = sum(1 for r in ledger.values() if r.target == "reads" and r.status == "rejected")
+    assert quarantined.count() == dropped + rejected
+    assert quarantined.filter("reason is null").count() == 0
 
 
 def test_incremental_equals_one_run(spark, sf001, scratch):
