@@ -27,20 +27,25 @@ def check_stringency(stringency: str) -> str:
     return stringency
 
 
-def strict_guard(reason: Column, job: str) -> Column:
+def strict_guard(reason: Column, job: str, context: Column | None = None) -> Column:
     """Filter predicate that raises on a row with a reason, and is true otherwise."""
     message = F.concat(F.lit(f"{job}: cannot convert row: "), reason)
+    if context is not None:
+        message = F.concat(message, F.lit(" ("), F.coalesce(context, F.lit("")), F.lit(")"))
     return F.when(reason.isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
 
 
-def enforce(df: DataFrame, reason: Column, stringency: str, job: str, *, drop: bool = True) -> DataFrame:
+def enforce(
+    df: DataFrame, reason: Column, stringency: str, job: str, *, drop: bool = True, context: Column | None = None
+) -> DataFrame:
     """Apply ``stringency`` to rows whose ``reason`` is set (see module doc).
 
-    ``drop`` False keeps tolerated rows when not strict, as for non-contiguous features.
+    ``drop`` False keeps tolerated rows when not strict, as for non-contiguous features;
+    ``context`` is added to the strict failure message.
     """
     check_stringency(stringency)
     if stringency == STRICT:
-        return df.filter(strict_guard(reason, job))
+        return df.filter(strict_guard(reason, job, context))
     if drop:
         return df.filter(reason.isNull())
     return df

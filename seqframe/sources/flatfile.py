@@ -249,7 +249,8 @@ def flatfile_features(
         "location",
         reason.alias("reason"),
     )
-    return enforce(features, F.col("reason"), stringency, f"{fmt} features", drop=False)
+    context = F.concat_ws(" ", F.lit("entry"), F.coalesce(F.col("reference_name"), F.lit("?")), F.lit("location"), F.col("location"))
+    return enforce(features, F.col("reason"), stringency, f"{fmt} features", drop=False, context=context)
 
 
 def read_flatfile_features(files: DataFrame, fmt: str, alphabet: str, *, stringency: str = STRICT) -> DataFrame:
