@@ -212,9 +212,13 @@ def feature_sequences(annotated: DataFrame) -> DataFrame:
     The substrings are cut inside each entry's row (a ``transform`` over its features),
     then exploded, so the entry's full sequence is never copied per feature.
     """
-    entries = latest_entries(annotated).filter(A.canonical_alphabet(F.col("alphabet")) == F.lit(A.DNA))
-    seq = F.lower(F.col("sequence"))
-    n = F.length(seq)
+    chosen = latest_entries(annotated).filter(A.canonical_alphabet(F.col("alphabet")) == F.lit(A.DNA))
+    # Lower-case and measure the sequence once per entry: expressions inside the lambda
+    # below are evaluated per feature.
+    entries = chosen.select("name", "features", F.lower("sequence").alias("lc"))
+    entries = entries.select("name", "features", "lc", F.length("lc").alias("n"))
+    seq = F.col("lc")
+    n = F.col("n")
 
     def cut(f, i):
         spans = f["spans"]
