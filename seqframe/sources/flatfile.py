@@ -35,13 +35,21 @@ FEATURE_COLUMNS = ("reference_name", "source", "feature_type", "start", "end", "
 
 
 def flatfile_units(text: Column) -> Column:
-    """Array of ``struct(text, ended)``: texts closed by a '//' line, plus a non-blank tail."""
+    """Array of ``struct(text, ended)``: texts closed by a '//' line, plus a non-blank tail.
+
+    The split is referenced only outside the lambdas: an outer expression used inside a
+    lambda is evaluated once per element, which would re-split the file for every record.
+    """
     pieces = F.split(F.coalesce(text, F.lit("")), r"(?m)^//[ \t]*$\n?")
-    n = F.size(pieces)
-    tagged = F.transform(pieces, lambda u, i: F.struct(u.alias("text"), (i < n - 1).alias("ended")))
-    units = F.filter(tagged, lambda x: x["ended"] | ~is_blank(x["text"]))
+    closed = F.transform(
+        F.slice(pieces, 1, F.size(pieces) - 1), lambda u: F.struct(u.alias("text"), F.lit(True).alias("ended"))
+    )
+    tail = F.filter(
+        F.array(F.struct(F.element_at(pieces, -1).alias("text"), F.lit(False).alias("ended"))),
+        lambda x: ~is_blank(x["text"]),
+    )
     lost = F.array(F.struct(F.lit("").alias("text"), F.lit(False).alias("ended")))
-    return F.when(unreadable(), lost).otherwise(units)
+    return F.when(unreadable(), lost).otherwise(F.concat(closed, tail))
 
 
 def _joined_lines(lines: Column) -> Column:
