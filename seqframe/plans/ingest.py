@@ -152,9 +152,8 @@ def landed_record_rows(files: DataFrame) -> DataFrame:
         "file_id", "status", "utf8_ok", "raw", "text", fmt.alias("format"), alpha.alias("alphabet")
     )
     fq = F.col("format") == F.lit("fastq")
-    parsed = d.select(
-        "file_id", "status", "raw", "format", "alphabet",
-        F.when(fq, fastq.fast_records(F.col("text"))).alias("fast"),
+    parsed = fastq.with_fast_records(d, only=fq).select(
+        "file_id", "status", "raw", "format", "alphabet", "fast",
         F.when(~fq, sequence_units(F.col("text"), F.col("format"), F.col("alphabet"))).alias("units"),
     )
     needs_exact = fq & F.col("fast").isNull() & (F.col("status") != F.lit(UNREADABLE))
