@@ -42,3 +42,33 @@ def test_same_rows_for_any_partitioning(spark, sf001):
     one = loaded_sequences(files.coalesce(1)).collect()
     many = loaded_sequences(files.repartition(13)).collect()
     assert sorted(map(tuple, one)) == sorted(map(tuple, many))
+
+
+def _lambda_bodies(plan: str):
+    """Balanced-parenthesis bodies of every lambdafunction(...) in a plan string."""
+    out, start = [], 0
+    while True:
+        i = plan.find("lambdafunction(", start)
+        if i < 0:
+            return out
+        depth, j = 0, i + len("lambdafunction")
+        while j < len(plan):
+            if plan[j] == "(":
+                depth += 1
+            elif plan[j] == ")":
+                depth -= 1
+                if depth == 0:
+                    break
+            j += 1
+        out.append(plan[i:j])
+        start = i + 1
+
+
+@pytest.mark.parametrize("name", ["read_genbank_dna", "read_embl_protein", "read_fasta_rna", "read_fastq", "feature_sequences"])
+def test_no_whole_text_work_inside_lambdas(spark, sf001, name):
+    # Outer expressions used inside a lambda run once per element; splitting or
+    # lower-casing a whole file or entry there makes the parse quadratic.
+    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    for body in _lambda_bodies(plan):
+        assert "split(coalesce(text" not in body
+        assert "lower(best" not in body
