@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.llm import decontamination, license_scan, token_counts
+from seqframe.llm import decontamination, license_scan, line_templates, token_counts, url_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,14 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
         labels[0].alias("base_labels"), labels[1].alias("labels"),
         F.coalesce(F.array_max(F.transform("licenses", lambda m: m["share"])), F.lit(0.0)).alias("score"),
     )
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether to keep each page, judged by its URL alone."""
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_rules.judge_urls(pages, url_rules.SITES + url_rules.PATTERNS).select("page_id", "host", "path", "rule", "verdict")
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the sentences that recur across documents."""
+    return line_templates.drop_recurring(_table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -42,6 +42,10 @@ class Words(NamedTuple):
 
     keys: np.ndarray  # uint64
     rows: np.ndarray  # int64, one more than there are rows
+    starts: np.ndarray  # first byte of each word in ``data``
+    ends: np.ndarray  # one past its last byte
+    data: np.ndarray  # the texts' bytes, each text followed by a space
+    begins: np.ndarray  # first byte of each row in ``data``, and the end
 
     def row_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.rows) - 1), np.diff(self.rows))
@@ -84,8 +88,8 @@ def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
-def _segment_words(low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start positions and keys of the words in bytes that end with a separator."""
+def _segment_words(low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and keys of the words in bytes that end with a separator."""
     inside = low != 0
     change = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     if inside[0]:
@@ -94,13 +98,13 @@ def _segment_words(low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     powers, inverses = _powers(len(low))
     sums = np.zeros(len(low) + 1, np.uint64)
     np.cumsum(_LETTERS[low] * powers, out=sums[1:])
-    return starts, mix((sums[ends] - sums[starts]) * inverses[starts])
+    return starts, ends, mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
 def cut_words(column: pa.Array, table: np.ndarray) -> Words:
     """Cut and hash the words of every text; null texts have none."""
     data, begins = joined_bytes(column)
-    starts, keys, at, span = [], [], 0, SEGMENT_BYTES
+    parts, at, span = [], 0, SEGMENT_BYTES
     while at < len(data):
         low = table[data[at : at + span]]
         if at + span < len(data):
@@ -109,13 +113,12 @@ def cut_words(column: pa.Array, table: np.ndarray) -> Words:
                 span *= 2  # one word fills the segment
                 continue
             low = low[: len(low) - gap]
-        found, hashed = _segment_words(low)
-        starts.append(found + at)
-        keys.append(hashed)
+        starts, ends, keys = _segment_words(low)
+        parts.append((starts + at, ends + at, keys))
         at, span = at + len(low), SEGMENT_BYTES
-    if not keys:
-        return Words(np.zeros(0, np.uint64), np.zeros(len(begins), np.int64))
-    return Words(np.concatenate(keys), np.searchsorted(np.concatenate(starts), begins))
+    none = np.zeros(0, np.int64)
+    starts, ends, keys = map(np.concatenate, zip(*parts)) if parts else (none, none, none.astype(np.uint64))
+    return Words(keys, np.searchsorted(starts, begins), starts, ends, data, begins)
 
 
 class Vocabulary:
