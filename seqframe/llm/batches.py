@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from seqframe.functions.shipping import ship_with_tasks
+from seqframe.session import scratch_dir
 
 ship_with_tasks(__name__)
 
@@ -29,6 +30,13 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str, size: int = BA
             yield batch.slice(lo, hi - lo)
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write a step's rows to the shared folder and read them back; the lineage ends there."""
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def without(df: DataFrame, names: list[str]) -> DataFrame:
     """Drop the columns of these names, in whatever case they are written."""
     clash = {n.lower() for n in names}

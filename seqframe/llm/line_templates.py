@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seqframe.functions.shipping import ship_with_tasks
-from seqframe.llm.batches import small_batches, with_text_columns
+from seqframe.llm.batches import small_batches, with_text_columns, written
 from seqframe.llm.words import SPACED, Words, cut_words, mix
 
 ship_with_tasks(__name__)
@@ -45,13 +45,13 @@ def cut_sentences(words: Words) -> Sentences:
         none = np.zeros(0, np.int64)
         return Sentences(none, none, none, none)
     stop = np.isin(words.data[words.ends - 1], [0x21, 0x2E, 0x3F])
-    breaks = np.append(0, np.cumsum(words.data == 0x0A))
+    breaks = np.append(0, np.cumsum(words.data == 0x0A, dtype=np.int32))
     first = np.ones(len(words.keys), bool)
     first[1:] = stop[:-1] | (breaks[words.starts[1:]] != breaks[words.ends[:-1]])
     first[words.rows[:-1][np.diff(words.rows) > 0]] = True
     start = np.flatnonzero(first)
     end = np.append(start[1:], len(first))
-    digits = np.append(0, np.cumsum((words.data >= 0x30) & (words.data <= 0x39)))
+    digits = np.append(0, np.cumsum((words.data >= 0x30) & (words.data <= 0x39), dtype=np.int32))
     keys = np.where(digits[words.ends] > digits[words.starts], FIELD, words.keys)
     template, size = (end - start).astype(np.uint64), end - start
     for step in range(DEPTH):
@@ -124,6 +124,7 @@ def drop_recurring(df: DataFrame, key: str = "doc_id", text: str = "text", min_d
     """
     identity = F.xxhash64(F.col(key).cast("string"), text)
     rows = _long_templates(df.select(key, text), text).select(F.col(key).alias("_key"), identity.alias("_id"), "_templates")
+    rows = written(rows, "sentence-templates")
     pairs = rows.select("_key", "_id", F.explode("_templates").alias("_template"))
     recurring = pairs.groupBy("_template").agg(F.count("*").alias("_n"), F.min("_key").alias("_owner")).filter(F.col("_n") >= min_documents)
     dropped = (

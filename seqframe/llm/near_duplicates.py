@@ -21,24 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqframe.functions.shipping import ship_with_tasks
-from seqframe.llm.batches import with_text_columns
+from seqframe.llm.batches import small_batches, with_text_columns, written
 from seqframe.llm.words import SPACED, Words, cut_words, mix, sequence_keys
-from seqframe.session import scratch_dir
 
 ship_with_tasks(__name__)
 
-FREQUENT = 1_000_000  # shingles whose counts are broadcast: the most frequent ones, 16 bytes each
-STAR_ROUNDS = 3
+FREQUENT = 200_000  # the most frequent shingles, whose counts are broadcast
+STAR_ROUNDS = 2
 PARTS = 16  # of the shingle range, for the suffix filter
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write a step's rows to the shared folder and read them back: the lineage ends here."""
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text in ascending order, and where each row begins.
 
@@ -59,3 +51,150 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (np.diff(row) != 0)
     return keys[new], np.searchsorted(row[new], np.arange(len(column) + 1))
+
+
+def _frequent_shingles(df: DataFrame, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles and their counts.
+
+    Counted are shingles that repeat within a few megabytes of text. That finds the widespread
+    ones; any other order of the rest is as right, since all sets are put in the same one.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, text, 16 << 20):
+            keys, counts = np.unique(shingle_sets(batch.column(text), size)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([keys[counts > 2].view(np.int64), counts[counts > 2]], names=["shingle", "n"])
+
+    counts = df.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas().sort_values("shingle", key=lambda x: x.to_numpy().view(np.uint64))
+    return top["shingle"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+
+
+def _lists(values: np.ndarray, rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(rows.astype(np.int32), pa.array(values))
+
+
+def _with_sets(df: DataFrame, text: str, size: int, percent: int, frequent) -> DataFrame:
+    """Add each text's number of shingles, a digest of the set, its prefix and its spread."""
+
+    def start():
+        common, counts = frequent.value
+
+        def compute(column: pa.Array) -> list:
+            keys, rows = shingle_sets(column, size)
+            n, row = np.diff(rows), np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+            sums = [np.append(np.uint64(0), np.cumsum(mix(keys ^ np.uint64(salt)))) for salt in (0, 0x9E3779B9)]
+            digests = [(s[rows[1:]] - s[rows[:-1]]).view(np.int64) for s in sums]
+            count = np.zeros(len(keys), np.int64)
+            if len(common):
+                at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
+                count = np.where(common[at] == keys, counts[at], 0)
+            ordered = keys[np.lexsort([keys, count, row])]  # rarest first
+            length = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
+            inside = np.arange(len(keys)) - rows[row] < length[row]
+            part = (keys >> np.uint64(60)).astype(np.int64)
+            spread = np.bincount(row * PARTS + part, minlength=len(n) * PARTS).astype(np.int32)
+            prefix = _lists(ordered[inside].view(np.int64), np.append(0, np.cumsum(length)))
+            return [n, *digests, prefix, _lists(spread, np.arange(len(n) + 1) * PARTS)]
+
+        return compute
+
+    return with_text_columns(df, text, "n_shingles long, _digest long, _digest2 long, _prefix array<long>, _spread array<int>", start)
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node it is connected with, for links ``a``, ``b``.
+
+    Alternating star contraction: every node links its neighbours to the smallest of them, first
+    the larger ones, then the smaller ones, until nothing changes. No node's neighbours are
+    gathered in one place. Nodes that are their own root have no row.
+    """
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()
+    links, before = written(links, "links"), None
+    while True:
+        both = links.union(links.select("b", "a"))
+        lowest = both.groupBy("a").agg(F.min("b").alias("_low")).select("a", F.least("a", "_low").alias("_low"))
+        large = both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("_low").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("_low"))
+        small = large.join(lowest, "a").select(F.when(F.col("b") == F.col("_low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("_low").alias("b"))
+        links = written(small.filter("a != b").distinct(), "links")
+        state = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+        if state == before:
+            return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+        before = state
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose whole sets are as similar as wanted."""
+    sides = [sets.select(F.col("entry").alias(c), F.col("shingles").alias(f"_{c}")) for c in ("a", "b")]
+    both = pairs.join(sides[0], "a").join(sides[1], "b").withColumn("_shared", F.size(F.array_intersect("_a", "_b")))
+    return both.filter(100 * F.col("_shared") >= percent * (F.size("_a") + F.size("_b") - F.col("_shared"))).select("a", "b")
+
+
+def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """``key``, ``n_shingles`` and ``component_id`` of every row.
+
+    Words are split at white space, A-Z lower-cased. A text's set holds its distinct shingles of
+    ``size`` words; a shorter text has its whole sequence as one, and a text without words or a
+    null text has none and is linked with nothing. Two texts link if their sets share at least
+    ``percent`` per cent of their union. ``component_id`` is the smallest integer key that links
+    lead to. No link is lost, however many copies there are. Repeated rows are copies of each
+    other; rows with a null key stay alone, with a null component.
+    """
+    docs = df.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text"))
+    frequent = df.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, "_text", size))
+    rows = written(_with_sets(docs, "_text", size, percent, frequent).drop("_text"), "shingle-prefixes")
+    same = ["_digest", "_digest2", "n_shingles"]
+    entries = written(
+        rows.filter("n_shingles > 0 and _key is not null").groupBy(*same)
+        .agg(F.min("_key").alias("entry"), F.first("_prefix").alias("_prefix"), F.first("_spread").alias("_spread")),
+        "shingle-entries",
+    )
+    postings = entries.select("entry", F.col("n_shingles").alias("n"), F.posexplode("_prefix").alias("at", "shingle"))
+    shared = postings.groupBy("shingle").count().filter("count > 1").select("shingle")
+    postings = written(postings.join(shared, "shingle"), "postings")
+    wanted = docs.join(postings.select(F.col("entry").alias("_key")).distinct(), "_key", "left_semi")
+    sets = written(_whole_sets(wanted, size), "shingle-sets")
+    close = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
+
+    links, roots = None, None
+    for turn in range(STAR_ROUNDS + 1):
+        grouped = postings.withColumn("group", F.col("entry")) if roots is None else (
+            postings.join(roots, postings.entry == roots.node, "left").withColumn("group", F.coalesce("root", "entry")).drop("node", "root"))
+        pick = F.min if turn % 2 == 0 else F.max
+        pivots = grouped.groupBy("shingle").agg(F.min("group").alias("_first"), F.max("group").alias("_last"), pick(F.struct("group", "entry", "n")).alias("pivot"))
+        open_ = grouped.join(pivots.filter("_first != _last"), "shingle")
+        if turn < STAR_ROUNDS:
+            near = open_.filter((F.col("group") != F.col("pivot.group")) & close(F.col("n"), F.col("pivot.n")))
+            pairs = near.groupBy(F.col("entry").alias("a")).agg(F.min("pivot.entry").alias("b"))
+        else:
+            pairs = _remaining_pairs(open_, entries, percent)
+        found = _verified(pairs, sets, percent)
+        links = written(found if links is None else links.union(found), "links")
+        roots = connected_components(links)
+    groups = entries.join(roots, entries.entry == roots.node, "left").select(*same, F.coalesce("root", "entry").alias("component_id"))
+    result = rows.join(groups, same, "left")
+    return result.select(F.col("_key").alias(key), "n_shingles", F.when(F.col("_key").isNotNull(), F.coalesce("component_id", "_key")).alias("component_id"))
+
+
+def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
+    start = lambda: lambda column: [_lists((s := shingle_sets(column, size))[0].view(np.int64), s[1])]
+    sets = with_text_columns(docs, "_text", "shingles array<long>", start)
+    return sets.select(F.col("_key").alias("entry"), "shingles").dropDuplicates(["entry"])
+
+
+def _remaining_pairs(postings: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs between different groups that pass the length, positional and suffix filters."""
+    a, b = (postings.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("entry", "group", "n", "at")]) for side in "ab")
+    needed = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent))
+    smaller = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("entry_a") < F.col("entry_b")))
+    # The smaller set needs a shorter prefix: it shares more than the share of its own size.
+    short = F.col("at_a") <= F.col("n_a") - F.ceil(2 * percent * F.col("n_a") / (100 + percent))
+    pairs = a.join(b, "shingle").filter(
+        (F.col("group_a") != F.col("group_b")) & smaller & short & (100 * F.col("n_a") >= percent * F.col("n_b"))
+        & (F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b")) >= needed)
+    ).select(F.col("entry_a").alias("a"), F.col("entry_b").alias("b"), needed.alias("_needed")).distinct()
+    for side in "ab":
+        pairs = pairs.join(entries.select(F.col("entry").alias(side), F.col("_spread").alias(f"_spread_{side}")), side)
+    most = F.aggregate(F.zip_with("_spread_a", "_spread_b", lambda x, y: F.least(x, y)), F.lit(0), lambda total, x: total + x)
+    return pairs.filter(most >= F.col("_needed")).select("a", "b")

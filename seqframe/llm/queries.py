@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.llm import decontamination, license_scan, line_templates, token_counts, url_rules
+from seqframe.llm import decontamination, license_scan, line_templates, near_duplicates, token_counts, url_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -60,3 +60,9 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document without the sentences that recur across documents."""
     return line_templates.drop_recurring(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to (four-word shingles, 85 per cent)."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicates(documents, size=4, percent=85)

@@ -61,15 +61,21 @@ def mix(x: np.ndarray) -> np.ndarray:
 _LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+_kept_powers: list[np.ndarray] = []  # of one segment, filled in the tasks
+
+
+def _powers(size: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
-    inverse = pow(_BASE, -1, 1 << 64)
+    if size <= SEGMENT_BYTES and _kept_powers:
+        return [p[:size] for p in _kept_powers]
     out = []
-    for step in (_BASE, inverse):
+    for step in (_BASE, pow(_BASE, -1, 1 << 64)):
         steps = np.full(size, step, np.uint64)
-        steps[0] = 1
+        steps[:1] = 1
         out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
+    if size == SEGMENT_BYTES:
+        _kept_powers.extend(out)
+    return out
 
 
 def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +101,7 @@ def _segment_words(low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     if inside[0]:
         change = np.concatenate(([0], change))
     starts, ends = change[::2], change[1::2]
-    powers, inverses = _powers(len(low))
+    powers, inverses = (p[: len(low)] for p in _powers(len(low) if len(low) < 1 << 16 else max(len(low), SEGMENT_BYTES)))
     sums = np.zeros(len(low) + 1, np.uint64)
     np.cumsum(_LETTERS[low] * powers, out=sums[1:])
     return starts, ends, mix((sums[ends] - sums[starts]) * inverses[starts])
