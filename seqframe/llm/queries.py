@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.llm import decontamination, license_scan, line_templates, near_duplicates, token_counts, url_rules
+from seqframe.llm import decontamination, fingerprints, license_scan, line_templates, near_duplicates, quality_rules, token_counts, url_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -66,3 +66,20 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to (four-word shingles, 85 per cent)."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return near_duplicates.near_duplicates(documents, size=4, percent=85)
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept out of training."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(True))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good text, learned from four fifths of the quality labels."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = quality_rules.score_quality(documents, _table(spark, tables_dir, "labels"), learn=~held_out(5, 0))
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how like it is to an edited copy and to the next document."""
+    return fingerprints.compare_with_next(_table(spark, tables_dir, "documents"))

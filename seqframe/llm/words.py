@@ -94,6 +94,15 @@ def joined_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
+def run_keys(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Key of each run of symbols, which depends on what is in the run and not on its place."""
+    size = len(symbols)
+    powers, inverses = (p[:size] for p in _powers(size if size < 1 << 16 else max(size, SEGMENT_BYTES)))
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(symbols * powers, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def _segment_words(low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and keys of the words in bytes that end with a separator."""
     inside = low != 0
@@ -101,10 +110,7 @@ def _segment_words(low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     if inside[0]:
         change = np.concatenate(([0], change))
     starts, ends = change[::2], change[1::2]
-    powers, inverses = (p[: len(low)] for p in _powers(len(low) if len(low) < 1 << 16 else max(len(low), SEGMENT_BYTES)))
-    sums = np.zeros(len(low) + 1, np.uint64)
-    np.cumsum(_LETTERS[low] * powers, out=sums[1:])
-    return starts, ends, mix((sums[ends] - sums[starts]) * inverses[starts])
+    return starts, ends, run_keys(_LETTERS[low], starts, ends)
 
 
 def cut_words(column: pa.Array, table: np.ndarray) -> Words:
