@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.llm import decontamination, fingerprints, license_scan, line_templates, near_duplicates, quality_rules, token_counts, url_rules
+from seqframe.llm import decontamination, fingerprints, language_model, license_scan, line_templates, near_duplicates, quality_rules, token_counts, url_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -83,3 +83,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint, and how like it is to an edited copy and to the next document."""
     return fingerprints.compare_with_next(_table(spark, tables_dir, "documents"))
+
+
+def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each document is under a model of six sevenths of the documents."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return language_model.score_texts(documents, learn=~held_out(7, 2)).select(
+        "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
