@@ -7,14 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.llm import decontamination, fingerprints, language_model, license_scan, line_templates, near_duplicates, quality_rules, token_counts, url_rules
+from seqframe.llm import byte_pairs, decontamination, fingerprints, language_model, license_scan, line_templates, near_duplicates, quality_rules, token_counts, url_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
+    """A file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -33,7 +34,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 1,024 tokens."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    return token_counts.count_tokens(documents, _tokenizer("byte_bpe_50k.json")).drop("text")
+    return token_counts.count_tokens(documents, tokenizer_path("byte_bpe_50k.json")).drop("text")
 
 
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,3 +91,11 @@ def document_language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return language_model.score_texts(documents, learn=~held_out(7, 2)).select(
         "doc_id", held_out(7, 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of each document, and digests of them and of what they decode to."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = byte_pairs.encode_texts(documents, byte_pairs.load_ranks(tokenizer_path("byte_bpe_50k.tiktoken")))
+    return encoded.select(
+        "doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
