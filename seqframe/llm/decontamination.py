@@ -42,7 +42,7 @@ class Benchmark:
         self.need = need[self.suffixes]
         self.item = np.repeat(np.arange(len(sizes)), sizes)[self.suffixes]
         self.item_start = self.suffixes - words.rows[self.item]
-        self.depth, self.shortest = int(self.need.max(initial=0)), int(self.need.min(initial=window))
+        self.depth, self.shortest = int(self.need.max(initial=1)), int(self.need.min(initial=window))
 
 
 class Matches(NamedTuple):

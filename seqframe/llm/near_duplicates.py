@@ -27,7 +27,7 @@ from seqframe.llm.words import SPACED, Words, cut_words, mix, sequence_keys
 ship_with_tasks(__name__)
 
 FREQUENT = 200_000  # the most frequent shingles, whose counts are broadcast
-STAR_ROUNDS = 2
+STAR_ROUNDS = 1
 PARTS = 16  # of the shingle range, for the suffix filter
 
 
@@ -150,7 +150,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
         .agg(F.min("_key").alias("entry"), F.first("_prefix").alias("_prefix"), F.first("_spread").alias("_spread")),
         "shingle-entries",
     )
-    postings = entries.select("entry", F.col("n_shingles").alias("n"), F.posexplode("_prefix").alias("at", "shingle"))
+    postings = entries.select("entry", F.col("n_shingles").alias("n"), F.posexplode("_prefix").alias("at", "shingle")).repartition("shingle")
     shared = postings.groupBy("shingle").count().filter("count > 1").select("shingle")
     postings = written(postings.join(shared, "shingle"), "postings")
     wanted = docs.join(postings.select(F.col("entry").alias("_key")).distinct(), "_key", "left_semi")
