@@ -16,31 +16,46 @@ REVERSE = "REVERSE"
 INDEPENDENT = "INDEPENDENT"
 UNKNOWN = "UNKNOWN"
 
-# One location part: optional 'complement(' right before it, optional remote accession,
-# then a position, a range a..b, a between-base site a^b or the old a.b form.
-PART = r"(complement\()?([A-Za-z][A-Za-z0-9_.]*:)?[<>]?(\d+)(?:(?:\.\.|\^|\.)[<>]?(\d+))?"
-# A whole location wrapped in complement(join(...)) or complement(order(...)).
-WRAPPED_COMPLEMENT = r"^complement\((?:join|order)\("
+# One location part: optional remote accession, then a position, a range a..b, a
+# between-base site a^b or the old a.b form.
+PART = r"([A-Za-z][A-Za-z0-9_.]*:)?[<>]?(\d+)(?:(?:\.\.|\^|\.)[<>]?(\d+))?"
+# What decides which parts are complemented: brackets and the parts themselves.
+TOKEN = r"complement\(|[()]|" + PART
 
 SPAN_TYPE = "array<struct<lo:bigint,hi:bigint,comp:boolean>>"
 
 
+def _complemented(loc: Column) -> Column:
+    """For each part in order, whether an odd number of ``complement(`` groups enclose it."""
+    start = F.struct(F.lit("").alias("open"), F.array().cast("array<boolean>").alias("flags"))
+
+    def step(state, token):
+        group = F.when(token == F.lit("complement("), F.lit("c")).when(token == F.lit("("), F.lit("o"))
+        closed = F.substring(state["open"], F.lit(1), F.greatest(F.length(state["open"]) - 1, F.lit(0)))
+        flag = F.length(F.translate(state["open"], "o", "")) % 2 == F.lit(1)
+        return (
+            F.when(group.isNotNull(), F.struct(F.concat(state["open"], group).alias("open"), state["flags"].alias("flags")))
+            .when(token == F.lit(")"), F.struct(closed.alias("open"), state["flags"].alias("flags")))
+            .otherwise(F.struct(state["open"].alias("open"), F.concat(state["flags"], F.array(flag)).alias("flags")))
+        )
+
+    return F.aggregate(F.regexp_extract_all(loc, F.lit(TOKEN), 0), start, step, lambda state: state["flags"])
+
+
 def parse_location(loc: Column) -> Column:
     """Struct of ``spans`` (local parts, 1-based closed, ``comp`` per part) and ``remote``."""
     pattern = F.lit(PART)
-    comp = F.regexp_extract_all(loc, pattern, 1)
-    remote = F.regexp_extract_all(loc, pattern, 2)
-    first = F.regexp_extract_all(loc, pattern, 3)
-    second = F.regexp_extract_all(loc, pattern, 4)
-    wrapped = loc.rlike(WRAPPED_COMPLEMENT)
+    remote = F.regexp_extract_all(loc, pattern, 1)
+    first = F.regexp_extract_all(loc, pattern, 2)
+    second = F.regexp_extract_all(loc, pattern, 3)
+    comp = F.when(loc.contains("complement("), _complemented(loc)).otherwise(F.transform(first, lambda x: F.lit(False)))
     parts = F.arrays_zip(comp.alias("c"), remote.alias("r"), first.alias("a"), second.alias("b"))
     local = F.filter(parts, lambda p: p["r"] == F.lit(""))
 
     def to_span(p):
         a = p["a"].try_cast("bigint")
         b = F.coalesce(F.nullif(p["b"], F.lit("")).try_cast("bigint"), a)
-        flipped = (p["c"] != F.lit("")) != wrapped
-        return F.struct(F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi"), flipped.alias("comp"))
+        return F.struct(F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi"), p["c"].alias("comp"))
 
     return F.struct(
         F.transform(local, to_span).alias("spans"),

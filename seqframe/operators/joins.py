@@ -1,23 +1,15 @@
-"""Joins against a set of keys, broadcast only when the set is proven small."""
+"""Joins against a set of keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# A set of this many 64-bit ids is about 16 MB once hashed for a broadcast.
-MAX_BROADCAST_KEYS = 2_000_000
 
-
-def filter_by_keys(rows: DataFrame, keys: DataFrame, on: str, how: str, *, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+def filter_by_keys(rows: DataFrame, keys: DataFrame, on: str, how: str) -> DataFrame:
     """``rows`` semi- or anti-joined with ``keys`` on column ``on``.
 
-    The key set is counted first (it is small and usually read from a written table);
-    below ``max_keys`` it is broadcast so ``rows`` (file bytes, reads) are not shuffled,
-    otherwise the join is left to a shuffle join.
+    Spark broadcasts the keys if they turn out to be small, and shuffles both sides otherwise.
     """
     if how not in ("left_semi", "left_anti"):
         raise ValueError("how must be left_semi or left_anti")
-    distinct = keys.select(on).distinct()
-    side = F.broadcast(distinct) if distinct.count() <= max_keys else distinct
-    return rows.join(side, on, how)
+    return rows.join(keys.select(on).distinct(), on, how)

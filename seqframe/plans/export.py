@@ -48,13 +48,14 @@ def write_fasta(sequences: DataFrame, path: str, *, compression: str | None = No
     observed, obs = _observed(staged, reasons, "fasta_export")
     valid = S.validated_sequences(observed.filter(F.col("reason").isNull()).drop("reason"))
     text = S.fasta_text(F.col("name"), F.col("description"), F.col("sequence"))
-    writer = valid.select(F.regexp_replace(text, r"\n$", "").alias("value")).write.mode("errorifexists")
+    writer = valid.select(F.regexp_replace(text, r"\n$", "").alias("value"), "alphabet").write.mode("errorifexists")
     if compression:
         writer = writer.option("compression", compression)
-    writer.text(path)
+    writer.partitionBy("alphabet").text(path)
     return {k: v for k, v in obs.get.items() if k != "rows"} | {"rows": obs.get.get("rows", 0)}
 
 
 def write_fasta_text(fasta_rows: DataFrame, path: str) -> None:
-    """Write rows holding ready FASTA text (column ``fasta``) as sharded files."""
-    fasta_rows.select(F.regexp_replace("fasta", r"\n$", "").alias("value")).write.mode("errorifexists").text(path)
+    """Write rows holding ready FASTA text (column ``fasta``) as sharded files, in a folder for each alphabet."""
+    rows = fasta_rows.select(F.regexp_replace("fasta", r"\n$", "").alias("value"), "alphabet")
+    rows.write.mode("errorifexists").partitionBy("alphabet").text(path)

@@ -57,11 +57,13 @@ def copy_keys(files: DataFrame) -> DataFrame:
 
 
 def duplicate_ids(current: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """file_ids of ``current`` copy keys that repeat an earlier landing (here or in ``earlier``)."""
-    pool = current if earlier is None else current.unionByName(earlier.select(*COPY_COLUMNS))
-    first = pool.groupBy(*COPY_GROUP).agg(F.min(F.struct("landed_at", "file_id")).alias("first"))
-    joined = current.join(first, list(COPY_GROUP))
-    return joined.filter(F.col("first.file_id") != F.col("file_id")).select("file_id")
+    """file_ids of ``current`` copy keys that repeat an earlier landing here, or any file of ``earlier``."""
+    first = current.groupBy(*COPY_GROUP).agg(F.min(F.struct("landed_at", "file_id")).alias("first"))
+    repeated = current.join(first, list(COPY_GROUP)).filter(F.col("first.file_id") != F.col("file_id")).select("file_id")
+    if earlier is None:
+        return repeated
+    known = current.join(earlier.select(*COPY_GROUP).distinct(), list(COPY_GROUP), "left_semi").select("file_id")
+    return repeated.union(known).distinct()
 
 
 def sequence_unit_rows(files: DataFrame, formats: tuple[str, ...] = FORMATS) -> DataFrame:

@@ -24,7 +24,7 @@ SEQUENCE_COLUMNS = ("name", "description", "alphabet", "sequence", "length")
 
 def fasta_units(text: Column) -> Column:
     """Record units: texts starting at a '>' line, plus non-blank text before the first."""
-    units = F.split(F.coalesce(text, F.lit("")), r"(?m)^(?=>)")
+    units = F.split(F.coalesce(text, F.lit("")), r"(?dm)^(?=>)")
     first = F.element_at(units, 1)
     lead_blank = ~first.startswith(">") & is_blank(first)
     return (
@@ -84,7 +84,7 @@ def fasta_records(files: DataFrame, alphabet: str, *, rich: bool = False, on_mal
     header = F.col("header")
     name = F.regexp_extract(header, r"^(\S*)", 1)
     if rich:
-        description = F.nullif(F.regexp_extract(header, r"^\S*\s+(.*)$", 1), F.lit(""))
+        description = F.nullif(F.regexp_extract(header, r"(?s)^\S*\s+(.*)$", 1), F.lit(""))
     else:
         description = header
     return kept.select(

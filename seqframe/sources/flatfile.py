@@ -40,7 +40,7 @@ def flatfile_units(text: Column) -> Column:
     The split is referenced only outside the lambdas: an outer expression used inside a
     lambda is evaluated once per element, which would re-split the file for every record.
     """
-    pieces = F.split(F.coalesce(text, F.lit("")), r"(?m)^//[ \t]*$\n?")
+    pieces = F.split(F.coalesce(text, F.lit("")), r"(?dm)^//[ \t]*$\n?")
     closed = F.transform(
         F.slice(pieces, 1, F.size(pieces) - 1), lambda u: F.struct(u.alias("text"), F.lit(True).alias("ended"))
     )
@@ -78,7 +78,7 @@ def parse_flatfile_units(units: Column, fmt: Column, alphabet: Column | None) ->
             (i + 1).cast("bigint").alias("record_no"),
             u["ended"].alias("ended"),
             u["text"].alias("text"),
-            _either(gb, F.regexp_instr(u["text"], F.lit(r"(?m)^LOCUS")), F.regexp_instr(u["text"], F.lit(r"(?m)^ID[ \t]"))).alias("at"),
+            _either(gb, F.regexp_instr(u["text"], F.lit(r"(?dm)^LOCUS")), F.regexp_instr(u["text"], F.lit(r"(?dm)^ID[ \t]"))).alias("at"),
         ),
     )
     cut = F.transform(
@@ -93,7 +93,7 @@ def parse_flatfile_units(units: Column, fmt: Column, alphabet: Column | None) ->
     )
 
     def ft_lines(rec):
-        return F.regexp_extract_all(rec, F.lit(r"(?m)^FT([^\n]*)"), 1)
+        return F.regexp_extract_all(rec, F.lit(r"(?dm)^FT([^\n]*)"), 1)
 
     sections = F.transform(
         cut,
@@ -105,14 +105,14 @@ def parse_flatfile_units(units: Column, fmt: Column, alphabet: Column | None) ->
             _either(gb, F.regexp_extract(x["rec"], r"^LOCUS([^\n]*)", 1), F.regexp_extract(x["rec"], r"^ID([^\n]*)", 1)).alias("head"),
             _either(
                 gb,
-                F.split(F.regexp_extract(x["rec"], r"(?m)^DEFINITION([^\n]*(?:\n[ \t]+[^\n]*)*)", 1), "\n"),
-                F.regexp_extract_all(x["rec"], F.lit(r"(?m)^DE(?![^ \t\n])([^\n]*)"), 1),
+                F.split(F.regexp_extract(x["rec"], r"(?dm)^DEFINITION([^\n]*(?:\n[ \t]+[^\n]*)*)", 1), "\n"),
+                F.regexp_extract_all(x["rec"], F.lit(r"(?dm)^DE(?![^ \t\n])([^\n]*)"), 1),
             ).alias("desc_lines"),
-            _either(gb, x["rec"].rlike(r"(?m)^CONTIG"), x["rec"].rlike(r"(?m)^CO[ \t]")).alias("no_residues"),
-            _either(gb, F.regexp_extract(x["rec"], r"(?ms)^ORIGIN[^\n]*(.*)", 1), F.regexp_extract(x["rec"], r"(?ms)^SQ[^\n]*(.*)", 1)).alias("block"),
+            _either(gb, x["rec"].rlike(r"(?dm)^CONTIG"), x["rec"].rlike(r"(?dm)^CO[ \t]")).alias("no_residues"),
+            _either(gb, F.regexp_extract(x["rec"], r"(?dms)^ORIGIN[^\n]*(.*)", 1), F.regexp_extract(x["rec"], r"(?dms)^SQ[^\n]*(.*)", 1)).alias("block"),
             _either(
                 gb,
-                F.regexp_extract(x["rec"], r"(?ms)^FEATURES[^\n]*\n(.*?)(?:^ORIGIN|^CONTIG|\z)", 1),
+                F.regexp_extract(x["rec"], r"(?dms)^FEATURES[^\n]*\n(.*?)(?:^\S|\z)", 1),
                 F.array_join(F.transform(ft_lines(x["rec"]), lambda line: F.concat(F.lit("  "), line)), "\n"),
             ).alias("table"),
         ),
