@@ -25,8 +25,8 @@ ship_with_tasks(__name__)
 END = np.uint64(0xE0D)  # stands for the end of a text, and for what precedes its first word
 SEGMENTS = 256
 ENTRY_BITS = 10  # filter bits for each entry
-MAX_FILTER_BYTES = 48 << 20
-COMMON_WORDS = 500_000  # exact counts that are broadcast; those of other words are joined
+MAX_FILTER_BYTES = 32 << 20
+COMMON_WORDS = 200_000  # exact counts that are broadcast; those of other words are joined
 COUNTED_TOKENS = 2_000_000  # tokens that a task counts at a time
 PRIOR = 200.0  # weight of a word's own frequency against its frequency after the word before
 
@@ -178,9 +178,9 @@ def score_texts(df: DataFrame, key: str = "doc_id", text: str = "text", learn: C
     totals = Totals(*words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), one(F.col("n") == 1), one(F.col("n") == 2)).first())
     context = df.sparkSession.sparkContext
     blocks = context.broadcast(build_filter(counts).blocks)
-    top = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).select("key", "n").toPandas()
-    order = np.argsort(top["key"].to_numpy(np.int64).view(np.uint64))
-    common = context.broadcast((top["key"].to_numpy(np.int64).view(np.uint64)[order], top["n"].to_numpy(np.int64)[order]))
+    top = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).select("key", "n").toArrow()
+    order = np.argsort(top["key"].to_numpy().view(np.uint64))
+    common = context.broadcast((top["key"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order]))
 
     def start():
         ngrams, (known, known_counts) = Filter(blocks.value), common.value
