@@ -1,8 +1,9 @@
 """Encode texts as byte-pair tokens, and decode them, with Spark's higher-order functions.
 
 A word is a string with one character for each of its symbols, at first one for each byte. A fold
-looks up the rank of every neighbouring pair in a literal map and merges the pair of the lowest
-rank, until none can be merged. Each distinct word of a task is folded once; Python only cuts
+looks up every neighbouring pair in a literal rank map and merges the pair of the lowest rank,
+until none can be merged. Characters are in the order of the ranks, so the map gives the merged
+symbol itself. Each distinct word of a task is folded once; Python only cuts
 texts into words before, and lines up the words' tokens after.
 """
 
@@ -25,7 +26,7 @@ from seqframe.llm.token_counts import LATIN_PRE_TOKEN, NOT_LATIN, PRE_TOKEN
 
 ship_with_tasks(__name__)
 
-BUCKETS = 1 << 17  # of the rank map: a map literal is searched from end to end, so each is kept short
+BUCKETS = 1 << 14  # of the rank map: a map literal is searched from end to end, so each is kept short
 REMEMBERED = 600_000  # distinct words whose tokens a task keeps; then it starts afresh
 FIRST_CHARACTER = 0x10000  # stands for token 0; the planes from here on hold no surrogates
 
@@ -36,6 +37,25 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, filter(bytes.strip, file))}
 
 
+def merge_pairs(ranks: dict[bytes, int]) -> dict[bytes, tuple[bytes, bytes]]:
+    """The two tokens that each token is merged from.
+
+    It is the pair left when the token's bytes are merged by the lower ranks. Another cut into two
+    tokens never comes up: within the token, merges take the same course whatever surrounds it.
+    """
+    pairs = {}
+    for piece, rank in ranks.items():
+        parts = [bytes([b]) for b in piece]
+        while len(parts) > 2:
+            low, at = min((ranks.get(a + b, rank), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if low >= rank:
+                break
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        if len(parts) == 2:
+            pairs[piece] = (parts[0], parts[1])
+    return pairs
+
+
 class Codec:
     """Column expressions that encode and decode words by a table of ranks."""
 
@@ -43,31 +63,28 @@ class Codec:
         if set(ranks.values()) != set(range(len(ranks))) or any(bytes([b]) not in ranks for b in range(256)):
             raise ValueError("ranks must run from 0 and include every single byte")
         symbol = lambda piece: chr(FIRST_CHARACTER + ranks[piece])
-        pairs: list[dict[str, int]] = [{} for _ in range(BUCKETS)]
-        for piece, rank in ranks.items():
-            for cut in range(1, len(piece)):
-                if piece[:cut] in ranks and piece[cut:] in ranks:
-                    pair = symbol(piece[:cut]) + symbol(piece[cut:])
-                    pairs[zlib.crc32(pair.encode()) % BUCKETS][pair] = rank
+        pairs: list[dict[str, str]] = [{} for _ in range(BUCKETS)]
+        for piece, (left, right) in merge_pairs(ranks).items():
+            pair = symbol(left) + symbol(right)
+            pairs[zlib.crc32(pair.encode()) % BUCKETS][pair] = symbol(piece)
         literal = lambda value, kind: F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), kind)
-        self._pairs = literal(pairs, "array<map<string, int>>")
-        self._symbols = literal([chr(FIRST_CHARACTER + i) for i in range(len(ranks))], "array<string>")
+        self._pairs = literal(pairs, "array<map<string, string>>")
         self._pieces = literal([base64.b64encode(p).decode() for p in sorted(ranks, key=ranks.get)], "array<binary>")
         self._bytes = "".join(symbol(bytes([b])) for b in range(256))
 
-    def _rank(self, pair: Column) -> Column:
+    def _merged(self, pair: Column) -> Column:
         bucket = F.pmod(F.crc32(pair.cast("binary")), F.lit(BUCKETS)).cast("int")
         return F.try_element_at(F.get(self._pairs, bucket), pair)
 
     def _merge(self, word: Column) -> Column:
         """Merge the pair of the lowest rank wherever it occurs; a word without one stays."""
-        ranks = F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda i: self._rank(F.substring(word, i, F.lit(2))))
+        merged = F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda i: self._merged(F.substring(word, i, F.lit(2))))
 
-        def lowest(ranks: Column, rank: Column) -> Column:
-            pair = F.substring(word, F.array_position(ranks, rank).cast("int"), F.lit(2))
-            return F.when(rank.isNull(), word).otherwise(F.replace(word, pair, F.get(self._symbols, rank)))
+        def lowest(merged: Column, symbol: Column) -> Column:
+            pair = F.substring(word, F.array_position(merged, symbol).cast("int"), F.lit(2))
+            return F.when(symbol.isNull(), word).otherwise(F.replace(word, pair, symbol))
 
-        return F.when(F.length(word) < 2, word).otherwise(_with(ranks, lambda r: _with(F.array_min(r), lambda m: lowest(r, m))))
+        return F.when(F.length(word) < 2, word).otherwise(_with(merged, lambda r: _with(F.array_min(r), lambda m: lowest(r, m))))
 
     def encode_word(self, word: Column) -> Column:
         """Symbols of the tokens of a word that is given with one character (U+0100 on) per byte."""
