@@ -39,6 +39,10 @@ def _staged(spark, d):
     return R.staged_reads(table(spark, d, "fastq_records"))
 
 
+def _reads_with_copies(spark, d):
+    return R.reads_with_copies(table(spark, d, "fastq_records"))
+
+
 # ------------------------------------------------------------------ loaders
 
 def read_fastq(spark, d):
@@ -246,22 +250,22 @@ def load_staged_reads(spark, d):
 
 def read_stats_by_run(spark, d):
     """Per run: reads, files, bases and read-length range."""
-    return R.read_stats_by_run(_staged(spark, d))
+    return R.read_stats_by_run(_reads_with_copies(spark, d))
 
 
 def base_quality_by_run(spark, d):
     """Per run: mean Sanger quality, Q30 share and quality range over every call."""
-    return R.base_quality_by_run(_staged(spark, d))
+    return R.base_quality_by_run(_reads_with_copies(spark, d))
 
 
 def quality_by_position(spark, d):
     """Per run and read position: calls and mean quality (the per-cycle profile)."""
-    return R.quality_by_position(_staged(spark, d))
+    return R.quality_by_position(_reads_with_copies(spark, d))
 
 
 def duplicate_reads_by_run(spark, d):
     """Per run: reads repeating another read's bases, and the largest copy count."""
-    return R.duplicate_reads_by_run(_staged(spark, d))
+    return R.duplicate_reads_by_run(_reads_with_copies(spark, d))
 
 
 def duplicate_read_names(spark, d):
@@ -276,17 +280,17 @@ def kmer_counts(spark, d):
 
 def approx_distinct_reads(spark, d):
     """Estimated distinct read sequences per run and over all runs."""
-    return R.approx_distinct_reads(_staged(spark, d))
+    return R.approx_distinct_reads(_reads_with_copies(spark, d))
 
 
 def read_length_quantiles(spark, d):
     """Approximate median and 90th-percentile read length per run."""
-    return R.read_length_quantiles(_staged(spark, d))
+    return R.read_length_quantiles(_reads_with_copies(spark, d))
 
 
 def fastq_record_checks(spark, d):
     """Staged FASTQ records that could not be written back as Sanger FASTQ, with the reason."""
-    return R.fastq_record_checks(_staged(spark, d))
+    return R.fastq_record_checks(_reads_with_copies(spark, d))
 
 
 # ------------------------------------------------------------------ sequence statistics

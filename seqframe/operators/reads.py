@@ -1,10 +1,10 @@
 """Reads: staging, conversion to and from FASTQ records, and per-run read statistics.
 
-Most statistics start from the staged reads (``staged_reads``): FASTQ records with
-files staged twice counted once. De-duplication shuffles on (source_file, record_no),
-which is near-unique and so skew-free; the per-run aggregations that follow run after
-map-side partial aggregation, so a run holding a large share of all reads costs one
-partial row per task, not one task for the whole run.
+The per-run statistics count files staged twice once. Each first reduces a read to what it
+measures (a length, a digest, quality sums), then removes copies of these narrow rows, so
+bases and headers stay out of the shuffle. The rows are spread by their near-unique
+(source_file, record_no), and the per-run aggregations that follow are partial per task, so
+a run holding a large share of all reads costs one partial row per task.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from seqframe.operators.stringency import LENIENT, enforce
 
 READ_COLUMNS = ("name", "description", "alphabet", "sequence", "length", "quality_scores")
+RECORD = ("run_id", "source_file", "record_no")
 EXPORT_REASONS = ("null header", "null sequence", "null quality", "length mismatch", "line break in header")
 
 
@@ -48,11 +49,19 @@ def fastq_to_reads(records: DataFrame, *, keep: tuple[str, ...] = (), stringency
     )
 
 
+def reads_with_copies(fastq_records: DataFrame) -> DataFrame:
+    """Reads of all staged records, as often as they were staged; all-null rows dropped."""
+    return fastq_to_reads(fastq_records, keep=RECORD)
+
+
 def staged_reads(fastq_records: DataFrame) -> DataFrame:
     """Reads of the staged records, one per (source_file, record_no), all-null rows dropped."""
-    nonnull = fastq_records.filter(~_all_null("description", "sequence", "quality"))
-    once = nonnull.dropDuplicates(["source_file", "record_no"])
-    return fastq_to_reads(once, keep=("run_id", "source_file", "record_no"))
+    return reads_with_copies(fastq_records).dropDuplicates(["source_file", "record_no"])
+
+
+def _once(reads: DataFrame, *measures: Column) -> DataFrame:
+    """The measures of each staged record, once: copies of a record agree in all of them."""
+    return reads.select(*RECORD, *measures).distinct()
 
 
 def write_staged_reads(fastq_records: DataFrame, table_dir: str) -> DataFrame:
@@ -63,7 +72,8 @@ def write_staged_reads(fastq_records: DataFrame, table_dir: str) -> DataFrame:
     """
     from seqframe.plans.snapshots import read_latest, write_snapshot
 
-    staged = staged_reads(fastq_records)
+    # Few files per run: rows of a run go together, and a large run is split by size.
+    staged = staged_reads(fastq_records).hint("rebalance", F.col("run_id"))
     write_snapshot(staged, table_dir, partition_by="run_id")
     return read_latest(staged.sparkSession, table_dir, staged.schema)
 
@@ -119,10 +129,9 @@ def fastq_text(records: DataFrame) -> Column:
 # ---------------------------------------------------------------- statistics
 
 
-def read_stats_by_run(staged: DataFrame) -> DataFrame:
-    has_seq = F.col("sequence").isNotNull()
-    length = F.when(has_seq, F.col("length"))
-    return staged.groupBy("run_id").agg(
+def read_stats_by_run(reads: DataFrame) -> DataFrame:
+    length = F.col("length")
+    return _once(reads, length).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_reads"),
         F.count_distinct("source_file").alias("n_files"),
         F.sum(length).cast("bigint").alias("n_bases"),
@@ -132,17 +141,21 @@ def read_stats_by_run(staged: DataFrame) -> DataFrame:
     )
 
 
+def _bases_digest(sequence: Column) -> Column:
+    """SHA-256 of the upper-cased bases."""
+    return F.unhex(F.sha2(F.upper(sequence), 256))
+
+
 def _quality_codes(quality: Column) -> Column:
     return F.transform(F.split(quality, ""), lambda c: F.ascii(c) - F.lit(33))
 
 
-def base_quality_by_run(staged: DataFrame) -> DataFrame:
+def base_quality_by_run(reads: DataFrame) -> DataFrame:
     """Mean Sanger quality and Q30 share per run, over every quality character."""
     q = F.col("quality_scores")
-    per_read = staged.filter(q.isNotNull() & (F.length(q) > 0)).select(
-        "run_id", _quality_codes(q).alias("codes")
-    ).select(
-        "run_id",
+    codes = reads.filter(q.isNotNull() & (F.length(q) > 0)).select(*RECORD, _quality_codes(q).alias("codes"))
+    per_read = _once(
+        codes,
         F.size("codes").cast("bigint").alias("n"),
         F.aggregate("codes", F.lit(0).cast("bigint"), lambda a, x: a + x).alias("total"),
         F.size(F.filter("codes", lambda x: x >= 30)).cast("bigint").alias("n30"),
@@ -158,10 +171,10 @@ def base_quality_by_run(staged: DataFrame) -> DataFrame:
     )
 
 
-def quality_by_position(staged: DataFrame) -> DataFrame:
+def quality_by_position(reads: DataFrame) -> DataFrame:
     """Per-cycle quality profile: mean quality per (run, 1-based position)."""
     q = F.col("quality_scores")
-    calls = staged.filter(q.isNotNull() & (F.length(q) > 0)).select(
+    calls = _once(reads.filter(q.isNotNull() & (F.length(q) > 0)), q).select(
         "run_id", F.posexplode(F.split(q, "")).alias("pos", "ch")
     )
     return calls.groupBy("run_id", (F.col("pos") + 1).cast("int").alias("position")).agg(
@@ -170,17 +183,15 @@ def quality_by_position(staged: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_reads_by_run(staged: DataFrame) -> DataFrame:
+def duplicate_reads_by_run(reads: DataFrame) -> DataFrame:
     """Library duplication per run: reads whose upper-cased bases repeat another read's.
 
     Reads are grouped on the SHA-256 digest and length of their upper-cased bases, so the
     shuffle moves 40 bytes per distinct read instead of the bases themselves.
     """
     s = F.col("sequence")
-    bases = F.upper(s)
-    copies = staged.filter(s.isNotNull() & (F.length(s) > 0)).groupBy(
-        "run_id", F.sha2(bases, 256).alias("digest"), F.length(s).alias("n")
-    ).agg(F.count(F.lit(1)).alias("copies"))
+    digests = _once(reads.filter(s.isNotNull() & (F.length(s) > 0)), _bases_digest(s).alias("digest"), F.length(s).alias("n"))
+    copies = digests.groupBy("run_id", "digest", "n").agg(F.count(F.lit(1)).alias("copies"))
     per_run = copies.groupBy("run_id").agg(
         F.sum("copies").cast("bigint").alias("n_reads"),
         F.count(F.lit(1)).alias("n_distinct"),
@@ -212,30 +223,31 @@ def duplicate_read_names(reads: DataFrame) -> DataFrame:
     return per_name.filter(F.col("n_variants") >= 2)
 
 
-def approx_distinct_reads(staged: DataFrame, lg_config_k: int = 16) -> DataFrame:
+def approx_distinct_reads(reads: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """HLL estimate of distinct upper-cased sequences per run and over all runs.
 
     A ``rollup`` on run_id computes the per-run rows and the all-runs row (run_id null)
     in one pass; sketches use lgConfigK 16, about 0.4% relative standard error.
     """
     s = F.col("sequence")
-    rolled = staged.filter(s.isNotNull() & (F.length(s) > 0)).rollup("run_id").agg(
-        F.count(F.lit(1)).alias("n_reads"), F.hll_sketch_estimate(F.hll_sketch_agg(F.upper(s), lg_config_k)).alias("est")
+    digests = _once(reads.filter(s.isNotNull() & (F.length(s) > 0)), _bases_digest(s).alias("digest"))
+    rolled = digests.rollup("run_id").agg(
+        F.count(F.lit(1)).alias("n_reads"), F.hll_sketch_estimate(F.hll_sketch_agg("digest", lg_config_k)).alias("est")
     )
     return rolled.select("run_id", "n_reads", F.col("est").cast("double").alias("approx_distinct"))
 
 
-def read_length_quantiles(staged: DataFrame, accuracy: int = 10000) -> DataFrame:
+def read_length_quantiles(reads: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate p50 / p90 read length per run (rank error 1/accuracy of n)."""
-    length = F.length("sequence").cast("bigint")
-    q = staged.filter(F.col("sequence").isNotNull()).groupBy("run_id").agg(
+    length = F.col("length")
+    q = _once(reads.filter(F.col("sequence").isNotNull()), length).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_reads"),
         F.percentile_approx(length, [0.5, 0.9], accuracy).alias("q"),
     )
     return q.select("run_id", "n_reads", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
-def fastq_record_checks(staged: DataFrame) -> DataFrame:
+def fastq_record_checks(reads: DataFrame) -> DataFrame:
     """Staged records that cannot be written back as Sanger FASTQ, with the first reason."""
     s, q = F.col("sequence"), F.col("quality_scores")
     reason = (
@@ -246,6 +258,5 @@ def fastq_record_checks(staged: DataFrame) -> DataFrame:
         .when(q.rlike(r"[^!-~]"), F.lit("quality out of range"))
         .when(F.col("description").isNull(), F.lit("null header"))
     )
-    return staged.select("source_file", "record_no", "run_id", reason.alias("reason")).filter(
-        F.col("reason").isNotNull()
-    )
+    bad = reads.select("source_file", "record_no", "run_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return bad.distinct()

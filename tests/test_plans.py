@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from seqframe import jobs
@@ -35,6 +37,16 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "IsNotNull(sequence)" in plan and "In(alphabet, [DNA,RNA])" in plan
 
 
+@pytest.mark.parametrize("name", [
+    "read_stats_by_run", "base_quality_by_run", "duplicate_reads_by_run", "approx_distinct_reads", "read_length_quantiles", "fastq_record_checks",
+])
+def test_read_statistics_shuffle_no_bases(spark, sf001, name):
+    lines = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [lines[i + 1] for i, line in enumerate(lines[:-1]) if "Exchange" in line]
+    assert below and all("HashAggregate" in line for line in below)
+    assert not any(re.search(r"\b(sequence|quality|quality_scores|description)#", line) for line in below)
+
+
 def test_same_rows_for_any_partitioning(spark, sf001):
     files = spark.read.parquet(f"{sf001}/seq_files.parquet")
     from seqframe.plans.summaries import loaded_sequences
