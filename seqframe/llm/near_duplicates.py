@@ -124,11 +124,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are as similar as wanted."""
-    sides = [sets.select(F.col("entry").alias(c), F.col("shingles").alias(f"_{c}")) for c in ("a", "b")]
-    both = pairs.join(sides[0], "a").join(sides[1], "b").withColumn("_shared", F.size(F.array_intersect("_a", "_b")))
-    return both.filter(100 * F.col("_shared") >= percent * (F.size("_a") + F.size("_b") - F.col("_shared"))).select("a", "b")
+def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose whole sets are as similar as wanted.
+
+    The texts travel to the pairs, as they take less room than their shingles, which are cut anew.
+    """
+    pairs = written(pairs, "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("_key")).distinct()
+    texts = docs.join(wanted, "_key", "left_semi").dropDuplicates(["_key"])
+    sides = [texts.select(F.col("_key").alias(c), F.col("_text").alias(f"_{c}")) for c in ("a", "b")]
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, "_a"):
+            (left, l), (right, r) = (shingle_sets(batch.column(c), size) for c in ("_a", "_b"))
+            shared = np.array([len(np.intersect1d(left[l[i] : l[i + 1]], right[r[i] : r[i + 1]], True)) for i in range(batch.num_rows)])
+            similar = 100 * shared >= percent * (np.diff(l) + np.diff(r) - shared)
+            yield batch.select(["a", "b"]).filter(pa.array(similar))
+
+    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "_a", "_b").mapInArrow(verify, "a long, b long")
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -153,8 +166,6 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
     postings = entries.select("entry", F.col("n_shingles").alias("n"), F.posexplode("_prefix").alias("at", "shingle")).repartition("shingle")
     shared = postings.groupBy("shingle").count().filter("count > 1").select("shingle")
     postings = written(postings.join(shared, "shingle"), "postings")
-    wanted = docs.join(postings.select(F.col("entry").alias("_key")).distinct(), "_key", "left_semi")
-    sets = written(_whole_sets(wanted, size), "shingle-sets")
     close = lambda m, n: 100 * F.least(m, n) >= percent * F.greatest(m, n)
 
     links, roots = None, None
@@ -169,7 +180,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
             pairs = near.groupBy(F.col("entry").alias("a")).agg(F.min("pivot.entry").alias("b"))
         else:
             pairs = _remaining_pairs(open_, entries, percent)
-        found = _verified(pairs, sets, percent)
+        found = _verified(pairs, docs, size, percent)
         links = written(found if links is None else links.union(found), "links")
         roots = connected_components(links)
     groups = entries.join(roots, entries.entry == roots.node, "left").select(*same, F.coalesce("root", "entry").alias("component_id"))
@@ -177,12 +188,6 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
     return result.select(F.col("_key").alias(key), "n_shingles", F.when(F.col("_key").isNotNull(), F.coalesce("component_id", "_key")).alias("component_id"))
 
 
-def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
-    start = lambda: lambda column: [_lists((s := shingle_sets(column, size))[0].view(np.int64), s[1])]
-    sets = with_text_columns(docs, "_text", "shingles array<long>", start)
-    return sets.select(F.col("_key").alias("entry"), "shingles").dropDuplicates(["entry"])
-
-
 def _remaining_pairs(postings: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
     """All pairs between different groups that pass the length, positional and suffix filters."""
     a, b = (postings.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("entry", "group", "n", "at")]) for side in "ab")
