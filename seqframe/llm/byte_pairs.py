@@ -29,6 +29,7 @@ ship_with_tasks(__name__)
 BUCKETS = 1 << 14  # of the rank map: a map literal is searched from end to end, so each is kept short
 REMEMBERED = 600_000  # distinct words whose tokens a task keeps; then it starts afresh
 FIRST_CHARACTER = 0x10000  # stands for token 0; the planes from here on hold no surrogates
+FINISHED = "."  # ends a word in which nothing is left to merge, so that the fold passes it on
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -77,19 +78,20 @@ class Codec:
         return F.try_element_at(F.get(self._pairs, bucket), pair)
 
     def _merge(self, word: Column) -> Column:
-        """Merge the pair of the lowest rank wherever it occurs; a word without one stays."""
+        """Merge the pair of the lowest rank wherever it occurs; a word without one is marked as finished."""
         merged = F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda i: self._merged(F.substring(word, i, F.lit(2))))
 
         def lowest(merged: Column, symbol: Column) -> Column:
             pair = F.substring(word, F.array_position(merged, symbol).cast("int"), F.lit(2))
-            return F.when(symbol.isNull(), word).otherwise(F.replace(word, pair, symbol))
+            return F.when(symbol.isNull(), F.concat(word, F.lit(FINISHED))).otherwise(F.replace(word, pair, symbol))
 
-        return F.when(F.length(word) < 2, word).otherwise(_with(merged, lambda r: _with(F.array_min(r), lambda m: lowest(r, m))))
+        return F.when(F.endswith(word, F.lit(FINISHED)) | (F.length(word) < 2), word).otherwise(_with(merged, lambda r: _with(F.array_min(r), lambda m: lowest(r, m))))
 
     def encode_word(self, word: Column) -> Column:
         """Symbols of the tokens of a word that is given with one character (U+0100 on) per byte."""
         symbols = F.translate(word, "".join(chr(0x100 + b) for b in range(256)), self._bytes)
-        return F.aggregate(F.sequence(F.lit(1), F.greatest(F.length(word) - 1, F.lit(1))), symbols, lambda done, _: self._merge(done))
+        turns = F.sequence(F.lit(1), F.greatest(F.length(word) - 1, F.lit(1)))
+        return F.aggregate(turns, symbols, lambda done, _: self._merge(done), lambda done: F.rtrim(done, F.lit(FINISHED)))
 
     def ids(self, symbols: Column) -> Column:
         """Token ids of a string of symbols."""
