@@ -26,7 +26,7 @@ from seqframe.llm.token_counts import LATIN_PRE_TOKEN, NOT_LATIN, PRE_TOKEN
 
 ship_with_tasks(__name__)
 
-BUCKETS = 1 << 14  # of the rank map: a map literal is searched from end to end, so each is kept short
+BUCKETS = 1 << 16  # of the rank map: a map literal is searched from end to end, so each is kept short
 REMEMBERED = 600_000  # distinct words whose tokens a task keeps; then it starts afresh
 FIRST_CHARACTER = 0x10000  # stands for token 0; the planes from here on hold no surrogates
 FINISHED = "."  # ends a word in which nothing is left to merge, so that the fold passes it on
