@@ -3,8 +3,9 @@
 Every line is cut into sentences, and each sentence of some length goes down a tree of fixed
 depth: by its number of words, then by its leading words and, as many steps more, by its closing
 words. Words with digits, and all words between those ends, are variable fields. A leaf is thus a
-template such as ``read <*> comments on ...``, whatever stands in its fields. Templates found in
-several documents are dropped everywhere but in the first document, so that no text is lost.
+template such as ``read <*> comments on ...``, whatever stands in its fields. Whole lines, and
+runs of short sentences within a line, are templates too, with all their words. Templates found
+in several documents are dropped everywhere but in the first document, so that no text is lost.
 """
 
 from __future__ import annotations
@@ -20,22 +21,30 @@ from pyspark.sql.types import StructType
 
 from seqframe.functions.shipping import ship_with_tasks
 from seqframe.llm.batches import small_batches, with_text_columns, written
-from seqframe.llm.words import SPACED, Words, cut_words, mix
+from seqframe.llm.words import SPACED, Words, cut_words, mix, run_keys
 
 ship_with_tasks(__name__)
 
 DEPTH = 5  # leading words, and closing words, that tell templates apart
-MIN_WORDS = 8  # shorter sentences recur by chance; they are dropped only between dropped ones
+MIN_WORDS = 8  # shorter sentences recur by chance; they are dropped as whole lines, in runs and between dropped ones
 MIN_DOCUMENTS = 3
 FIELD = np.uint64(0x5BD1E995)  # stands for a variable field
 
 
 class Sentences(NamedTuple):
-    """Sentences of a batch: their words, row and template."""
+    """Sentences of a batch: their words, row and line."""
 
     first: np.ndarray  # first word
     last: np.ndarray  # one past the last word
     row: np.ndarray
+    line: np.ndarray  # numbered through the batch
+
+
+class Parts(NamedTuple):
+    """Parts of texts that may recur: a sentence or several consecutive ones, and their template."""
+
+    first: np.ndarray  # first sentence
+    last: np.ndarray  # last sentence
     template: np.ndarray  # int64
 
 
@@ -46,29 +55,73 @@ def cut_sentences(words: Words) -> Sentences:
         return Sentences(none, none, none, none)
     stop = np.isin(words.data[words.ends - 1], [0x21, 0x2E, 0x3F])
     breaks = np.append(0, np.cumsum(words.data == 0x0A, dtype=np.int32))
-    first = np.ones(len(words.keys), bool)
-    first[1:] = stop[:-1] | (breaks[words.starts[1:]] != breaks[words.ends[:-1]])
-    first[words.rows[:-1][np.diff(words.rows) > 0]] = True
+    line = np.ones(len(words.keys), bool)
+    line[1:] = breaks[words.starts[1:]] != breaks[words.ends[:-1]]
+    line[words.rows[:-1][np.diff(words.rows) > 0]] = True
+    first = line.copy()
+    first[1:] |= stop[:-1]
     start = np.flatnonzero(first)
-    end = np.append(start[1:], len(first))
+    return Sentences(start, np.append(start[1:], len(first)), np.searchsorted(words.rows, start, "right") - 1, np.cumsum(line)[start])
+
+
+def _without_figures(words: Words) -> np.ndarray:
+    """The words' keys, with a variable field for every word that holds a digit."""
     digits = np.append(0, np.cumsum((words.data >= 0x30) & (words.data <= 0x39), dtype=np.int32))
-    keys = np.where(digits[words.ends] > digits[words.starts], FIELD, words.keys)
+    return np.where(digits[words.ends] > digits[words.starts], FIELD, words.keys)
+
+
+def _leaves(keys: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The leaf of the tree that each sentence of the words ``start`` to ``end`` comes to."""
     template, size = (end - start).astype(np.uint64), end - start
     for step in range(DEPTH):
         for at in (start + step, end - 1 - step):
             branch = np.where(step < size, keys[np.clip(at, 0, len(keys) - 1)], np.uint64(0))
             template = mix(template * np.uint64(31) + branch)
-    return Sentences(start, end, np.searchsorted(words.rows, start, "right") - 1, template.view(np.int64))
+    return template
 
 
-def _long_templates(df: DataFrame, text: str) -> DataFrame:
-    """``df`` with the distinct templates of each text's longer sentences."""
+def _runs(cut: Sentences, group: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest runs of ``least`` words or more from each sentence on, and up to each sentence.
+
+    A run stays within its group. Together they cover every longer run to its last sentence.
+    """
+    here = np.arange(len(group))
+    until = np.searchsorted(cut.last, cut.first + least)
+    since = np.searchsorted(cut.first, cut.last - least, "right") - 1
+    first, last = np.append(here, since), np.append(until, here)
+    inside = (first >= 0) & (last < len(group))
+    first, last = first[inside], last[inside]
+    pairs = np.unique((first * len(group) + last)[group[first] == group[last]])
+    return pairs // max(len(group), 1), pairs % max(len(group), 1)
+
+
+def find_parts(words: Words, cut: Sentences) -> Parts:
+    """All parts of the texts that are dropped if they recur."""
+    if not len(cut.first):
+        return Parts(cut.first, cut.first, cut.first)
+    keys, long = _without_figures(words), cut.last - cut.first >= MIN_WORDS
+    alone = np.flatnonzero(long)
+    new_line = np.append(True, np.diff(cut.line) != 0)
+    lines = np.flatnonzero(new_line), np.append(np.flatnonzero(new_line)[1:], len(long)) - 1
+    short = _runs(cut, np.cumsum(new_line | long | np.append(False, long[:-1])), MIN_WORDS)
+    first, last = np.append(lines[0], short[0]), np.append(lines[1], short[1])
+    several = (first != last) | ~long[first]
+    first, last = first[several], last[several]
+    start, end = cut.first[first], cut.last[last]
+    whole = np.where(end - start < MIN_WORDS, run_keys(words.keys, start, end), run_keys(keys, start, end))
+    template = np.append(_leaves(keys, cut.first[alone], cut.last[alone]), whole)
+    return Parts(np.append(alone, first), np.append(alone, last), template.view(np.int64))
+
+
+def _with_templates(df: DataFrame, text: str) -> DataFrame:
+    """``df`` with the distinct templates of each text's parts."""
 
     def start():
         def compute(column: pa.Array) -> list:
-            cut = cut_sentences(cut_words(column, SPACED))
-            long = cut.last - cut.first >= MIN_WORDS
-            row, template = cut.row[long], cut.template[long]
+            words = cut_words(column, SPACED)
+            cut = cut_sentences(words)
+            parts = find_parts(words, cut)
+            row, template = cut.row[parts.first], parts.template
             order = np.lexsort([template, row])
             row, template = row[order], template[order]
             new = np.ones(len(row), bool)
@@ -81,20 +134,21 @@ def _long_templates(df: DataFrame, text: str) -> DataFrame:
     return with_text_columns(df, text, "_templates array<long>", start)
 
 
-def _drop_sentences(column: pa.Array, dropped: pa.Array) -> tuple[list[str], list[int]]:
-    """The texts without the sentences of the given templates, and how many words went."""
+def _drop_parts(column: pa.Array, dropped: pa.Array) -> tuple[list[str], list[int]]:
+    """The texts without the parts of the given templates, and how many words went."""
     words = cut_words(column, SPACED)
     cut = cut_sentences(words)
+    parts = find_parts(words, cut)
     known = dropped.flatten().to_numpy(zero_copy_only=False)
     owner = np.repeat(np.arange(len(column)), dropped.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
     of_row = lambda row, template: mix(template.view(np.uint64) + mix(row.astype(np.uint64) + FIELD))
-    size = cut.last - cut.first
-    gone = np.isin(of_row(cut.row, cut.template), of_row(owner, known.astype(np.int64))) & (size >= MIN_WORDS)
-    # Short sentences go with the dropped ones on both sides of them.
-    place = np.arange(len(gone))
-    fixed = gone | (size >= MIN_WORDS)
-    before = np.maximum.accumulate(np.where(fixed, place, -1))
-    after = np.minimum.accumulate(np.where(fixed, place, len(gone))[::-1])[::-1]
+    found = np.isin(of_row(cut.row[parts.first], parts.template), of_row(owner, known.astype(np.int64)))
+    size, count = cut.last - cut.first, len(cut.first) + 1
+    gone = np.cumsum(np.bincount(parts.first[found], minlength=count) - np.bincount(parts.last[found] + 1, minlength=count))[:-1] > 0
+    # Short sentences go with the dropped long ones on both sides of them.
+    place, long = np.arange(len(gone)), size >= MIN_WORDS
+    before = np.maximum.accumulate(np.where(long, place, -1))
+    after = np.minimum.accumulate(np.where(long, place, len(gone))[::-1])[::-1]
     inside = (before >= 0) & (after < len(gone))
     b, a = np.clip(before, 0, None), np.clip(after, None, len(gone) - 1)
     gone |= inside & gone[b] & gone[a] & (cut.row[b] == cut.row) & (cut.row[a] == cut.row)
@@ -112,7 +166,7 @@ def _drop_sentences(column: pa.Array, dropped: pa.Array) -> tuple[list[str], lis
 
 
 def drop_recurring(df: DataFrame, key: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``df`` with recurring sentences cut out of ``text``, and ``n_dropped``, the words that went.
+    """``df`` with recurring lines and sentences cut out of ``text``, and ``n_dropped``, the words that went.
 
     A template recurs if ``min_documents`` documents or more hold it. The one with the smallest
     ``key`` keeps it. Texts that lose nothing stay as they are, to the last byte; null and empty
@@ -123,7 +177,7 @@ def drop_recurring(df: DataFrame, key: str = "doc_id", text: str = "text", min_d
     share costs no more than any other. Only documents that lose text are joined with what they lose.
     """
     identity = F.xxhash64(F.col(key).cast("string"), text)
-    rows = _long_templates(df.select(key, text), text).select(F.col(key).alias("_key"), identity.alias("_id"), "_templates")
+    rows = _with_templates(df.select(key, text), text).select(F.col(key).alias("_key"), identity.alias("_id"), "_templates")
     rows = written(rows, "sentence-templates")
     pairs = rows.select("_key", "_id", F.explode("_templates").alias("_template"))
     recurring = pairs.groupBy("_template").agg(F.count("*").alias("_n"), F.min("_key").alias("_owner")).filter(F.col("_n") >= min_documents)
@@ -137,7 +191,7 @@ def drop_recurring(df: DataFrame, key: str = "doc_id", text: str = "text", min_d
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text):
-            texts, lost = _drop_sentences(batch.column(text), batch.column("_dropped"))
+            texts, lost = _drop_parts(batch.column(text), batch.column("_dropped"))
             out = [pa.array(texts, batch.column(text).type) if c == text else batch.column(c) for c in columns]
             yield pa.RecordBatch.from_arrays([*out, pa.array(lost, pa.int64())], names=schema.fieldNames())
 

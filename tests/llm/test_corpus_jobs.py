@@ -172,3 +172,13 @@ def test_recurring_sentences_go_from_all_but_the_first_document(spark, odd, noth
     assert all(PASSAGE not in found[i].text and found[i].n_dropped == 15 and found[i].text.startswith("Own words") for i in (1, 2, 3))
     assert {i: r.text for i, r in by_id(line_templates.drop_recurring(odd)).items()} == dict(enumerate(ODD))
     assert line_templates.drop_recurring(nothing).count() == 0
+
+
+def test_recurring_short_lines_and_runs_of_short_sentences_go(spark):
+    # Made-up pages: a menu line, a footer within a line of its own words, and a line that two pages share.
+    names = ["amber", "birch", "cedar", "dune"]
+    texts = [f"Share this page\nA note on {n}. Call us today. We never close. Ask for Ann.\n{'Seen twice' if i < 2 else n}" for i, n in enumerate(names)]
+    found = by_id(line_templates.drop_recurring(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert found[0].text == texts[0] and found[0].n_dropped == 0
+    assert [found[i].text.split() for i in (1, 2, 3)] == [f"A note on {x}".split() for x in ("birch. Seen twice", "cedar. cedar", "dune. dune")]
+    assert {found[i].n_dropped for i in (1, 2, 3)} == {12}
