@@ -6,6 +6,7 @@ words. Words with digits, and all words between those ends, are variable fields.
 template such as ``read <*> comments on ...``, whatever stands in its fields. Whole lines, and
 runs of short sentences within a line, are templates too, with all their words. Templates found
 in several documents are dropped everywhere but in the first document, so that no text is lost.
+Long passages, compared word for word, are dropped as soon as a second document holds them.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ ship_with_tasks(__name__)
 DEPTH = 5  # leading words, and closing words, that tell templates apart
 MIN_WORDS = 8  # shorter sentences recur by chance; they are dropped as whole lines, in runs and between dropped ones
 MIN_DOCUMENTS = 3
+PASSAGE_WORDS = 50  # consecutive sentences of so many words are no chance match: two documents suffice
 FIELD = np.uint64(0x5BD1E995)  # stands for a variable field
 
 
@@ -45,7 +47,7 @@ class Parts(NamedTuple):
 
     first: np.ndarray  # first sentence
     last: np.ndarray  # last sentence
-    template: np.ndarray  # int64
+    template: np.ndarray  # int64; odd for long passages
 
 
 def cut_sentences(words: Words) -> Sentences:
@@ -109,8 +111,11 @@ def find_parts(words: Words, cut: Sentences) -> Parts:
     first, last = first[several], last[several]
     start, end = cut.first[first], cut.last[last]
     whole = np.where(end - start < MIN_WORDS, run_keys(words.keys, start, end), run_keys(keys, start, end))
-    template = np.append(_leaves(keys, cut.first[alone], cut.last[alone]), whole)
-    return Parts(np.append(alone, first), np.append(alone, last), template.view(np.int64))
+    passage = _runs(cut, cut.row, PASSAGE_WORDS)
+    exact = run_keys(words.keys, cut.first[passage[0]], cut.last[passage[1]]) | np.uint64(1)
+    template = np.append(_leaves(keys, cut.first[alone], cut.last[alone]), whole) & ~np.uint64(1)
+    return Parts(
+        np.concatenate([alone, first, passage[0]]), np.concatenate([alone, last, passage[1]]), np.append(template, exact).view(np.int64))
 
 
 def _with_templates(df: DataFrame, text: str) -> DataFrame:
@@ -168,10 +173,11 @@ def _drop_parts(column: pa.Array, dropped: pa.Array) -> tuple[list[str], list[in
 def drop_recurring(df: DataFrame, key: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``df`` with recurring lines and sentences cut out of ``text``, and ``n_dropped``, the words that went.
 
-    A template recurs if ``min_documents`` documents or more hold it. The one with the smallest
-    ``key`` keeps it. Texts that lose nothing stay as they are, to the last byte; null and empty
-    texts too. Rows with a null key, or with a key and text that occur twice, are treated alike.
-    Other columns pass through; a column named ``n_dropped`` is replaced.
+    A template recurs if ``min_documents`` documents or more hold it; for a passage of 50 words or
+    more, whose sentences all agree, two suffice. The document with the smallest ``key`` keeps it.
+    Texts that lose nothing stay as they are, to the last byte; null and empty texts too. Rows with
+    a null key, or with a key and text that occur twice, are treated alike. Other columns pass
+    through; a column named ``n_dropped`` is replaced.
 
     Templates are counted with partial sums in each task, so a line that a third of all documents
     share costs no more than any other. Only documents that lose text are joined with what they lose.
@@ -180,7 +186,8 @@ def drop_recurring(df: DataFrame, key: str = "doc_id", text: str = "text", min_d
     rows = _with_templates(df.select(key, text), text).select(F.col(key).alias("_key"), identity.alias("_id"), "_templates")
     rows = written(rows, "sentence-templates")
     pairs = rows.select("_key", "_id", F.explode("_templates").alias("_template"))
-    recurring = pairs.groupBy("_template").agg(F.count("*").alias("_n"), F.min("_key").alias("_owner")).filter(F.col("_n") >= min_documents)
+    needed = F.when(F.col("_template").bitwiseAND(1) == 1, min(2, min_documents)).otherwise(min_documents)
+    recurring = pairs.groupBy("_template").agg(F.count("*").alias("_n"), F.min("_key").alias("_owner")).filter(F.col("_n") >= needed)
     dropped = (
         pairs.join(recurring, "_template").filter(~F.col("_key").eqNullSafe(F.col("_owner")))
         .groupBy("_id").agg(F.collect_set("_template").alias("_dropped"))

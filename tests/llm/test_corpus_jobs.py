@@ -182,3 +182,12 @@ def test_recurring_short_lines_and_runs_of_short_sentences_go(spark):
     assert found[0].text == texts[0] and found[0].n_dropped == 0
     assert [found[i].text.split() for i in (1, 2, 3)] == [f"A note on {x}".split() for x in ("birch. Seen twice", "cedar. cedar", "dune. dune")]
     assert {found[i].n_dropped for i in (1, 2, 3)} == {12}
+
+
+def test_long_passages_go_from_the_second_document_on(spark):
+    # Made-up texts: a passage of 60 words in short and long sentences, in two texts, and its first sentence in a third.
+    passage = f"{PASSAGE} It is never late. Bring a coat and something warm to drink for the crossing. {' '.join(f'word{c}' for c in 'abcdefghijklmnopqrstuvwxyz')}."
+    texts = [f"The first text begins in its own way. {passage} Then it ends.", f"Another one.\n{passage} More of its own.", f"Third. {PASSAGE}"]
+    found = by_id(line_templates.drop_recurring(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), min_documents=4))
+    assert found[1].text.split() == "Another one. More of its own.".split() and found[1].n_dropped == len(passage.split())
+    assert all(found[i].text == texts[i] for i in (0, 2))
