@@ -3,7 +3,8 @@
 Every line is cut into sentences, and each sentence of some length goes down a tree of fixed
 depth: by its number of words, then by its leading words and, as many steps more, by its closing
 words. Words with digits, and all words between those ends, are variable fields. A leaf is thus a
-template such as ``read <*> comments on ...``, whatever stands in its fields. Whole lines, and
+template such as ``read <*> comments on ...``, whatever stands in its fields. Rows of figures have
+too few other words to make a template; they are compared in full. Whole lines, and
 runs of short sentences within a line, are templates too, with all their words. Templates found
 in several documents are dropped everywhere but in the first document, so that no text is lost.
 Long passages, compared word for word, are dropped as soon as a second document holds them.
@@ -29,6 +30,7 @@ ship_with_tasks(__name__)
 DEPTH = 5  # leading words, and closing words, that tell templates apart
 MIN_WORDS = 8  # shorter sentences recur by chance; they are dropped as whole lines, in runs and between dropped ones
 MIN_DOCUMENTS = 3
+MIN_LITERALS = 6  # different words without digits at the ends of a template; with fewer, figures count too
 PASSAGE_WORDS = 50  # consecutive sentences of so many words are no chance match: two documents suffice
 FIELD = np.uint64(0x5BD1E995)  # stands for a variable field
 
@@ -72,14 +74,23 @@ def _without_figures(words: Words) -> np.ndarray:
     return np.where(digits[words.ends] > digits[words.starts], FIELD, words.keys)
 
 
-def _leaves(keys: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """The leaf of the tree that each sentence of the words ``start`` to ``end`` comes to."""
+def _leaves(keys: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The leaf of the tree that each sentence of the words ``start`` to ``end`` comes to.
+
+    Also whether its words tell it apart from rows of figures: enough different ones at its ends
+    hold no digit, and so do most words between them.
+    """
     template, size = (end - start).astype(np.uint64), end - start
+    ends = np.zeros((2 * DEPTH, len(start)), np.uint64)
     for step in range(DEPTH):
-        for at in (start + step, end - 1 - step):
+        for side, at in enumerate((start + step, end - 1 - step)):
             branch = np.where(step < size, keys[np.clip(at, 0, len(keys) - 1)], np.uint64(0))
             template = mix(template * np.uint64(31) + branch)
-    return template
+            ends[2 * step + side] = np.where(branch == FIELD, np.uint64(0), branch)
+    ends.sort(axis=0)
+    literals = (ends[0] > 0) + ((ends[1:] != ends[:-1]) & (ends[1:] > 0)).sum(0)
+    figures = np.append(0, np.cumsum(keys == FIELD))
+    return template, (literals >= MIN_LITERALS) & (2 * (figures[end] - figures[start]) < size)
 
 
 def _runs(cut: Sentences, group: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -110,10 +121,13 @@ def find_parts(words: Words, cut: Sentences) -> Parts:
     several = (first != last) | ~long[first]
     first, last = first[several], last[several]
     start, end = cut.first[first], cut.last[last]
-    whole = np.where(end - start < MIN_WORDS, run_keys(words.keys, start, end), run_keys(keys, start, end))
+    varied = (end - start >= MIN_WORDS) & _leaves(keys, start, end)[1]
+    whole = np.where(varied, run_keys(keys, start, end), run_keys(words.keys, start, end))
+    leaves, varied = _leaves(keys, cut.first[alone], cut.last[alone])
+    leaves = np.where(varied, leaves, run_keys(words.keys, cut.first[alone], cut.last[alone]))
     passage = _runs(cut, cut.row, PASSAGE_WORDS)
     exact = run_keys(words.keys, cut.first[passage[0]], cut.last[passage[1]]) | np.uint64(1)
-    template = np.append(_leaves(keys, cut.first[alone], cut.last[alone]), whole) & ~np.uint64(1)
+    template = np.append(leaves, whole) & ~np.uint64(1)
     return Parts(
         np.concatenate([alone, first, passage[0]]), np.concatenate([alone, last, passage[1]]), np.append(template, exact).view(np.int64))
 

@@ -191,3 +191,12 @@ def test_long_passages_go_from_the_second_document_on(spark):
     found = by_id(line_templates.drop_recurring(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), min_documents=4))
     assert found[1].text.split() == "Another one. More of its own.".split() and found[1].n_dropped == len(passage.split())
     assert all(found[i].text == texts[i] for i in (0, 2))
+
+
+def test_rows_of_figures_that_differ_stay(spark):
+    # Made-up tables: rows of numbers, rows with a label and units, and a sentence around many numbers.
+    row = lambda i: " ".join(str(1000 * i + k) for k in range(10))
+    texts = [f"{row(i)}\nTotal {row(i)}\n{i} kg {i + 1} kg {i + 2} kg {i + 3} kg\nThe mean daily rainfall was {row(i)} millimetres at the northern station" for i in range(5)]
+    posts = [f"{t}\nRead {i} comments on this post or leave your own" for i, t in enumerate(texts)]
+    found = by_id(line_templates.drop_recurring(spark.createDataFrame(list(enumerate(posts)), "doc_id long, text string")))
+    assert found[0].text == posts[0] and all(found[i].text == texts[i] and found[i].n_dropped == 10 for i in range(1, 5))
