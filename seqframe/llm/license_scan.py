@@ -40,6 +40,19 @@ PHRASES = [
     Template("gpl", "general public license", 1.0, True),
     Template("reserved", "all rights reserved", 1.0, True),
 ]
+#: How short notices usually name a license, as in "Released under the MIT License."
+NAMES = [
+    Template(label, text, 1.0, True)
+    for label, texts in {
+        "mit": ["mit license", "mit licence", "mit licensed"],
+        "apache-2.0": ["apache license 2 0", "apache license version 2 0", "apache license v2 0", "apache 2 0"],
+        "bsd": ["bsd license", "bsd licence", "bsd licensed", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd"],
+        "gpl-notice": ["gnu gpl", "gpl license", "gpl licence", "gplv2", "gplv3", "gpl v2", "gpl v3"],
+        "mpl-2.0": ["mozilla public license 2 0", "mozilla public license version 2 0", "mozilla public license v 2 0", "mpl 2 0"],
+        "cc-license": ["creative commons license", "creative commons licence", "creative commons attribution"],
+    }.items()
+    for text in texts
+]
 #: Opening sentences of common license notices.
 NOTICES = [
     Template("apache-2.0", "Licensed under the Apache License, Version 2.0"),

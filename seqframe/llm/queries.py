@@ -40,8 +40,8 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License phrases and notices of each document; ``score`` is the best share of a template found."""
     documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = license_scan.scan_licenses(documents, license_scan.PHRASES + license_scan.NOTICES)
-    phrases = F.filter("licenses", lambda m: m["phrase"])
+    found = license_scan.scan_licenses(documents, license_scan.PHRASES + license_scan.NAMES + license_scan.NOTICES)
+    phrases = F.filter("licenses", lambda m: m["label"].isin([t.label for t in license_scan.PHRASES]))
     starts = F.transform(phrases, lambda m: m["start"].cast("long"))
     labels = [F.array_join(F.array_sort(F.array_distinct(F.transform(m, lambda m: m["label"]))), ",") for m in (phrases, F.col("licenses"))]
     return found.select(

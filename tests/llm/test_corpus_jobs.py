@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seqframe.llm import (
-    byte_pairs, decontamination, fingerprints, language_model, license_scan, line_templates, near_duplicates, quality_rules, token_counts, url_rules,
+    byte_pairs, decontamination, fingerprints, language_model, license_scan, line_templates, near_duplicates, quality_rules, queries, token_counts, url_rules,
 )
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -200,3 +200,12 @@ def test_rows_of_figures_that_differ_stay(spark):
     posts = [f"{t}\nRead {i} comments on this post or leave your own" for i, t in enumerate(texts)]
     found = by_id(line_templates.drop_recurring(spark.createDataFrame(list(enumerate(posts)), "doc_id long, text string")))
     assert found[0].text == posts[0] and all(found[i].text == texts[i] and found[i].n_dropped == 10 for i in range(1, 5))
+
+
+def test_short_license_notices_are_labelled(spark, scratch):
+    # Made-up notices.
+    texts = ["A small tool. Released under the MIT License.", "Available under the Apache License, Version 2.0.", "The license of MIT students", "General Public License"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = by_id(queries.document_licenses(spark, scratch))
+    assert [(found[i].labels, found[i].base_labels, found[i].n_base) for i in range(4)] == [("mit", "", 0), ("apache-2.0", "", 0), ("", "", 0), ("gpl", "gpl", 1)]
+    assert [found[i].score for i in range(4)] == [1, 1, 0, 1]
