@@ -41,9 +41,14 @@ def remove_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, the number of tokens and the packed token ids of each document."""
-    encoded = byte_pairs.encode_texts(docs.select("doc_id", "text"), byte_pairs.load_ranks(tokenizer_path("byte_bpe_50k.tiktoken")))
-    return encoded.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), "ids")
+    """``doc_id``, the number of tokens and the packed token ids of each document.
+
+    Fails if the tokens of a document don't decode to its text.
+    """
+    encoded = byte_pairs.encode_texts(docs.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("digest")), byte_pairs.load_ranks(tokenizer_path("byte_bpe_50k.tiktoken")))
+    wrong = F.raise_error(F.concat(F.lit("the tokens don't decode to the text of document "), F.coalesce(F.col("doc_id").cast("string"), F.lit("null"))))
+    ids = F.when(F.sha2("decoded", 256) == F.col("digest"), F.col("ids")).otherwise(wrong.cast("binary"))
+    return encoded.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), ids.alias("ids"))
 
 
 STAGES = [

@@ -12,6 +12,7 @@ from math import log10
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from seqframe.llm import (
     byte_pairs, decontamination, fingerprints, language_model, license_scan, line_templates, near_duplicates, quality_rules, queries, token_counts, url_rules,
 )
@@ -209,3 +210,11 @@ def test_short_license_notices_are_labelled(spark, scratch):
     found = by_id(queries.document_licenses(spark, scratch))
     assert [(found[i].labels, found[i].base_labels, found[i].n_base) for i in range(4)] == [("mit", "", 0), ("apache-2.0", "", 0), ("", "", 0), ("gpl", "gpl", 1)]
     assert [found[i].score for i in range(4)] == [1, 1, 0, 1]
+
+
+def test_encoding_fails_if_tokens_decode_to_another_text(spark, odd, monkeypatch):
+    docs, encode = odd.filter("doc_id < 7"), byte_pairs.encode_texts
+    assert corpus_pipeline.encode(spark, docs, "").select("ids").toArrow().num_rows == 7
+    monkeypatch.setattr(byte_pairs, "encode_texts", lambda *a: encode(*a).withColumn("decoded", F.lit(b"Hello")))
+    with pytest.raises(Exception, match="decode to the text of document"):
+        corpus_pipeline.encode(spark, docs, "").collect()
