@@ -2,17 +2,21 @@
 
 The filter stores no counts, only members: an n-gram seen ``n`` times is entered once for every
 level up to the logarithm of ``n``. A count is read by probing level after level until one is
-missing. The filter is of bounded size and is broadcast; probabilities are smoothed from the
-counts it gives for a word, the word before it, and the pair.
+missing. The filter holds every n-gram and grows with the text. It is cut into segments by the
+n-grams' keys; each is built in one task and probed in one, for the n-grams of all texts that
+fall into it. Probabilities are smoothed from the counts of a word, the word before it, and the pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +27,9 @@ from seqframe.llm.words import SPACED, cut_words, mix
 ship_with_tasks(__name__)
 
 END = np.uint64(0xE0D)  # stands for the end of a text, and for what precedes its first word
-SEGMENTS = 256
+MIN_SEGMENTS = 64
+SEGMENT_TEXT = 16 << 20  # bytes of text for each segment of the filter
 ENTRY_BITS = 10  # filter bits for each entry
-MAX_FILTER_BYTES = 32 << 20
 COMMON_WORDS = 200_000  # exact counts that are broadcast; those of other words are joined
 COUNTED_TOKENS = 2_000_000  # tokens that a task counts at a time
 PRIOR = 200.0  # weight of a word's own frequency against its frequency after the word before
@@ -51,32 +55,49 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(2 * np.log2(counts) + 1e-9).astype(np.int64)
 
 
+def by_segment(keys: np.ndarray, segments: int) -> np.ndarray:
+    """Where each segment begins in sorted keys, and the end."""
+    return np.searchsorted((keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32), np.arange(segments + 1, dtype=np.uint64)).astype(np.int32)
+
+
+def short_keys(keys: np.ndarray) -> np.ndarray:
+    """What tells keys apart within a segment, well enough for the filter: their lower half."""
+    return (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32)
+
+
 class Filter:
-    """A Bloom filter in 64-bit blocks; the top bits of an n-gram's key choose its segment."""
+    """A Bloom filter in 64-bit blocks."""
 
     def __init__(self, blocks: np.ndarray):
-        self.blocks = blocks  # of all segments, equally long
-        self.size = len(blocks) // SEGMENTS
+        self.blocks = blocks
 
     @staticmethod
-    def places(keys: np.ndarray, level: np.ndarray | int, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Block within the segment, and the bits to be set in it."""
-        probe = mix(keys + np.asarray(level, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    def places(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Block, and the bits to be set in it."""
+        probe = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
         bits = np.zeros(len(keys), np.uint64)
         for shift in (0, 6, 12):
             bits |= np.uint64(1) << (probe >> np.uint64(shift) & np.uint64(63))
         return ((probe >> np.uint64(20)) % np.uint64(size)).astype(np.int64), bits
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The count of each key as the filter tells it; 0 for keys that were not entered."""
-        found, alive, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 1
-        segment = (keys >> np.uint64(56)).astype(np.int64) * self.size
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The highest level at which each key was entered; 0 for keys that were not."""
+        found, alive, level = np.zeros(len(keys), np.int8), np.arange(len(keys)), 1
         while len(alive):
-            block, bits = self.places(keys[alive], level, self.size)
-            alive = alive[self.blocks[segment[alive] + block] & bits == bits]
+            block, bits = self.places(keys[alive], level, len(self.blocks))
+            alive = alive[self.blocks[block] & bits == bits]
             found[alive] = level
             level += 1
-        return np.where(found > 0, np.maximum(1.0, 2.0 ** ((found - 0.5) / 2)), 0.0) - (found == 1) * (2**0.25 - 1)
+        return found
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each key as the filter tells it."""
+        return counts_at(self.levels(keys))
+
+
+def counts_at(level: np.ndarray) -> np.ndarray:
+    """The count that a level stands for."""
+    return np.where(level > 0, np.maximum(1.0, 2.0 ** ((level - 0.5) / 2)), 0.0) - (level == 1) * (2**0.25 - 1)
 
 
 class Totals(NamedTuple):
@@ -86,8 +107,8 @@ class Totals(NamedTuple):
     twice: int
 
 
-def count_ngrams(df: DataFrame, text: str) -> DataFrame:
-    """Rows ``size`` (1 or 2), ``key``, ``n`` for every token, and every pair seen more than once."""
+def count_ngrams(df: DataFrame, text: str, segments: int) -> DataFrame:
+    """Each segment of the filter with all words and pairs that fall into it, and the words' exact counts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -95,7 +116,11 @@ def count_ngrams(df: DataFrame, text: str) -> DataFrame:
         def flush() -> Iterator[pa.RecordBatch]:
             for size, parts in enumerate(zip(*held), 1):
                 keys, n = np.unique(np.concatenate(parts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), size, np.int8)), keys.view(np.int64), n], names=["size", "key", "n"])
+                at = by_segment(keys, segments)
+                lists = lambda x: pa.ListArray.from_arrays(at, pa.array(x))
+                words = lists(keys.view(np.int64)) if size == 1 else pa.nulls(segments, pa.list_(pa.int64()))
+                pairs = lists(short_keys(keys)) if size == 2 else pa.nulls(segments, pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(segments)), words, pairs, lists(n)], names=["segment", "words", "pairs", "n"])
             held.clear()
 
         for batch in small_batches(batches, text):
@@ -105,55 +130,66 @@ def count_ngrams(df: DataFrame, text: str) -> DataFrame:
                 yield from flush()
         yield from flush()
 
-    counts = df.select(text).mapInArrow(count, "size byte, key long, n long").groupBy("size", "key").agg(F.sum("n").alias("n"))
-    return written(counts.filter("size = 1 or n > 1"), "ngram-counts")
+    def build(table: pa.Table) -> pa.Table:
+        found = []
+        for name in ("words", "pairs"):
+            part = table.filter(pc.is_valid(table[name]))
+            keys, at = np.unique(pc.list_flatten(part[name]).to_numpy(), return_inverse=True)
+            found.append((keys, np.bincount(at, pc.list_flatten(part["n"]).to_numpy(), len(keys)).astype(np.int64)))
+        (words, n), (pairs, pair_n) = found
+        keys = np.append(short_keys(words.view(np.uint64)), pairs).view(np.uint32).astype(np.int64)
+        ngrams = build_filter(pa.table({"key": keys, "n": np.append(n, pair_n)}))
+        row = [table["segment"][0].as_py()], [ngrams.blocks.tobytes()], [words], [n]
+        return pa.table([pa.array(x, t) for x, t in zip(row, (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())))], names=["segment", "blocks", "words", "n"])
 
+    counts = df.select(text).mapInArrow(count, "segment long, words array<long>, pairs array<int>, n array<long>")
+    return written(counts.groupBy("segment").applyInArrow(build, "segment long, blocks binary, words array<long>, n array<long>"), "ngram-filter")
 
-def build_filter(counts: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Filter:
-    """Enter the counts into a filter of at most ``max_bytes``.
 
-    If not all fit, the n-grams with the lowest counts stay out. All segments are built in
-    parallel; their sizes add up to that of the filter, which is all that reaches the driver.
-    """
-    level = F.floor(2 * F.log2("n") + 1e-9).cast("int") + 1
-    entries, least = 0, 1
-    for top, n in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
-        if (entries + n * top) * ENTRY_BITS > 8 * max_bytes:
-            least = top + 1
-            break
-        entries += n * top
-    size = entries * ENTRY_BITS // 64 // SEGMENTS + 2
+def build_filter(counts: pa.Table | DataFrame) -> Filter:
+    """A filter with every ``key``, entered for its count ``n``; its size follows from the entries."""
+    table = counts.toArrow() if isinstance(counts, DataFrame) else counts
+    keys, level = table["key"].to_numpy().view(np.uint64), levels(table["n"].to_numpy())
+    blocks = np.zeros(int(level.sum()) * ENTRY_BITS // 64 + 2, np.uint64)
+    for step in range(1, int(level.max(initial=0)) + 1):
+        np.bitwise_or.at(blocks, *Filter.places(keys[level >= step], step, len(blocks)))
+    return Filter(blocks)
+
+
+def ngram_keys(tokens: np.ndarray) -> np.ndarray:
+    """The distinct words and pairs of texts, sorted."""
+    return np.unique(np.concatenate([tokens, pair_keys(tokens)]))
 
-    def build(table: pa.Table) -> pa.Table:
-        keys, n = table["key"].to_numpy().view(np.uint64), levels(table["n"].to_numpy())
-        blocks = np.zeros(size, np.uint64)
-        for step in range(1, int(n.max()) + 1):
-            block, bits = Filter.places(keys[n >= step], step, size)
-            np.bitwise_or.at(blocks, block, bits)
-        return pa.table({"segment": [int(keys[0] >> np.uint64(56))], "blocks": pa.array([blocks.tobytes()], pa.binary())})
 
-    kept = counts.filter(level >= least).select("key", "n", F.shiftrightunsigned("key", 56).alias("segment"))
-    blocks = np.zeros((SEGMENTS, size), np.uint64)
-    for segment, data in kept.groupBy("segment").applyInArrow(build, "segment long, blocks binary").toLocalIterator():
-        blocks[segment] = np.frombuffer(data, np.uint64)
-    return Filter(blocks.ravel())
+def probe_filter(ngrams: DataFrame, probes: DataFrame) -> DataFrame:
+    """``probes`` (``chunk``, ``segment``, ``keys``) with the keys' ``levels`` in their place."""
 
+    def probe(ngrams: pa.Table, probes: pa.Table) -> pa.Table:
+        probes = probes.combine_chunks()
+        keys = pc.list_flatten(probes["keys"]).to_numpy().view(np.uint32).astype(np.uint64)
+        found = np.zeros(len(keys), np.int8)
+        if ngrams.num_rows:
+            found = Filter(np.frombuffer(ngrams["blocks"][0].as_py(), np.uint64)).levels(keys)
+        at = np.append(0, np.cumsum(pc.list_value_length(probes["keys"]).to_numpy())).astype(np.int32)
+        return pa.table({"chunk": probes["chunk"], "segment": probes["segment"], "levels": pa.ListArray.from_arrays(at, pa.array(found))})
 
-def log_probabilities(tokens: np.ndarray, ngrams: Filter, totals: Totals) -> np.ndarray:
-    """log10 of each token's probability after the token before it.
+    pairs = ngrams.select("segment", "blocks").groupBy("segment").cogroup(probes.groupBy("segment"))
+    return pairs.applyInArrow(probe, "chunk long, segment long, levels array<tinyint>")
+
+
+def log_probabilities(tokens: np.ndarray, level: np.ndarray, totals: Totals) -> np.ndarray:
+    """log10 of each token's probability after the token before it, from the levels of ``ngram_keys``.
 
     The words never seen in training count as one word; they get the mass that discounting takes
     from the seen ones, as their frequency on new text is close to that of words seen once.
     """
     discount = totals.once / max(totals.once + 2 * totals.twice, 1) if totals.once else 0.5
     unseen = (discount * totals.words + 1) / (totals.tokens + 1)
-    words, at = np.unique(tokens, return_inverse=True)
-    count = ngrams.counts(words)
-    alone = np.where(count > 0, (count - discount) / (totals.tokens + 1), unseen)[at]
-    pairs, pair_at = np.unique(pair_keys(tokens), return_inverse=True)
-    both, before = ngrams.counts(pairs)[pair_at], count[at][:-1]
-    before = np.concatenate((ngrams.counts(np.array([END])), before))
-    both = np.minimum(np.where(count[at] > 0, both, 0), before)
+    keys, counts = ngram_keys(tokens), counts_at(level)
+    count, both = (counts[np.searchsorted(keys, k)] for k in (tokens, pair_keys(tokens)))
+    alone = np.where(count > 0, (count - discount) / (totals.tokens + 1), unseen)
+    before = np.concatenate((counts[np.searchsorted(keys, [END])], count[:-1]))
+    both = np.minimum(np.where(count > 0, both, 0), before)
     return np.log10((both + PRIOR * alone) / (before + PRIOR))
 
 
@@ -172,18 +208,19 @@ def score_texts(df: DataFrame, key: str = "doc_id", text: str = "text", learn: C
     """
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     df = without(df, added)
-    counts = count_ngrams(df.filter(learn) if learn is not None else df, text)
-    words = counts.filter("size = 1")
+    segments = max(MIN_SEGMENTS, (df.agg(F.sum(F.octet_length(text))).first()[0] or 0) // SEGMENT_TEXT)
+    ngrams = count_ngrams(df.filter(learn) if learn is not None else df, text, segments)
+    words = ngrams.select(F.inline(F.arrays_zip(F.col("words").alias("key"), "n")))
     one = lambda c: F.coalesce(F.sum(F.when(c, 1)), F.lit(0))
     totals = Totals(*words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), one(F.col("n") == 1), one(F.col("n") == 2)).first())
     context = df.sparkSession.sparkContext
-    blocks = context.broadcast(build_filter(counts).blocks)
     top = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).select("key", "n").toArrow()
     order = np.argsort(top["key"].to_numpy().view(np.uint64))
     common = context.broadcast((top["key"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order]))
 
     def start():
-        ngrams, (known, known_counts) = Filter(blocks.value), common.value
+        known, known_counts = common.value
+        chunks = count(TaskContext.get().partitionId() << 32)
 
         def compute(column: pa.Array) -> list:
             tokens, rows = token_stream(column)
@@ -193,17 +230,31 @@ def score_texts(df: DataFrame, key: str = "doc_id", text: str = "text", learn: C
             logs = np.log10(known_counts[at[found]] + 1.0) if len(known) else np.zeros(0)
             rare = pa.array(tokens[~found].view(np.int64))
             lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(np.bincount(row[~found], minlength=len(column)))).astype(np.int32), rare)
-            score = np.bincount(row, log_probabilities(tokens, ngrams, totals), len(column))
-            return [np.diff(rows), np.bincount(row[found], minlength=len(column)), np.bincount(row[found], logs, len(column)), score, lists]
+            keys = ngram_keys(tokens)
+            probes = pa.ListArray.from_arrays(by_segment(keys, segments), pa.array(short_keys(keys)))
+            probes = pa.ListArray.from_arrays(np.append(0, np.full(len(column), segments)).astype(np.int32), probes)  # with the first row
+            chunk = np.full(len(column), next(chunks))
+            return [np.diff(rows), np.bincount(row[found], minlength=len(column)), np.bincount(row[found], logs, len(column)), lists, chunk, probes]
 
         return compute
 
-    scored = with_text_columns(df, text, "n_tokens long, _known long, _logs double, score double, _rare array<long>", start)
+    scored = with_text_columns(df, text, "n_tokens long, _known long, _logs double, _rare array<long>, _chunk long, _probes array<array<int>>", start)
     scored = written(scored.withColumn("_row", F.monotonically_increasing_id()), "text-scores")
     rare = scored.select("_row", F.explode("_rare").alias("key")).join(words.select("key", "n"), "key")
     rare = rare.groupBy("_row").agg(F.count("*").alias("_more"), F.sum(F.log10(F.col("n") + 1)).alias("_more_logs"))
+    probes = scored.filter(F.size("_probes") > 0).select(F.col("_chunk").alias("chunk"), F.posexplode("_probes").alias("segment", "keys"))
+    found = probe_filter(ngrams, probes.withColumn("segment", F.col("segment").cast("long")))
+
+    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
+        tokens, rows = token_stream(texts["text"].combine_chunks())
+        level = pc.list_flatten(found.sort_by("segment")["levels"]).to_numpy()
+        sums = np.add.reduceat(log_probabilities(tokens, level, totals), rows[:-1])
+        return pa.table({"_row": texts["_row"], "score": sums})
+
+    texts = scored.select(F.col("_chunk").alias("chunk"), "_row", F.col(text).alias("text"))
+    scores = texts.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(score, "_row long, score double")
     zero = lambda c: F.coalesce(c, F.lit(0))
-    return scored.join(rare, "_row", "left").select(
+    return scored.join(rare, "_row", "left").join(scores, "_row").select(
         *df.columns, "n_tokens", (F.col("_known") + zero("_more")).alias("n_known"), F.lit(totals.tokens).cast("long").alias("train_tokens"),
         (F.col("_logs") + zero("_more_logs") - F.col("n_tokens") * F.log10(F.lit(float(totals.tokens + totals.words + 1)))).alias("base_score"), "score",
     )

@@ -212,6 +212,14 @@ def test_short_license_notices_are_labelled(spark, scratch):
     assert [found[i].score for i in range(4)] == [1, 1, 0, 1]
 
 
+def test_every_pair_counts_however_rare(spark):
+    # Made-up texts: both orders have the same words, but only one of them was seen, once.
+    texts = [(0, "alpha beta gamma delta"), (1, "beta alpha delta gamma")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = by_id(language_model.score_texts(docs, learn=F.col("doc_id") == 0))
+    assert found[0].base_score == pytest.approx(found[1].base_score) and found[0].score > found[1].score + 0.001
+
+
 def test_encoding_fails_if_tokens_decode_to_another_text(spark, odd, monkeypatch):
     docs, encode = odd.filter("doc_id < 7"), byte_pairs.encode_texts
     assert corpus_pipeline.encode(spark, docs, "").select("ids").toArrow().num_rows == 7
