@@ -74,23 +74,30 @@ def _without_figures(words: Words) -> np.ndarray:
     return np.where(digits[words.ends] > digits[words.starts], FIELD, words.keys)
 
 
-def _leaves(keys: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The leaf of the tree that each sentence of the words ``start`` to ``end`` comes to.
-
-    Also whether its words tell it apart from rows of figures: enough different ones at its ends
-    hold no digit, and so do most words between them.
-    """
+def _leaves(keys: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The leaf of the tree that each sentence of the words ``start`` to ``end`` comes to."""
     template, size = (end - start).astype(np.uint64), end - start
-    ends = np.zeros((2 * DEPTH, len(start)), np.uint64)
     for step in range(DEPTH):
-        for side, at in enumerate((start + step, end - 1 - step)):
+        for at in (start + step, end - 1 - step):
             branch = np.where(step < size, keys[np.clip(at, 0, len(keys) - 1)], np.uint64(0))
             template = mix(template * np.uint64(31) + branch)
-            ends[2 * step + side] = np.where(branch == FIELD, np.uint64(0), branch)
-    ends.sort(axis=0)
-    literals = (ends[0] > 0) + ((ends[1:] != ends[:-1]) & (ends[1:] > 0)).sum(0)
+    return template
+
+
+def _rows_of_figures(keys: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether words ``start`` to ``end`` hold figures and little else.
+
+    Else, enough different words at the ends hold no digit, and so do most words in all.
+    """
     figures = np.append(0, np.cumsum(keys == FIELD))
-    return template, (literals >= MIN_LITERALS) & (2 * (figures[end] - figures[start]) < size)
+    figures = figures[end] - figures[start]
+    out = 2 * figures >= end - start
+    some = np.flatnonzero((figures > 0) & ~out)
+    step = np.arange(DEPTH)
+    at = np.hstack([np.minimum(start[some, None] + step, end[some, None] - 1), np.maximum(end[some, None] - 1 - step, start[some, None])])
+    ends = np.sort(np.where(keys[at] == FIELD, np.uint64(0), keys[at]), axis=1)
+    out[some] = (np.diff(ends, axis=1, prepend=np.uint64(0)) != 0).sum(1) < MIN_LITERALS
+    return out
 
 
 def _runs(cut: Sentences, group: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -120,16 +127,18 @@ def find_parts(words: Words, cut: Sentences) -> Parts:
     first, last = np.append(lines[0], short[0]), np.append(lines[1], short[1])
     several = (first != last) | ~long[first]
     first, last = first[several], last[several]
-    start, end = cut.first[first], cut.last[last]
-    varied = (end - start >= MIN_WORDS) & _leaves(keys, start, end)[1]
-    whole = np.where(varied, run_keys(keys, start, end), run_keys(words.keys, start, end))
-    leaves, varied = _leaves(keys, cut.first[alone], cut.last[alone])
-    leaves = np.where(varied, leaves, run_keys(words.keys, cut.first[alone], cut.last[alone]))
     passage = _runs(cut, cut.row, PASSAGE_WORDS)
-    exact = run_keys(words.keys, cut.first[passage[0]], cut.last[passage[1]]) | np.uint64(1)
-    template = np.append(leaves, whole) & ~np.uint64(1)
-    return Parts(
-        np.concatenate([alone, first, passage[0]]), np.concatenate([alone, last, passage[1]]), np.append(template, exact).view(np.int64))
+    first, last = np.concatenate([alone, first, passage[0]]), np.concatenate([alone, last, passage[1]])
+    start, end = cut.first[first], cut.last[last]
+    template, others = run_keys(words.keys, start, end), len(first) - len(passage[0])
+    varied = np.flatnonzero((end - start)[:others] >= MIN_WORDS)
+    varied = varied[~_rows_of_figures(keys, start[varied], end[varied])]
+    one, more = varied[varied < len(alone)], varied[varied >= len(alone)]
+    template[one] = _leaves(keys, start[one], end[one])
+    template[more] = run_keys(keys, start[more], end[more])
+    template[:others] &= ~np.uint64(1)
+    template[others:] |= np.uint64(1)
+    return Parts(first, last, template.view(np.int64))
 
 
 def _with_templates(df: DataFrame, text: str) -> DataFrame:
@@ -212,7 +221,10 @@ def drop_recurring(df: DataFrame, key: str = "doc_id", text: str = "text", min_d
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text):
-            texts, lost = _drop_parts(batch.column(text), batch.column("_dropped"))
+            texts, lost = batch.column(text).to_pylist(), np.zeros(batch.num_rows, np.int64)
+            some = np.flatnonzero(batch.column("_dropped").is_valid().to_numpy(zero_copy_only=False))
+            for i, new, n in zip(some, *_drop_parts(*(batch.column(c).take(pa.array(some)) for c in (text, "_dropped")))):
+                texts[i], lost[i] = new, n
             out = [pa.array(texts, batch.column(text).type) if c == text else batch.column(c) for c in columns]
             yield pa.RecordBatch.from_arrays([*out, pa.array(lost, pa.int64())], names=schema.fieldNames())
 
