@@ -43,6 +43,14 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.lower() in clash])
 
 
+def spare_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called that."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_text_columns(df: DataFrame, text: str, ddl: str, start: Callable[[], Callable[[pa.Array], list]]) -> DataFrame:
     """``df`` with the columns named in ``ddl``, computed from the column ``text``.
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seqframe.llm import byte_pairs, decontamination, fingerprints, language_model, license_scan, line_templates, near_duplicates, quality_rules, token_counts, url_rules
+from seqframe.llm import byte_pairs, decontamination, fingerprints, language_model, license_scan, line_templates, middles, near_duplicates, quality_rules, sentence_pieces, source_audit, token_counts, url_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -99,3 +99,27 @@ def document_byte_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = byte_pairs.encode_texts(documents, byte_pairs.load_ranks(tokenizer_path("byte_bpe_50k.tiktoken")))
     return encoded.select(
         "doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece tokens of each document, and digests of them and of what they decode to."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = sentence_pieces.encode_texts(documents, tokenizer_path("piece_bpe_32k.model"), decoded=True)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_middles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document as a fill-in-the-middle example, with digests of the example and of the text rebuilt from it."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    moved = middles.fill_in_middle(documents, "doc_id")
+    digest = lambda c: F.sha2(c.cast("binary"), 256)
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+        digest(middles.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their terms, pair by pair and term by term."""
+    return source_audit.audit_sources(_table(spark, tables_dir, "documents").select("text", "lang", "source"))

@@ -1,8 +1,8 @@
 """Count a byte-level BPE tokenizer's tokens per document, without running the tokenizer.
 
 Pre-tokens are held as ragged NumPy arrays of symbol ids. In each round every sequence merges
-its own lowest-rank pair at the same time, until none has a mergeable pair; the symbols that
-survive are the tokens. A pre-token is merged once per task, however often it occurs.
+its own lowest-rank pair at the same time (see ``merge_rounds``), until none has a mergeable pair;
+the symbols that survive are the tokens. A pre-token is merged once per task, however often it occurs.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from tokenizers import pre_tokenizers
 
 from seqframe.functions.shipping import ship_with_tasks
 from seqframe.llm.batches import with_text_columns
+from seqframe.llm.merge_rounds import PairTable
 
 ship_with_tasks(__name__)
 
@@ -30,7 +31,6 @@ NOT_LATIN = re.compile(r"[^\t\n\r -~\u00C0-\u02AF\u2010-\u2027]")
 #: tables; texts that hold one are split by its own pre-tokenizer.
 UNSETTLED = regex.compile(r"[^\x00-\u0530\u2000-\u206F\u3041-\u3096\u30A1-\u30FA\u4E00-\u9FA5\uAC00-\uD7A3]")
 REMEMBERED = 400_000  # pre-tokens whose counts a task keeps; then it starts afresh
-NEVER = np.int32(2**31 - 1)
 
 
 def _byte_letters() -> list[str]:
@@ -51,54 +51,15 @@ class Merges:
             raise ValueError("added tokens that depend on their surroundings are not supported")
         ids = model["vocab"]
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        keys = np.array([ids[a] << 32 | ids[b] for a, b in pairs], np.int64)
-        order = np.argsort(keys)
-        self.keys, self.rank = keys[order], order.astype(np.int32)
-        self.merged = np.array([ids[a + b] for a, b in pairs], np.int32)
+        self.pairs = PairTable(*np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int64).T)
         self.symbol = np.array([ids[c] for c in _byte_letters()], np.int32)
         self.special = sorted((t["content"] for t in definition["added_tokens"]), key=len, reverse=True)
 
-    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        keys = left.astype(np.int64) << 32 | right
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.rank[at], NEVER)
-
     def count(self, words: list[str]) -> np.ndarray:
         """Number of tokens of each pre-token (none is empty)."""
         raw = [w.encode() for w in words]
-        size = np.fromiter(map(len, raw), np.int64, len(raw))
         symbols = self.symbol[np.frombuffer(b"".join(raw), np.uint8)]
-        counts, owner = size.copy(), np.arange(len(raw))
-        starts = np.cumsum(size) - size
-        ranks = np.full(len(symbols), NEVER)
-        ranks[:-1] = self.pair_ranks(symbols[:-1], symbols[1:])
-        ranks[starts[1:] - 1] = NEVER  # the last symbol of a sequence has no right neighbour
-        while len(starts):
-            low = np.minimum.reduceat(ranks, starts)
-            busy = low != NEVER
-            if not busy.all():  # finished sequences leave the arrays
-                kept = np.repeat(busy, size)
-                symbols, ranks, owner, size, low = symbols[kept], ranks[kept], owner[busy], size[busy], low[busy]
-                starts = np.cumsum(size) - size
-                if not len(starts):
-                    break
-            hit = np.flatnonzero(ranks == np.repeat(low, size))
-            sequence = np.searchsorted(starts, hit, "right") - 1
-            at = hit[np.concatenate(([True], sequence[1:] != sequence[:-1]))]  # the leftmost of equal pairs
-            symbols[at] = self.merged[low]
-            ranks[at] = ranks[at + 1]
-            left = np.ones(len(symbols), bool)
-            left[at + 1] = False
-            at = at - np.arange(len(at))
-            symbols, ranks, size = symbols[left], ranks[left], size - 1
-            starts = np.cumsum(size) - size
-            counts[owner] -= 1
-            ends = starts + size - 1
-            right = at[at < ends]
-            ranks[right] = self.pair_ranks(symbols[right], symbols[right + 1])
-            before = at[at > starts] - 1
-            ranks[before] = self.pair_ranks(symbols[before], symbols[before + 1])
-        return counts
+        return self.pairs.merge(symbols, np.fromiter(map(len, raw), np.int64, len(raw)))[1]
 
 
 def text_counter(merges: Merges) -> Callable[[list[str]], list[int]]:
