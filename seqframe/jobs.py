@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seqframe.functions import alphabets as A
 from seqframe.operators import catalog as C
+from seqframe.operators import contigs as CT
 from seqframe.operators import features as FT
 from seqframe.operators import files as FL
 from seqframe.operators import kmers as K
 from seqframe.operators import reads as R
+from seqframe.operators import references as RF
 from seqframe.operators import sequences as S
 from seqframe.operators.stringency import count_rejects, rejects
 from seqframe.plans import export, incremental, ingest
@@ -293,6 +296,36 @@ def fastq_record_checks(spark, d):
     return R.fastq_record_checks(_reads_with_copies(spark, d))
 
 
+def reads_by_quality_window(spark, d):
+    """Cut staged reads where their quality drops, write them, and compare lengths before and after per run."""
+    out = scratch_dir(spark, "trimmed_reads")
+    R.trim_by_quality(_staged(spark, d)).write.parquet(out)
+    return R.trimmed_lengths_by_run(spark.read.parquet(out))
+
+
+# ------------------------------------------------------------------ genomes
+
+def _run_reads(spark, d):
+    """Reads of the sequencer's own files, each with its run; malformed files give none."""
+    files = table(spark, d, "run_files").withColumns({"format": F.lit("fastq"), "landed_at": F.lit(None).cast("timestamp")})
+    return fastq.fastq_reads(files, strict=False).join(files.select("file_id", "run_id"), "file_id")
+
+
+def assemble_contigs(spark, d):
+    """Unbranched contigs of the sequencer's reads, from 31-mers seen at least three times."""
+    return CT.assemble_contigs(_run_reads(spark, d))
+
+
+def screen_reads_against_references(spark, d):
+    """Per run, the reference sequences that its reads come from."""
+    return RF.screen_reads(_run_reads(spark, d), table(spark, d, "reference_sequences"))
+
+
+def cluster_reference_strains(spark, d):
+    """Groups of near-identical reference sequences, each with its longest member."""
+    return RF.cluster_references(table(spark, d, "reference_sequences"))
+
+
 # ------------------------------------------------------------------ sequence statistics
 
 def base_composition(spark, d):
@@ -342,8 +375,28 @@ def feature_coverage_by_record(spark, d):
     return FT.feature_coverage_by_record(table(spark, d, "annotated_records"))
 
 
+def translate_coding_features(spark, d):
+    """Proteins of the coding features of the nucleotide catalog, spliced parts joined."""
+    return FT.coding_proteins(table(spark, d, "annotated_records"))
+
+
+def gc_content_by_record(spark, d):
+    """GC share along the catalog entries and reference sequences, flagging windows that stand out."""
+    catalog = C.latest_entries(table(spark, d, "annotated_records")).withColumn("source", F.lit("catalog"))
+    references = table(spark, d, "reference_sequences").withColumn("source", F.lit("reference"))
+    columns = ["source", "name", "alphabet", "sequence"]
+    rows = catalog.select(columns).unionByName(references.select(columns))
+    return S.gc_windows(rows.filter(A.canonical_alphabet(F.col("alphabet")).isin(A.DNA, A.RNA)).drop("alphabet"))
+
+
 # ------------------------------------------------------------------ landed collections
 
+def flatfile_feature_qualifiers(spark, d):
+    """Qualifiers (gene, note, translation, ...) of every GenBank and EMBL feature."""
+    records = ingest.sequence_unit_rows(_files(spark, d), (flatfile.GENBANK, flatfile.EMBL)).filter("disposition = 'kept'")
+    return flatfile.feature_qualifiers(records.withColumnRenamed("feature_table", "table"))
+
+
 def feature_type_strand_summary(spark, d):
     """GenBank DNA features per type and strand, with total length, tolerating spliced locations."""
     return SM.feature_type_strand_summary(_files(spark, d))

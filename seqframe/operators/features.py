@@ -241,3 +241,44 @@ def feature_sequences(annotated: DataFrame) -> DataFrame:
     return cut_rows.filter(F.col("c.ok")).select(
         "name", "c.feature_index", "c.feature_type", "c.strand", "c.residues"
     )
+
+
+# The standard genetic code: amino acids of all codons in the order t, c, a, g of each letter; '*' is a stop.
+CODON_LETTERS = "tcag"
+AMINO_ACIDS = "FFLLSSSSYY**CC*WLLLLPPPPHHQQRRRRIIIMTTTTNNKKSSRRVVVVAAAADDEEGGGG"
+
+
+CODONS = {a + b + c: AMINO_ACIDS[16 * i + 4 * j + k] for i, a in enumerate(CODON_LETTERS) for j, b in enumerate(CODON_LETTERS) for k, c in enumerate(CODON_LETTERS)}
+
+
+def translated(coding: Column) -> Column:
+    """The protein that lower-case DNA codes for, from its first letter on; 'X' for an unclear codon."""
+    code = F.create_map(*[F.lit(x) for pair in CODONS.items() for x in pair])
+    codons = F.regexp_extract_all(coding, F.lit("(?s)..."), 0)
+    return F.array_join(F.transform(codons, lambda c: F.coalesce(F.try_element_at(code, c), F.lit("X"))), "")
+
+
+def coding_proteins(annotated: DataFrame) -> DataFrame:
+    """The protein of each coding feature (``CDS``) of the nucleotide catalog entries, stops included.
+
+    Spliced parts are joined in the order of their places. Features without a direction, without
+    spans, or with one outside the sequence are left out. ``n_stops`` counts the stops.
+    """
+    label = A.canonical_alphabet(F.col("alphabet"))
+    chosen = latest_entries(annotated).filter(label.isin(A.DNA, A.RNA) & F.col("sequence").isNotNull())
+    entries = chosen.select("name", "features", "sequence", F.length("sequence").alias("n"))
+    seq, n = F.col("sequence"), F.col("n")
+
+    def cut(f, i):
+        spans = F.array_sort(F.transform(f["spans"], lambda s: F.struct(s["min"].alias("min"), s["max"].alias("max"))))
+        inside = (F.size(f["spans"]) > 0) & F.forall(f["spans"], lambda s: F.coalesce((s["min"] >= 1) & (s["min"] <= s["max"]) & (s["max"] <= n), F.lit(False)))
+        used = (_term_or_plain(f["type_term"], f["type"]) == "CDS") & inside
+        parts = F.transform(spans, lambda s: F.substring(seq, s["min"].cast("int"), (s["max"] - s["min"] + 1).cast("int")))
+        strand = L.strand_from_token(f["strand_token"])
+        return F.struct(i.cast("int").alias("feature_index"), strand.alias("strand"), F.when(used, F.array_join(parts, "")).alias("coding"))
+
+    rows = entries.select("name", F.inline(F.transform("features", cut))).filter(F.col("strand").isin(L.FORWARD, L.REVERSE) & F.col("coding").isNotNull())
+    coding = F.translate(F.lower("coding"), "u", "t")
+    rows = rows.withColumn("coding", coding).withColumn("coding", F.when(F.col("strand") == L.REVERSE, reverse_complement(F.col("coding"))).otherwise(F.col("coding")))
+    proteins = rows.select("name", "feature_index", "strand", translated(F.col("coding")).alias("protein"))
+    return proteins.withColumn("n_stops", (F.length("protein") - F.length(F.replace("protein", F.lit("*"), F.lit("")))).cast("long"))

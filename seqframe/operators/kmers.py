@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seqframe.functions.shipping import ship_with_tasks
 
@@ -41,8 +42,8 @@ def _lookup() -> np.ndarray:
     return table
 
 
-def _count_chunk(seqs: list[str], k: int, table: np.ndarray):
-    """Distinct canonical codes and their counts over a list of sequences."""
+def _canonical_codes(seqs: list[str], k: int, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Canonical code of each k-mer of the sequences, and the byte of the joined sequences it starts at."""
     joined = "\x00".join(seqs).encode("utf-8")
     b = table[np.frombuffer(joined, dtype=np.uint8)]
     n = b.size - k + 1
@@ -57,8 +58,12 @@ def _count_chunk(seqs: list[str], k: int, table: np.ndarray):
         fwd = fwd * 4 + digits[j : j + n]
     for j in range(k - 1, -1, -1):
         rev = rev * 4 + (3 - digits[j : j + n])
-    canon = np.minimum(fwd, rev)[valid]
-    return np.unique(canon, return_counts=True)
+    return np.minimum(fwd, rev)[valid], np.flatnonzero(valid)
+
+
+def _count_chunk(seqs: list[str], k: int, table: np.ndarray):
+    """Distinct canonical codes and their counts over a list of sequences."""
+    return np.unique(_canonical_codes(seqs, k, table)[0], return_counts=True)
 
 
 def _partial_counts(k: int):
@@ -84,18 +89,67 @@ def _partial_counts(k: int):
     return run
 
 
-def _decode(code, k: int):
+def decode_kmer(code, k: int):
+    """The k-mer that a code in 2 bits per base stands for."""
     return F.translate(F.lpad(F.conv(code.cast("string"), 10, 4), k, "0"), "0123", "ACGT")
 
 
-def kmer_counts_packed(staged: DataFrame, k: int = 21) -> DataFrame:
-    """Canonical k-mer counts via the NumPy map-side combine (k up to 31)."""
+def packed_kmer_counts(staged: DataFrame, k: int) -> DataFrame:
+    """Canonical k-mer counts as ``code`` (2 bits per base, ordered like the k-mers) and ``n``; k up to 31."""
     if not 1 <= k <= MAX_PACKED_K:
         raise ValueError(f"k must be between 1 and {MAX_PACKED_K}")
     seqs = staged.select("sequence").filter(F.col("sequence").isNotNull())
     partial = seqs.mapInArrow(_partial_counts(k), "code bigint, n bigint")
-    counted = partial.groupBy("code").agg(F.sum("n").cast("bigint").alias("n"))
-    return counted.select(_decode(F.col("code"), k).alias("kmer"), "n")
+    return partial.groupBy("code").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def kmer_counts_packed(staged: DataFrame, k: int = 21) -> DataFrame:
+    """Canonical k-mer counts via the NumPy map-side combine (k up to 31)."""
+    return packed_kmer_counts(staged, k).select(decode_kmer(F.col("code"), k).alias("kmer"), "n")
+
+
+def _distinct_codes(k: int):
+    table = _lookup()
+
+    def pieces(rows: list[tuple[int, str]]) -> Iterator[list[tuple[int, str]]]:
+        """Groups of sequences of up to ``CHUNK_BASES``; longer ones are cut, with k - 1 bases in common."""
+        group, size = [], 0
+        for row, s in rows:
+            for at in range(0, len(s) - k + 1, CHUNK_BASES):
+                part = s[at : at + CHUNK_BASES + k - 1]
+                if group and size + len(part) > CHUNK_BASES:
+                    yield group
+                    group, size = [], 0
+                group.append((row, part))
+                size += len(part)
+        if group:
+            yield group
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seqs = batch.column("sequence").to_pylist()
+            for group in pieces([(i, s) for i, s in enumerate(seqs) if s]):
+                codes, at = _canonical_codes([s for _, s in group], k, table)
+                ends = np.cumsum([len(s.encode()) + 1 for _, s in group])
+                rows = np.array([i for i, _ in group])[np.searchsorted(ends, at, "right")]
+                order = np.lexsort((codes, rows))
+                rows, codes = rows[order], codes[order]
+                new = np.append(True, (np.diff(rows) != 0) | (np.diff(codes) != 0))[: len(rows)]
+                kept = batch.select([n for n in batch.schema.names if n != "sequence"]).take(pa.array(rows[new]))
+                yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(codes[new])], names=[*kept.schema.names, "code"])
+
+    return run
+
+
+def distinct_kmers(df: DataFrame, k: int) -> DataFrame:
+    """The canonical k-mers of each row's ``sequence`` as ``code``, once per row, with the other columns (k up to 31).
+
+    Only of sequences over ``CHUNK_BASES`` bases may a k-mer come more than once.
+    """
+    if not 1 <= k <= MAX_PACKED_K:
+        raise ValueError(f"k must be between 1 and {MAX_PACKED_K}")
+    others = [f for f in df.schema.fields if f.name != "sequence"]
+    return df.mapInArrow(_distinct_codes(k), T.StructType([*others, T.StructField("code", T.LongType())]))
 
 
 def kmer_counts(staged: DataFrame, k: int = 21) -> DataFrame:

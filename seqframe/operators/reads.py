@@ -9,6 +9,8 @@ a run holding a large share of all reads costs one partial row per task.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -260,3 +262,43 @@ def fastq_record_checks(reads: DataFrame) -> DataFrame:
     )
     bad = reads.select("source_file", "record_no", "run_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
     return bad.distinct()
+
+
+def _good_lengths(window: int, threshold: int):
+    """Bases before the first window whose mean quality is too low."""
+
+    def kept(quality: str) -> int:
+        scores = np.frombuffer(quality.encode("utf-32-le"), np.uint32).astype(np.int64) - 33
+        size = min(window, len(scores))
+        sums = np.append(0, np.cumsum(scores))
+        low = np.flatnonzero(sums[size:] - sums[: len(sums) - size] < threshold * size) if size else []
+        return int(low[0]) if len(low) else len(scores)
+
+    def run(quality: pd.Series) -> pd.Series:
+        return pd.Series([None if q is None else kept(q) for q in quality], dtype="Int64")
+
+    return F.pandas_udf(run, "long").asNondeterministic()  # so that it isn't run once per use
+
+
+def trim_by_quality(reads: DataFrame, window: int = 4, threshold: int = 20) -> DataFrame:
+    """Cut each read where the first ``window`` bases with a mean Sanger quality below ``threshold`` start.
+
+    A shorter read is one window. ``usable`` tells whether sequence and quality are there and equally
+    long; other reads stay as they are. ``length_before`` is the length of a usable read before.
+    """
+    usable = F.coalesce(F.length("sequence") == F.length("quality_scores"), F.lit(False))
+    cut = reads.withColumn("usable", usable).withColumn("length_before", F.when(F.col("usable"), F.length("sequence").cast("long")))
+    cut = cut.withColumn("kept", _good_lengths(window, threshold)(F.when(F.col("usable"), F.col("quality_scores"))))
+    shortened = {c: F.when(F.col("usable"), F.substring(F.col(c), F.lit(1), F.col("kept").cast("int"))).otherwise(F.col(c)) for c in ("sequence", "quality_scores")}
+    return cut.withColumns(shortened | {"length": F.coalesce("kept", F.length("sequence").cast("long"))}).drop("kept")
+
+
+def trimmed_lengths_by_run(trimmed: DataFrame) -> DataFrame:
+    """Per run, how ``trim_by_quality`` changed the number and length of its reads."""
+    count = lambda condition: F.count(F.when(condition, F.lit(1)))
+    after = F.when(F.col("usable"), F.col("length"))
+    before = F.col("length_before")
+    sizes = [x for name, f in (("min", F.min), ("mean", F.avg), ("max", F.max)) for x in (f(before).alias(f"{name}_before"), f(after).alias(f"{name}_after"))]
+    return trimmed.groupBy("run_id").agg(
+        count(F.col("usable")).alias("n_reads"), count(~F.col("usable")).alias("n_unusable"), count(after < before).alias("n_trimmed"),
+        count(after == 0).alias("n_emptied"), F.coalesce(F.sum(before), F.lit(0)).alias("bases_before"), F.coalesce(F.sum(after), F.lit(0)).alias("bases_after"), *sizes)

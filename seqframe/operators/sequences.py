@@ -208,3 +208,35 @@ def illegal_residue_report(sequences: DataFrame) -> DataFrame:
     return found.filter(F.col("position") > 0).select(
         "name", "alphabet", "position", F.substring(F.col("sequence"), F.col("position").cast("int"), F.lit(1)).alias("symbol"), "n_illegal"
     )
+
+
+def gc_windows(sequences: DataFrame, window: int = 1000, step: int = 500, margin: float = 0.1) -> DataFrame:
+    """GC share of sliding windows along each row's ``sequence``, after the row's other columns.
+
+    A window starts at every ``step`` characters, of which ``window`` must be a multiple; the first to
+    reach the end is the last. ``outlier`` tells whether its share differs from the whole sequence's by
+    more than ``margin``. Each sequence is cut into steps once, and windows are sums over steps. A null
+    sequence counts as empty, and an empty one has a single window; shares without a base are null.
+    """
+    if window % step:
+        raise ValueError("window must be a multiple of step")
+    blocks = F.regexp_extract_all(F.coalesce("sequence", F.lit("")), F.lit(f"(?s).{{1,{step}}}"), 0)
+    without = lambda text, letters: F.length(text) - F.length(F.translate(text, letters, ""))
+    counts = F.transform(blocks, lambda b: F.struct(
+        F.length(b).cast("long").alias("size"), without(b, "gcGC").cast("long").alias("gc"), without(b, "acgtuACGTU").cast("long").alias("called")))
+    total = lambda blocks, field: F.aggregate(blocks, F.lit(0).cast("long"), lambda sum_, b: sum_ + b[field])
+    share = lambda gc, called: F.when(called > 0, gc / called)
+    others = [c for c in sequences.columns if c != "sequence"]
+    counted = sequences.select(*others, counts.alias("blocks"))
+    whole = share(total(F.col("blocks"), "gc"), total(F.col("blocks"), "called")).alias("entry_gc_fraction")
+    last = F.greatest(F.size("blocks") - window // step, F.lit(0))
+    windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.slice("blocks", i + 1, window // step))
+    rows = counted.select(*others, whole, F.posexplode(windows).alias("at", "part"))
+    start, part = F.col("at").cast("long") * step, F.col("part")
+    rows = rows.select(
+        *others, start.alias("window_start"), (start + total(part, "size")).alias("window_end"), total(part, "called").alias("n_called"),
+        total(part, "gc").alias("gc"), "entry_gc_fraction")
+    rows = rows.withColumn("gc_fraction", share(F.col("gc"), F.col("n_called")))
+    return rows.select(
+        *others, "window_start", "window_end", "n_called", "gc_fraction", "entry_gc_fraction",
+        (F.abs(F.col("gc_fraction") - F.col("entry_gc_fraction")) > margin).alias("outlier"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from seqframe.functions import alphabets as A
 from seqframe.functions.codecs import OK
 from seqframe.functions.shipping import ship_with_tasks
-from seqframe.session import scratch_dir
+from seqframe.plans.steps import written
 from seqframe.sources import fasta, fastq, flatfile
 from seqframe.sources.fastq import records_by_file
 from seqframe.sources.sequence_files import cased_residues, sequence_units
@@ -135,12 +135,6 @@ def _names(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return found.select(F.xxhash64("path").alias("file"), "path")
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    path = scratch_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def _joined_edges(pieces: DataFrame) -> DataFrame:
     """The pieces that splits have in common with their neighbours, put together.
 
@@ -170,7 +164,7 @@ def _cut_and_parse(lines: dict, parse, name: str) -> DataFrame:
         staged = pieces.withColumns({"utf8_ok": F.is_valid_utf8(text), "status": F.lit(OK), "text": F.make_valid_utf8(text)})
         return parse(staged.withColumn("raw", F.when(F.col("edge") != WITHIN, F.col("raw"))))
 
-    stored = _written(parsed(cut), name)
+    stored = written(parsed(cut), name)
     inner = stored.filter(F.col("edge") == WITHIN)
     return inner.unionByName(parsed(_joined_edges(stored))).drop("edge", "raw", "kind")
 
@@ -202,7 +196,7 @@ def load_sequences(spark: SparkSession, groups: Iterable[tuple[str | list[str],
 
     records = _cut_and_parse(lines, parse, "loaded-records").filter(F.col("bad").isNotNull())
     stops = records.filter("bad").groupBy("file").agg(F.min(F.expr(PLACE)).alias("stop"))
-    files = _written(names.join(stops, "file", "left"), "loaded-files")
+    files = written(names.join(stops, "file", "left"), "loaded-files")
     return records.join(files, "file").filter(F.col("stop").isNull() | (F.expr(PLACE) < F.col("stop"))).select("path", *fasta.SEQUENCE_COLUMNS)
 
 
@@ -225,8 +219,8 @@ def _reads_in_order(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Records of wrapped files, each file read by one task; malformed files give none."""
     lines = _lines(spark, paths).withColumn("at", F.monotonically_increasing_id())
     lines = lines.repartition("file").sortWithinPartitions("file", "block", "at").select("file", "line")
-    records = _written(lines.mapInArrow(_read_in_order, "file long, header string, sequence string, quality string"), "wrapped-reads")
-    malformed = _written(records.filter("header is null").select("file"), "malformed-files")
+    records = written(lines.mapInArrow(_read_in_order, "file long, header string, sequence string, quality string"), "wrapped-reads")
+    malformed = written(records.filter("header is null").select("file"), "malformed-files")
     return records.join(malformed, "file", "left_anti")
 
 
@@ -247,7 +241,7 @@ def load_reads(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     files = pieces.groupBy("file").agg(
         F.bool_or(F.col("records").isNull()).alias("odd"), F.min(F.when(F.col("blank"), place)).alias("gap"), F.max(F.when(F.col("n") > 0, place)).alias("end"))
     files = files.select("file", (F.col("odd") | F.coalesce(F.col("gap") < F.col("end"), F.lit(False))).alias("odd"))
-    files = _written(_names(spark, paths).join(files, "file"), "loaded-files")
+    files = written(_names(spark, paths).join(files, "file"), "loaded-files")
     records = pieces.join(files.filter("not odd").select("file"), "file").select("file", F.inline("records"))
     # A part of the paths that the caller gave; the reader needs them as a list.
     if again := [r.path for r in files.filter("odd").select("path").collect()]:

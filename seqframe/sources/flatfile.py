@@ -10,7 +10,7 @@ first malformed one.
 The feature table (GenBank lines from ``FEATURES`` to ``ORIGIN``/``CONTIG``; EMBL ``FT``
 lines with the code blanked) is split at lines whose key starts in column 6. A feature's
 location runs up to its first qualifier line and is parsed by
-``seqframe.functions.locations``. Qualifiers are not kept.
+``seqframe.functions.locations``. ``feature_qualifiers`` reads what follows.
 
 Plan: Scan -> Project (decode, split, parse per unit) -> Generate [-> Generate]. No shuffle.
 """
@@ -266,6 +266,37 @@ def read_flatfile_features(files: DataFrame, fmt: str, alphabet: str, *, stringe
     return flatfile_features(files, fmt, alphabet, stringency=stringency).select(*FEATURE_COLUMNS)
 
 
+#: A qualifier: from a line that starts with '/' up to the next such line outside double quotes.
+QUALIFIER = r'''\n[ \t]*+/((?:[^"\n]++|"[^"]*+(?:"|\z)|\n(?![ \t]*+/))*+)'''
+
+
+def _qualifier(text: Column) -> Column:
+    """Key and value of a qualifier's text after '/'."""
+    lines = F.transform(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(" \t")))
+    key = F.substring_index(lines[0], "=", 1)
+    value = F.substring(F.array_join(lines, " "), F.length(key) + 2, F.length(text))
+    value = F.regexp_replace(F.regexp_replace(F.btrim(value, F.lit(" \t")), r'^"', ""), r'"\z', "")
+    value = F.replace(value, F.lit('""'), F.lit('"'))
+    value = F.when(key == "translation", F.regexp_replace(value, r"\s+", "")).otherwise(value)
+    return F.struct(key.alias("key"), F.when(lines[0].contains("="), value).alias("value"))
+
+
+def feature_qualifiers(records: DataFrame) -> DataFrame:
+    """The qualifiers of each feature, such as gene, note and translation, one row each, repeats kept.
+
+    ``records`` has ``file_id``, ``record_no``, ``name`` and the raw feature ``table``. Features are
+    numbered from 0 within their record, qualifiers from 1 within their feature. A value loses its
+    outer quotes and its line breaks, a translation all white space; a key without '=' has none.
+    """
+    chunks = records.select("file_id", "record_no", F.col("name").alias("reference_name"), F.posexplode(feature_chunks(F.col("table"))).alias("feature_index", "chunk"))
+    found = chunks.select(
+        "file_id", "record_no", "feature_index", "reference_name", parse_feature_chunk(F.col("chunk"))["feature_type"].alias("feature_type"),
+        F.posexplode(F.regexp_extract_all("chunk", F.lit(QUALIFIER), 1)).alias("qualifier_no", "text"))
+    return found.select(
+        "file_id", "record_no", "feature_index", (F.col("qualifier_no") + 1).alias("qualifier_no"), "reference_name", "feature_type",
+        F.inline(F.array(_qualifier(F.col("text")))))
+
+
 __all__ = [
     "GENBANK",
     "EMBL",
