@@ -3,8 +3,8 @@
 A word is a string with one character for each of its symbols, at first one for each byte. A fold
 looks up every neighbouring pair in a literal rank map and merges the pair of the lowest rank,
 until none can be merged. Characters are in the order of the ranks, so the map gives the merged
-symbol itself. Each distinct word of a task is folded once; Python only cuts
-texts into words before, and lines up the words' tokens after.
+symbol itself. Python only cuts texts into words. Each distinct word of a batch is folded once, and
+its tokens are then put wherever the word stands.
 """
 
 from __future__ import annotations
@@ -16,18 +16,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seqframe.functions.shipping import ship_with_tasks
 from seqframe.llm.batches import small_batches, without
+from seqframe.llm.merge_rounds import gather_runs, run_ends
 from seqframe.llm.token_counts import LATIN_PRE_TOKEN, NOT_LATIN, PRE_TOKEN
 
 ship_with_tasks(__name__)
 
 BUCKETS = 1 << 16  # of the rank map: a map literal is searched from end to end, so each is kept short
-REMEMBERED = 600_000  # distinct words whose tokens a task keeps; then it starts afresh
+BATCH_BYTES = 16 << 20  # of text, whose distinct words are folded together
+LONG_WORD = 32  # symbols from which pairs are listed in one go; looking each up by its place takes longer and longer
 FIRST_CHARACTER = 0x10000  # stands for token 0; the planes from here on hold no surrogates
 FINISHED = "."  # ends a word in which nothing is left to merge, so that the fold passes it on
 
@@ -79,7 +82,9 @@ class Codec:
 
     def _merge(self, word: Column) -> Column:
         """Merge the pair of the lowest rank wherever it occurs; a word without one is marked as finished."""
-        merged = F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda i: self._merged(F.substring(word, i, F.lit(2))))
+        short = F.transform(F.sequence(F.lit(1), F.length(word) - 1), lambda i: F.substring(word, i, F.lit(2)))
+        long = F.filter(F.regexp_extract_all(word, F.lit("(?s)(?=(..)|.).")), lambda pair: pair != "")
+        merged = F.transform(F.when(F.length(word) < LONG_WORD, short).otherwise(long), self._merged)
 
         def lowest(merged: Column, symbol: Column) -> Column:
             pair = F.substring(word, F.array_position(merged, symbol).cast("int"), F.lit(2))
@@ -99,7 +104,7 @@ class Codec:
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of token ids stands for."""
-        return F.aggregate(F.transform(ids, lambda i: F.get(self._pieces, i)), F.lit(b""), lambda done, piece: F.concat(done, piece))
+        return F.aggregate(ids, F.lit(b""), lambda done, i: F.concat(done, F.get(self._pieces, i)))
 
 
 def _with(value: Column, body) -> Column:
@@ -111,67 +116,51 @@ def _split(text: str) -> list[str]:
     return (PRE_TOKEN if NOT_LATIN.search(text) else LATIN_PRE_TOKEN).findall(text)
 
 
-def _gather(values: np.ndarray, ends: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The runs ``at`` of ``values`` one after the other, and where each ends; run i ends at ends[i + 1]."""
-    size = ends[at + 1] - ends[at]
-    stop = np.cumsum(size)
-    return values[np.arange(stop[-1] if len(stop) else 0) + np.repeat(ends[at] - stop + size, size)], np.append(0, stop)
-
-
 def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """Replace ``text`` by ``ids`` and ``decoded``.
 
     ``ids`` packs the token ids as little-endian 32-bit integers; ``decoded`` is what they decode
     to, which are the UTF-8 bytes of the text. Special tokens are treated as ordinary text. Null
     and empty texts have no tokens. Other columns and repeated rows pass through; columns named
-    like a result are replaced. Nothing is shuffled.
+    like a result are replaced. Nothing is shuffled, and a task holds one batch of texts at a time.
     """
     codec = Codec(ranks)
     df = without(df, ["ids", "decoded"])
     others = [c for c in df.columns if c != text]
     schema = StructType([*df.select(*others).schema.fields, *StructType.fromDDL("ids binary, decoded binary").fields])
-    byte_characters = [chr(0x100 + b) for b in range(256)]
+    table = {b: chr(0x100 + b) for b in range(256)}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, int] = {}
-        table = dict(enumerate(byte_characters))
-        for batch in small_batches(batches, text):
-            if again := len(known) > REMEMBERED:
-                known = {}
-            words = [_split(t) for t in batch.column(text).fill_null("").to_pylist()]
-            before = len(known)
-            at = np.fromiter((known.setdefault(w, len(known)) for found in words for w in found), np.int32)
-            fresh = [w.encode().decode("latin-1").translate(table) for w in list(known)[before:]]
+        for batch in small_batches(batches, text, BATCH_BYTES):
+            known: dict[str, int] = {}
+            found = []
+            for value in batch.column(text):
+                words = _split(value.as_py() or "")
+                found.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int32, len(words)))
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, (rest := batch.select(others)).schema) as stream:
                 stream.write_batch(rest)
-            columns = [[sink.getvalue().to_pybytes()], [again], [list(map(len, words))], [at], [fresh]]
-            types = [pa.binary(), pa.bool_(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.string())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["rest", "again", "sizes", "at", "fresh"])
+            words = pa.array([w.encode().decode("latin-1").translate(table) for w in known], pa.string())
+            one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
+            columns = [pa.array([sink.getvalue().to_pybytes()], pa.binary()), one(np.array([*map(len, found)], np.int32)), one(np.concatenate(found)), one(words)]
+            yield pa.RecordBatch.from_arrays(columns, names=["rest", "sizes", "places", "words"])
 
     def line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple[np.ndarray, np.ndarray]] = []  # of ids and of bytes: the words' values, and where each ends
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
-            new = []
-            ids, pieces = row.column("ids").flatten(), row.column("pieces").flatten()
-            sizes = ids.value_lengths().to_numpy(zero_copy_only=False)
-            new.append((ids.flatten().to_numpy().astype("<u4"), sizes))
-            sizes = np.array([len(p) for p in pieces.to_pylist()], np.int64)
-            new.append((np.frombuffer(b"".join(pieces.to_pylist()), np.uint8), sizes))
-            if not kept or row.column("again")[0].as_py():
-                kept = [(v[:0], np.zeros(1, np.int64)) for v, _ in new]
-            kept = [(np.concatenate((v, w)), np.concatenate((ends, ends[-1] + np.cumsum(size)))) for (v, ends), (w, size) in zip(kept, new)]
-            texts = np.append(0, np.cumsum(row.column("sizes").flatten().to_numpy()))
-            at = row.column("at").flatten().to_numpy()
-            rest = pa.ipc.open_stream(row.column("rest")[0].as_py()).read_next_batch()
-            out = []
-            for values, ends in kept:
-                values, stops = _gather(values, ends, at)
-                out.append(pa.array([values[a:b].tobytes() for a, b in zip(stops[texts], stops[texts[1:]])], pa.binary()))
+            places = row.column("places").flatten().to_numpy()
+            texts = run_ends(row.column("sizes").flatten().to_numpy())
+            tokens, pieces = row.column("ids").flatten(), row.column("pieces").flatten()
+            data = b"".join(pieces.to_pylist())
+            made = [
+                (tokens.flatten().to_numpy().astype("<u4"), tokens.value_lengths().to_numpy(zero_copy_only=False)),
+                (np.frombuffer(data, np.uint8), pc.binary_length(pieces).to_numpy(zero_copy_only=False))]
+            rest, out = pa.ipc.open_stream(row.column("rest")[0].as_buffer()).read_next_batch(), []
+            for values, size in made:
+                values, stops = gather_runs(values, run_ends(size), places)
+                ends = (stops[texts] * values.itemsize).astype(np.int32)
+                out.append(pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values)]))
             yield pa.RecordBatch.from_arrays([*rest.columns, *out], names=schema.fieldNames())
 
-    chunks = df.mapInArrow(cut, "rest binary, again boolean, sizes array<int>, at array<int>, fresh array<string>")
-    ids = F.transform("fresh", lambda w: codec.ids(codec.encode_word(w)))
-    chunks = chunks.select("rest", "again", "sizes", "at", ids.alias("ids"))
-    chunks = chunks.withColumn("pieces", F.transform("ids", lambda i: codec.decode(i)))
-    return chunks.mapInArrow(line_up, schema)
+    cut_texts = df.mapInArrow(cut, "rest binary, sizes array<int>, places array<int>, words array<string>")
+    encoded = cut_texts.select("rest", "sizes", "places", F.transform("words", lambda w: codec.ids(codec.encode_word(w))).alias("ids"))
+    return encoded.withColumn("pieces", F.transform("ids", codec.decode)).mapInArrow(line_up, schema)
