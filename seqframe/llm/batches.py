@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seqframe.functions.shipping import ship_with_tasks
@@ -51,6 +52,16 @@ def spare_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def set_apart(df: DataFrame, *names: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with the columns ``names`` and all others in a single one, and what brings these back.
+
+    Columns added meanwhile can't clash with the others; they are gone afterwards.
+    """
+    others, packed = [c for c in df.columns if c not in names], spare_name(df, "_others")
+    narrow = df.select(*names, *([F.struct(*others).alias(packed)] if others else []))
+    return narrow, lambda after: after.select(*[F.col(c) if c in names else F.col(packed)[c].alias(c) for c in df.columns])
+
+
 def with_text_columns(df: DataFrame, text: str, ddl: str, start: Callable[[], Callable[[pa.Array], list]]) -> DataFrame:
     """``df`` with the columns named in ``ddl``, computed from the column ``text``.
 

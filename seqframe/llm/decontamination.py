@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqframe.functions.shipping import ship_with_tasks
-from seqframe.llm.batches import with_text_columns, without
+from seqframe.llm.batches import set_apart, with_text_columns, without
 from seqframe.llm.words import ALPHANUMERIC, Vocabulary, Words, cut_words
 
 ship_with_tasks(__name__)
@@ -192,6 +192,7 @@ def contaminated() -> Column:
     return (F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))
 
 
-def remove_contaminated(df: DataFrame, benchmark: DataFrame, **columns: str) -> DataFrame:
+def remove_contaminated(df: DataFrame, benchmark: DataFrame, text: str = "text", **columns: str) -> DataFrame:
     """The rows of ``df`` that are not contaminated, with their own columns."""
-    return find_quotes(df, benchmark, **columns).filter(~contaminated()).select(*df.columns)
+    narrow, whole = set_apart(df, text)
+    return whole(find_quotes(narrow, benchmark, text, **columns).filter(~contaminated()))

@@ -2,8 +2,9 @@
 
 Every line is cut into sentences, and each sentence of some length goes down a tree of fixed
 depth: by its number of words, then by its leading words and, as many steps more, by its closing
-words. Words with digits, and all words between those ends, are variable fields. A leaf is thus a
-template such as ``read <*> comments on ...``, whatever stands in its fields. Rows of figures have
+words. Words with digits are variable fields. The words between those ends may vary too, but not
+altogether: two random samples of them have to agree, which they do as often as the words are the
+same. A leaf is thus a template such as ``read <*> comments on ...``. Rows of figures have
 too few other words to make a template; they are compared in full. Whole lines, and
 runs of short sentences within a line, are templates too, with all their words. Templates found
 in several documents are dropped everywhere but in the first document, so that no text is lost.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seqframe.functions.shipping import ship_with_tasks
-from seqframe.llm.batches import small_batches, with_text_columns, written
+from seqframe.llm.batches import small_batches, spare_name, with_text_columns, written
 from seqframe.llm.words import SPACED, Words, cut_words, mix, run_keys
 
 ship_with_tasks(__name__)
@@ -34,6 +35,8 @@ MIN_LITERALS = 6  # different words without digits at the ends of a template; wi
 PASSAGE_WORDS = 50  # consecutive sentences of so many words are no chance match: two documents suffice
 FIELD = np.uint64(0x5BD1E995)  # stands for a variable field
 
+SAMPLES = np.array([0x9E3779B9, 0x85EBCA6B], np.uint64)  # each draws one of the words between the ends
+
 
 class Sentences(NamedTuple):
     """Sentences of a batch: their words, row and line."""
@@ -81,6 +84,11 @@ def _leaves(keys: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         for at in (start + step, end - 1 - step):
             branch = np.where(step < size, keys[np.clip(at, 0, len(keys) - 1)], np.uint64(0))
             template = mix(template * np.uint64(31) + branch)
+    inner = np.flatnonzero(size > 2 * DEPTH)
+    bounds = np.stack((start[inner] + DEPTH, end[inner] - DEPTH), axis=1).ravel()
+    for seed in SAMPLES if len(inner) else ():
+        sample = np.minimum.reduceat(mix(keys + seed), bounds)[::2]  # the same word comes first in like sentences
+        template[inner] = mix(template[inner] * np.uint64(31) + sample)
     return template
 
 
@@ -216,14 +224,16 @@ def drop_recurring(df: DataFrame, key: str = "doc_id", text: str = "text", min_d
         .groupBy("_id").agg(F.collect_set("_template").alias("_dropped"))
     )
     columns = [c for c in df.columns if c.lower() != "n_dropped"]
-    joined = df.select(*columns, identity.alias("_id")).join(dropped, "_id", "left").drop("_id")
+    own_id, own_dropped = spare_name(df, "_id"), spare_name(df, "_dropped")
+    dropped = dropped.withColumnsRenamed({"_id": own_id, "_dropped": own_dropped})
+    joined = df.select(*columns, identity.alias(own_id)).join(dropped, own_id, "left").drop(own_id)
     schema = StructType([*df.select(*columns).schema.fields, *StructType.fromDDL("n_dropped long").fields])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text):
             texts, lost = batch.column(text).to_pylist(), np.zeros(batch.num_rows, np.int64)
-            some = np.flatnonzero(batch.column("_dropped").is_valid().to_numpy(zero_copy_only=False))
-            for i, new, n in zip(some, *_drop_parts(*(batch.column(c).take(pa.array(some)) for c in (text, "_dropped")))):
+            some = np.flatnonzero(batch.column(own_dropped).is_valid().to_numpy(zero_copy_only=False))
+            for i, new, n in zip(some, *_drop_parts(*(batch.column(c).take(pa.array(some)) for c in (text, own_dropped)))):
                 texts[i], lost[i] = new, n
             out = [pa.array(texts, batch.column(text).type) if c == text else batch.column(c) for c in columns]
             yield pa.RecordBatch.from_arrays([*out, pa.array(lost, pa.int64())], names=schema.fieldNames())

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqframe.functions.shipping import ship_with_tasks
-from seqframe.llm.batches import with_text_columns
+from seqframe.llm.batches import with_text_columns, written
 from seqframe.llm.words import SPACED, cut_words, sequence_keys
 
 ship_with_tasks(__name__)
@@ -100,16 +100,22 @@ def _paths(node, limits: tuple = ()) -> list[Rule]:
     return out
 
 
+def _sample_order(key: str) -> tuple[Column, Column]:
+    """A random order of the keys that is always the same."""
+    return F.xxhash64(F.col(key).cast("string")), F.col(key)
+
+
 def fit_rules(labelled: DataFrame, label: str, key: str, trees: int = 20, depth: int = 3, penalty: float = 0.001, rows: int = TRAINING_ROWS) -> Model:
     """Fit a model on rows with the statistics columns and a 0/1 ``label``.
 
     At most ``rows`` rows are used, those with the smallest hashes of ``key``. Without labels
     the score is 0.5 everywhere, with a single one it is 0.01 or 0.99.
     """
-    sample = labelled.filter(F.col(label).isNotNull()).orderBy(F.xxhash64(F.col(key).cast("string")), key).limit(rows)
+    sample = labelled.filter(F.col(label).isNotNull()).orderBy(*_sample_order(key)).limit(rows)
     sample = sample.select(F.col(label).cast("double").alias("label"), *STATISTICS).persist()
     n, positive = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if positive in (0, n):
+        sample.unpersist()
         return Model(0.0 if not n else 4.6 if positive else -4.6, [])
     vectors = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(sample)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=7, featureSubsetStrategy="onethird").fit(vectors)
@@ -131,7 +137,9 @@ def score_quality(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
     through; columns named like a result are replaced.
     """
     marks = labels.select(F.col(key).alias("_key"), F.col(label).alias("_label")).filter(F.col("_label").isNotNull())
-    known = df.filter(learn) if learn is not None else df
-    known = known.select(key, text).join(marks, F.col(key) == F.col("_key")).drop("_key")
+    known = (df.filter(learn) if learn is not None else df).select(key)
+    # Choose the rows by their keys alone; only then are their texts fetched.
+    chosen = known.join(marks, F.col(key) == F.col("_key")).orderBy(*_sample_order("_key")).limit(TRAINING_ROWS).select("_key", "_label").distinct()
+    known = df.select(key, text).join(F.broadcast(written(chosen, "quality-sample")), F.col(key) == F.col("_key")).drop("_key")
     model = fit_rules(text_statistics(known, text), "_label", key)
     return text_statistics(df, text).withColumn("score", model.score())
