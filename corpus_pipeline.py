@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seqframe.llm import byte_pairs, decontamination, line_templates, near_duplicates, quality_rules
-from seqframe.llm.batches import written
+from seqframe.llm.batches import set_apart, written
 from seqframe.llm.queries import tokenizer_path
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose probability of being good text is under 0.3."""
+    """Drop documents whose probability of being good text is under 0.3.
+
+    Null and empty texts are judged as texts without words; all columns stay as they are.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return quality_rules.score_quality(docs, labels).filter("score >= 0.3").select(*docs.columns)
+    narrow, whole = set_apart(docs, "doc_id", "text")
+    return whole(quality_rules.score_quality(narrow, labels).filter("score >= 0.3"))
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,10 +33,16 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"))
-    copies = groups.filter("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the first document of each group of near copies.
+
+    Repeated rows stay once. Documents without words or without an id all stay.
+    """
+    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text")).groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.bool_or(F.col("component_id") != F.col("doc_id")).alias("copy"))
+    found = written(groups.filter("doc_id is not null and (copy or rows > 1)"), "copies")
+    once = docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    repeated = docs.join(found.filter("not copy").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(repeated).select(*docs.columns)
 
 
 def remove_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
