@@ -15,13 +15,20 @@ from seqframe.functions.shipping import ship_with_tasks
 ship_with_tasks(__name__)
 
 NEVER = np.int32(2**31 - 1)
+BLOCK = 1 << 18  # values gathered at a time
 
 
 def gather_runs(values: np.ndarray, ends: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The runs ``at`` of ``values`` one after the other, and where each ends; run i ends at ends[i + 1]."""
     size = ends[at + 1] - ends[at]
-    stop = np.cumsum(size)
-    return values[np.arange(stop[-1] if len(stop) else 0) + np.repeat(ends[at] - stop + size, size)], np.append(0, stop)
+    stops = run_ends(size)
+    out = np.empty(stops[-1], values.dtype)
+    # In blocks, as the places to read from take many times the room of the values.
+    blocks = np.unique(np.append(np.searchsorted(stops, np.arange(0, stops[-1], BLOCK)), len(at)))
+    for lo, hi in zip(blocks, blocks[1:]):
+        shift = np.repeat(ends[at[lo:hi]] - stops[lo:hi], size[lo:hi])
+        out[stops[lo] : stops[hi]] = values[np.arange(stops[lo], stops[hi]) + shift]
+    return out, stops
 
 
 def run_ends(size: np.ndarray) -> np.ndarray:
