@@ -17,7 +17,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seqframe.functions.shipping import ship_with_tasks
@@ -26,7 +27,9 @@ from seqframe.llm.words import SPACED, Words, cut_words, mix, sequence_keys
 
 ship_with_tasks(__name__)
 
-FREQUENT = 200_000  # the most frequent shingles, whose counts are broadcast
+COUNTER_BITS = 20  # 2**20 counters tell widespread shingles from rare ones; they are broadcast
+KEY_BLOCKS = 1 << 19  # 64-bit blocks of the broadcast filter that tells which texts are needed
+PAIRS_PER_COPY = 64  # pairs that share one copy of a text
 STAR_ROUNDS = 1
 PARTS = 16  # of the shingle range, for the suffix filter
 
@@ -53,43 +56,59 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return keys[new], np.searchsorted(row[new], np.arange(len(column) + 1))
 
 
-def _frequent_shingles(df: DataFrame, text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles and their counts.
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    """The counter that each shingle is counted in."""
+    return (mix(shingles) >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
-    Counted are shingles that repeat within a few megabytes of text. That finds the widespread
-    ones; any other order of the rest is as right, since all sets are put in the same one.
+
+def _shingle_counts(df: DataFrame, text: str, size: int) -> np.ndarray:
+    """In how many texts of the whole corpus the shingles of each counter occur.
+
+    A counter is shared by many shingles, but one that is widespread stands out at every size of
+    the corpus. Tasks add up their own counters; these are added in two steps, so that no task
+    holds those of all others.
     """
+    slices = 64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text, 16 << 20):
-            keys, counts = np.unique(shingle_sets(batch.column(text), size)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([keys[counts > 2].view(np.int64), counts[counts > 2]], names=["shingle", "n"])
-
-    counts = df.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas().sort_values("shingle", key=lambda x: x.to_numpy().view(np.uint64))
-    return top["shingle"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in small_batches(batches, text):
+            total += np.bincount(_counter(shingle_sets(batch.column(text), size)[0]), minlength=len(total))
+        if total.any():
+            task = TaskContext.get().partitionId() % 1024
+            parts = [np.minimum(x, 2**32 - 1).astype(np.uint32).tobytes() for x in np.split(total, slices)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(slices)), pa.array(np.full(slices, task)), pa.array(parts)], names=["slice", "task", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros((1 << COUNTER_BITS) // slices, np.int64)
+        for part in table["counts"]:
+            total += np.frombuffer(part.as_buffer(), np.uint32)
+        return table.slice(0, 1).set_column(2, "counts", pa.array([np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()]))
+
+    schema = "slice long, task long, counts binary"
+    counts = df.select(text).mapInArrow(count, schema).groupBy("slice", "task").applyInArrow(add, schema).groupBy("slice").applyInArrow(add, schema)
+    total = np.zeros((slices, (1 << COUNTER_BITS) // slices), np.uint32)
+    for row in counts.collect():  # one row for each slice
+        total[row["slice"]] = np.frombuffer(row["counts"], np.uint32)
+    return total.ravel()
 
 
 def _lists(values: np.ndarray, rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(rows.astype(np.int32), pa.array(values))
 
 
-def _with_sets(df: DataFrame, text: str, size: int, percent: int, frequent) -> DataFrame:
+def _with_sets(df: DataFrame, text: str, size: int, percent: int, counters) -> DataFrame:
     """Add each text's number of shingles, a digest of the set, its prefix and its spread."""
 
     def start():
-        common, counts = frequent.value
+        totals = counters.value
 
         def compute(column: pa.Array) -> list:
             keys, rows = shingle_sets(column, size)
             n, row = np.diff(rows), np.repeat(np.arange(len(rows) - 1), np.diff(rows))
             sums = [np.append(np.uint64(0), np.cumsum(mix(keys ^ np.uint64(salt)))) for salt in (0, 0x9E3779B9)]
             digests = [(s[rows[1:]] - s[rows[:-1]]).view(np.int64) for s in sums]
-            count = np.zeros(len(keys), np.int64)
-            if len(common):
-                at = np.minimum(np.searchsorted(common, keys), len(common) - 1)
-                count = np.where(common[at] == keys, counts[at], 0)
-            ordered = keys[np.lexsort([keys, count, row])]  # rarest first
+            ordered = keys[np.lexsort([keys, totals[_counter(keys)], row])]  # rarest first
             length = np.where(n > 0, n - (percent * n + 99) // 100 + 1, 0)
             inside = np.arange(len(keys)) - rows[row] < length[row]
             part = (keys >> np.uint64(60)).astype(np.int64)
@@ -124,6 +143,31 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
 
 
+def _needed_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``_key`` is in ``wanted``, once each.
+
+    A broadcast filter of bounded size drops nearly all other texts before any are shuffled. If
+    very many keys are wanted it lets more texts pass; the join after it is exact.
+    """
+    block = F.pmod(F.xxhash64("_key"), F.lit(KEY_BLOCKS)).alias("_block")
+    bit: Column = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64("_key", F.lit(1)), F.lit(64)).cast("int"))
+    bits = wanted.groupBy(block).agg(F.bit_or(bit).alias("_bits"))
+    likely = docs.select("*", block).join(F.broadcast(bits), "_block").filter(F.col("_bits").bitwiseAND(bit) != 0)
+    return likely.select("_key", "_text").join(wanted, "_key", "left_semi").dropDuplicates(["_key"])
+
+
+def _with_text(pairs: DataFrame, texts: DataFrame, side: str) -> DataFrame:
+    """Add the text of one side of each pair as ``_a`` or ``_b``.
+
+    A text in many pairs is copied, so that its pairs are spread over many tasks.
+    """
+    copies = pairs.groupBy(side).agg(F.ceil(F.count("*") / PAIRS_PER_COPY).cast("int").alias("_copies")).filter("_copies > 1")
+    copied = texts.withColumnsRenamed({"_key": side, "_text": f"_{side}"}).join(copies, side, "left")
+    copied = copied.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.coalesce("_copies", F.lit(1)) - 1))).drop("_copies")
+    spread = pairs.join(copies, side, "left").withColumn("_copy", F.pmod(F.xxhash64("a", "b"), F.coalesce("_copies", F.lit(1))).cast("int")).drop("_copies")
+    return spread.join(copied, [side, "_copy"]).drop("_copy")
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose whole sets are as similar as wanted.
 
@@ -131,8 +175,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     """
     pairs = written(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("_key")).distinct()
-    texts = docs.join(wanted, "_key", "left_semi").dropDuplicates(["_key"])
-    sides = [texts.select(F.col("_key").alias(c), F.col("_text").alias(f"_{c}")) for c in ("a", "b")]
+    texts = written(_needed_texts(docs, wanted), "pair-texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "_a"):
@@ -141,7 +184,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
             similar = 100 * shared >= percent * (np.diff(l) + np.diff(r) - shared)
             yield batch.select(["a", "b"]).filter(pa.array(similar))
 
-    return pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "_a", "_b").mapInArrow(verify, "a long, b long")
+    both = _with_text(_with_text(pairs, texts, "a"), texts, "b")
+    return both.select("a", "b", "_a", "_b").mapInArrow(verify, "a long, b long")
 
 
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -155,8 +199,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", size
     other; rows with a null key stay alone, with a null component.
     """
     docs = df.select(F.col(key).cast("long").alias("_key"), F.col(text).alias("_text"))
-    frequent = df.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, "_text", size))
-    rows = written(_with_sets(docs, "_text", size, percent, frequent).drop("_text"), "shingle-prefixes")
+    counters = df.sparkSession.sparkContext.broadcast(_shingle_counts(docs, "_text", size))
+    rows = written(_with_sets(docs, "_text", size, percent, counters).drop("_text"), "shingle-prefixes")
     same = ["_digest", "_digest2", "n_shingles"]
     entries = written(
         rows.filter("n_shingles > 0 and _key is not null").groupBy(*same)

@@ -226,3 +226,13 @@ def test_encoding_fails_if_tokens_decode_to_another_text(spark, odd, monkeypatch
     monkeypatch.setattr(byte_pairs, "encode_texts", lambda *a: encode(*a).withColumn("decoded", F.lit(b"Hello")))
     with pytest.raises(Exception, match="decode to the text of document"):
         corpus_pipeline.encode(spark, docs, "").collect()
+
+
+def test_large_group_of_near_copies_is_one_component(spark):
+    """Made-up texts: 300 that differ from a common one in a word each, and 50 that share only a passage."""
+    common = [f"w{i}" for i in range(120)]
+    near = [(i, " ".join(common[:60] + [f"own{i}"] + common[61:])) for i in range(300)]
+    passage = " ".join(common[:20])
+    others = [(1000 + i, passage + " " + " ".join(f"x{i}y{j}" for j in range(60))) for i in range(50)]
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark.createDataFrame(near + others, "doc_id long, text string")).collect()}
+    assert found == {i: 0 for i, _ in near} | {i: i for i, _ in others}
