@@ -2,9 +2,10 @@
 
 The filter stores no counts, only members: an n-gram seen ``n`` times is entered once for every
 level up to the logarithm of ``n``. A count is read by probing level after level until one is
-missing. The filter holds every n-gram and grows with the text. It is cut into segments by the
-n-grams' keys; each is built in one task and probed in one, for the n-grams of all texts that
-fall into it. Probabilities are smoothed from the counts of a word, the word before it, and the pair.
+missing. The filter holds every pair of words and grows with the text, so it is cut into segments;
+each is built in one task and probed in one. What is frequent is broadcast and looked up where the
+text is: no more than a fixed number of words and pairs, which hold most of all tokens. Only the
+keys of the other tokens travel to the segments, and one partial sum for each text comes back.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seqframe.functions.shipping import ship_with_tasks
-from seqframe.llm.batches import small_batches, with_text_columns, without, written
+from seqframe.llm.batches import small_batches, written
 from seqframe.llm.words import SPACED, cut_words, mix
 
 ship_with_tasks(__name__)
@@ -30,7 +32,8 @@ END = np.uint64(0xE0D)  # stands for the end of a text, and for what precedes it
 MIN_SEGMENTS = 64
 SEGMENT_TEXT = 16 << 20  # bytes of text for each segment of the filter
 ENTRY_BITS = 10  # filter bits for each entry
-COMMON_WORDS = 200_000  # exact counts that are broadcast; those of other words are joined
+COMMON_WORDS = 200_000  # the most frequent words, whose counts are broadcast
+COMMON_PAIRS = 1 << 19  # pairs that hold more than this part of all tokens are broadcast, too
 COUNTED_TOKENS = 2_000_000  # tokens that a task counts at a time
 PRIOR = 200.0  # weight of a word's own frequency against its frequency after the word before
 
@@ -55,9 +58,35 @@ def levels(counts: np.ndarray) -> np.ndarray:
     return 1 + np.floor(2 * np.log2(counts) + 1e-9).astype(np.int64)
 
 
-def by_segment(keys: np.ndarray, segments: int) -> np.ndarray:
-    """Where each segment begins in sorted keys, and the end."""
-    return np.searchsorted((keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32), np.arange(segments + 1, dtype=np.uint64)).astype(np.int32)
+def segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
+    """The segment of the filter that keys belong to."""
+    return (keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
+
+
+def look_up(keys: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are in a table of sorted keys and counts, and their counts (0 for the others)."""
+    known, counts = table
+    if not len(known):
+        return np.zeros(len(keys), bool), np.zeros(len(keys), np.int64)
+    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    found = known[at] == keys
+    return found, np.where(found, counts[at], 0)
+
+
+def sorted_table(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """``key`` and ``n`` of a table as arrays, sorted by the keys as unsigned numbers."""
+    keys = table["key"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], table["n"].to_numpy()[order]
+
+
+def pair_places(tokens: np.ndarray, common: np.ndarray, segments: int) -> np.ndarray:
+    """Segment (upper half) and key within it (lower half) of each token's pair.
+
+    Pairs that end with a rare word are filed with that word, so that both are found together.
+    """
+    pairs = pair_keys(tokens)
+    return segment_of(np.where(common, pairs, tokens), segments) << np.uint64(32) | pairs & np.uint64(0xFFFFFFFF)
 
 
 def short_keys(keys: np.ndarray) -> np.ndarray:
@@ -107,43 +136,62 @@ class Totals(NamedTuple):
     twice: int
 
 
-def count_ngrams(df: DataFrame, text: str, segments: int) -> DataFrame:
-    """Each segment of the filter with all words and pairs that fall into it, and the words' exact counts."""
+def _counted(batches: Iterator[pa.RecordBatch], keys_of) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Distinct keys of some million tokens at a time, with their counts in training and in all texts."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for batch in small_batches(batches, "text"):
+        tokens, rows = token_stream(batch.column("text"))
+        learn = batch.column("learn").to_numpy(zero_copy_only=False).astype(bool)
+        held.append((keys_of(tokens), np.repeat(learn, np.diff(rows))))
+        if sum(len(k) for k, _ in held) > COUNTED_TOKENS:
+            yield _distinct(held)
+            held.clear()
+    if held:
+        yield _distinct(held)
+
+
+def _distinct(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys, at, total = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True, return_counts=True)
+    return keys, np.bincount(at, np.concatenate([x for _, x in held]), len(keys)).astype(np.int64), total
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """``key`` of every word, its count ``n`` in training and ``total`` in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            for size, parts in enumerate(zip(*held), 1):
-                keys, n = np.unique(np.concatenate(parts), return_counts=True)
-                at = by_segment(keys, segments)
-                lists = lambda x: pa.ListArray.from_arrays(at, pa.array(x))
-                words = lists(keys.view(np.int64)) if size == 1 else pa.nulls(segments, pa.list_(pa.int64()))
-                pairs = lists(short_keys(keys)) if size == 2 else pa.nulls(segments, pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(segments)), words, pairs, lists(n)], names=["segment", "words", "pairs", "n"])
-            held.clear()
+        for keys, n, total in _counted(batches, lambda tokens: tokens):
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n), pa.array(total)], names=["key", "n", "total"])
+
+    counts = texts.mapInArrow(count, "key long, n long, total long")
+    return written(counts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("total").alias("total")), "word-counts")
+
+
+def _by_segment(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The segments that sorted places lie in, and where each begins, and the end."""
+    segment = places >> np.uint64(32)
+    starts = np.flatnonzero(np.append(True, segment[1:] != segment[:-1])) if len(places) else np.zeros(0, np.int64)
+    return segment[starts].astype(np.int64), np.append(starts, len(places)).astype(np.int32)
+
 
-        for batch in small_batches(batches, text):
-            tokens, _ = token_stream(batch.column(text))
-            held.append((tokens, pair_keys(tokens)))
-            if sum(len(t) for t, _ in held) > COUNTED_TOKENS:
-                yield from flush()
-        yield from flush()
+def build_segments(texts: DataFrame, common, segments: int, tokens: int) -> DataFrame:
+    """The filter's segments with all pairs of the training texts, and the pairs that are frequent."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for places, n, total in _counted(batches, lambda t: pair_places(t, look_up(t, common.value)[0], segments)):
+            segment, at = _by_segment(places)
+            lists = [pa.ListArray.from_arrays(at, pa.array(x.astype(np.int32))) for x in (n, total)]
+            yield pa.RecordBatch.from_arrays([pa.array(segment), pa.ListArray.from_arrays(at, pa.array(short_keys(places))), *lists], names=["segment", "pairs", "n", "total"])
 
     def build(table: pa.Table) -> pa.Table:
-        found = []
-        for name in ("words", "pairs"):
-            part = table.filter(pc.is_valid(table[name]))
-            keys, at = np.unique(pc.list_flatten(part[name]).to_numpy(), return_inverse=True)
-            found.append((keys, np.bincount(at, pc.list_flatten(part["n"]).to_numpy(), len(keys)).astype(np.int64)))
-        (words, n), (pairs, pair_n) = found
-        keys = np.append(short_keys(words.view(np.uint64)), pairs).view(np.uint32).astype(np.int64)
-        ngrams = build_filter(pa.table({"key": keys, "n": np.append(n, pair_n)}))
-        row = [table["segment"][0].as_py()], [ngrams.blocks.tobytes()], [words], [n]
-        return pa.table([pa.array(x, t) for x, t in zip(row, (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())))], names=["segment", "blocks", "words", "n"])
+        keys, at = np.unique(pc.list_flatten(table["pairs"]).to_numpy().view(np.uint32), return_inverse=True)
+        n, total = (np.bincount(at, pc.list_flatten(table[c]).to_numpy(), len(keys)).astype(np.int64) for c in ("n", "total"))
+        segment, often = table["segment"][0].as_py(), total * COMMON_PAIRS > tokens
+        blocks = build_filter(pa.table({"key": keys[n > 0].astype(np.int64), "n": n[n > 0]})).blocks.tobytes()
+        row = [segment], [blocks], [keys[often].astype(np.int64) | segment << 32], [n[often]]
+        return pa.table([pa.array(x, t) for x, t in zip(row, (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64())))], names=["segment", "blocks", "key", "n"])
 
-    counts = df.select(text).mapInArrow(count, "segment long, words array<long>, pairs array<int>, n array<long>")
-    return written(counts.groupBy("segment").applyInArrow(build, "segment long, blocks binary, words array<long>, n array<long>"), "ngram-filter")
+    counts = texts.mapInArrow(count, "segment long, pairs array<int>, n array<int>, total array<int>")
+    return written(counts.groupBy("segment").applyInArrow(build, "segment long, blocks binary, key array<long>, n array<long>"), "pair-filter")
 
 
 def build_filter(counts: pa.Table | DataFrame) -> Filter:
@@ -156,105 +204,135 @@ def build_filter(counts: pa.Table | DataFrame) -> Filter:
     return Filter(blocks)
 
 
-def ngram_keys(tokens: np.ndarray) -> np.ndarray:
-    """The distinct words and pairs of texts, sorted."""
-    return np.unique(np.concatenate([tokens, pair_keys(tokens)]))
-
+def word_probabilities(count: np.ndarray, totals: Totals) -> np.ndarray:
+    """Probability of words by their own counts.
 
-def probe_filter(ngrams: DataFrame, probes: DataFrame) -> DataFrame:
-    """``probes`` (``chunk``, ``segment``, ``keys``) with the keys' ``levels`` in their place."""
+    The words never seen in training count as one word; they get the mass that discounting takes
+    from the seen ones, as their frequency on new text is close to that of words seen once.
+    """
+    discount = totals.once / max(totals.once + 2 * totals.twice, 1) if totals.once else 0.5
+    return np.where(count > 0, count - discount, discount * totals.words + 1) / (totals.tokens + 1)
 
-    def probe(ngrams: pa.Table, probes: pa.Table) -> pa.Table:
-        probes = probes.combine_chunks()
-        keys = pc.list_flatten(probes["keys"]).to_numpy().view(np.uint32).astype(np.uint64)
-        found = np.zeros(len(keys), np.int8)
-        if ngrams.num_rows:
-            found = Filter(np.frombuffer(ngrams["blocks"][0].as_py(), np.uint64)).levels(keys)
-        at = np.append(0, np.cumsum(pc.list_value_length(probes["keys"]).to_numpy())).astype(np.int32)
-        return pa.table({"chunk": probes["chunk"], "segment": probes["segment"], "levels": pa.ListArray.from_arrays(at, pa.array(found))})
 
-    pairs = ngrams.select("segment", "blocks").groupBy("segment").cogroup(probes.groupBy("segment"))
-    return pairs.applyInArrow(probe, "chunk long, segment long, levels array<tinyint>")
+PROBES = "array<struct<segment: long, pairs: array<int>, levels: array<tinyint>, places: array<int>, words: array<long>>>"
 
 
-def log_probabilities(tokens: np.ndarray, level: np.ndarray, totals: Totals) -> np.ndarray:
-    """log10 of each token's probability after the token before it, from the levels of ``ngram_keys``.
+def _score_frequent(texts: DataFrame, common, frequent, totals: Totals, segments: int) -> DataFrame:
+    """Add up what the broadcast counts tell, and list what must be looked up in the filter.
 
-    The words never seen in training count as one word; they get the mass that discounting takes
-    from the seen ones, as their frequency on new text is close to that of words seen once.
+    The probability of a word after another is ``(pair + PRIOR * alone) / (before + PRIOR)``. Each
+    token precedes one other (the end of a text stands before its first word), so the logarithms of
+    the denominators are summed over the tokens themselves, and no lookup needs two words' counts.
     """
-    discount = totals.once / max(totals.once + 2 * totals.twice, 1) if totals.once else 0.5
-    unseen = (discount * totals.words + 1) / (totals.tokens + 1)
-    keys, counts = ngram_keys(tokens), counts_at(level)
-    count, both = (counts[np.searchsorted(keys, k)] for k in (tokens, pair_keys(tokens)))
-    alone = np.where(count > 0, (count - discount) / (totals.tokens + 1), unseen)
-    before = np.concatenate((counts[np.searchsorted(keys, [END])], count[:-1]))
-    both = np.minimum(np.where(count > 0, both, 0), before)
-    return np.log10((both + PRIOR * alone) / (before + PRIOR))
-
 
-def score_texts(df: DataFrame, key: str = "doc_id", text: str = "text", learn: Column | None = None) -> DataFrame:
-    """Add ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` to every row.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = count(TaskContext.get().partitionId() << 32)
+        for batch in small_batches(batches, "text"):
+            tokens, rows = token_stream(batch.column("text"))
+            size = batch.num_rows
+            row = np.repeat(np.arange(size), np.diff(rows))
+            known, n = look_up(tokens, common.value)
+            places = pair_places(tokens, known, segments)
+            often, both = look_up(places, frequent.value)
+            here = known & often
+            score = np.bincount(row[here], np.log10(np.where(n > 0, both, 0) + PRIOR * word_probabilities(n, totals))[here], size)
+            score -= np.bincount(row[known], np.log10(n[known] + PRIOR), size)
+            logs = np.bincount(row[known], np.log10(n[known] + 1.0), size)
+
+            away = np.flatnonzero(~here)
+            away = away[np.argsort(places[away] >> np.uint64(32), kind="stable")]
+            segment, at = _by_segment(places[away])
+            level = np.where(known, np.where(n > 0, levels(np.maximum(n, 1)), 0), -1)[away].astype(np.int8)  # -1: a rare word
+            rare = np.append(0, np.cumsum(level < 0)).astype(np.int32)[at]
+            lists = [pa.ListArray.from_arrays(at, pa.array(x)) for x in (short_keys(places[away]), level, row[away].astype(np.int32))]
+            lists.append(pa.ListArray.from_arrays(rare, pa.array(tokens[away[level < 0]].view(np.int64))))
+            probes = pa.StructArray.from_arrays([pa.array(segment), *lists], names=["segment", "pairs", "levels", "places", "words"])
+            probes = pa.ListArray.from_arrays(np.append(0, np.full(size, len(segment))).astype(np.int32), probes)  # with the first row
+            new = [np.diff(rows), np.bincount(row[known & (n > 0)], minlength=size), logs, score, np.full(size, next(chunks)), np.arange(size, dtype=np.int32)]
+            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, new), probes], names=schema.fieldNames())
+
+    schema = StructType([texts.schema["row"], *StructType.fromDDL(f"n_tokens long, known long, logs double, score double, chunk long, place int, probes {PROBES}").fields])
+    return written(texts.select("row", "text").mapInArrow(run, schema), "text-scores")
+
+
+def _score_others(scored: DataFrame, filters: DataFrame, rare: DataFrame, totals: Totals) -> DataFrame:
+    """Partial sums of each text (``chunk``, ``place``) for the tokens looked up in the filter."""
+    probes = scored.filter(F.size("probes") > 0).select("chunk", F.inline("probes"))
+    found = filters.select("segment", "blocks", F.lit(None).cast("array<long>").alias("words"), F.lit(None).cast("array<long>").alias("n"))
+    words = rare.groupBy("segment").agg(F.collect_list("key").alias("words"), F.collect_list("n").alias("n"))
+    found = found.unionByName(words.select("segment", F.lit(None).cast("binary").alias("blocks"), "words", "n"))
+
+    def probe(found: pa.Table, probes: pa.Table) -> pa.Table:
+        flat = lambda c: pc.list_flatten(probes[c]).to_numpy()
+        level, place = flat("levels"), flat("places")
+        blocks = found["blocks"].drop_null()
+        both = np.zeros(len(level))
+        if len(blocks):
+            both = Filter(np.frombuffer(blocks[0].as_buffer(), np.uint64)).counts(flat("pairs").view(np.uint32).astype(np.uint64))
+        n, other = counts_at(np.maximum(level, 0)), level < 0
+        words = pa.table({"key": pc.list_flatten(found["words"]), "n": pc.list_flatten(found["n"])})
+        n[other] = look_up(flat("words").view(np.uint64), sorted_table(words))[1]
+        score = np.log10(np.where(n > 0, both, 0) + PRIOR * word_probabilities(n, totals)) - np.where(other, np.log10(n + PRIOR), 0)
+        part = np.repeat(np.arange(probes.num_rows), pc.list_value_length(probes["places"]).to_numpy())
+        starts = np.flatnonzero(np.append(True, (np.diff(part) != 0) | (np.diff(place) != 0)))  # places are sorted in each part
+        sums = [np.add.reduceat(x, starts) for x in (score, np.where(other, np.log10(n + 1), 0), (other & (n > 0)).astype(np.int64))]
+        at = np.searchsorted(part[starts], np.arange(probes.num_rows + 1)).astype(np.int32)
+        return pa.table([probes["chunk"], *[pa.ListArray.from_arrays(at, pa.array(x)) for x in (place[starts], *sums)]], names=names)
+
+    def add(table: pa.Table) -> pa.Table:
+        place, *sums = (pc.list_flatten(table[c]).to_numpy() for c in names[1:])
+        places, at = np.unique(place, return_inverse=True)
+        sums = [np.bincount(at, x, len(places)) for x in sums]
+        return pa.table([np.full(len(places), table["chunk"][0].as_py()), places, *sums[:2], sums[2].astype(np.int64)], names=names)
+
+    def probe_all(found: pa.Table, probes: pa.Table) -> pa.Table:
+        return probe(found, probes) if probes.num_rows else pa.table({c: pa.array([], t) for c, t in zip(names, types)})
+
+    names = ["chunk", "place", "more_score", "more_logs", "more_known"]
+    types = [pa.int64(), *map(pa.list_, (pa.int32(), pa.float64(), pa.float64(), pa.int64()))]
+    parts = found.groupBy("segment").cogroup(probes.groupBy("segment")).applyInArrow(
+        probe_all, "chunk long, place array<int>, more_score array<double>, more_logs array<double>, more_known array<long>")
+    return parts.groupBy("chunk").applyInArrow(add, "chunk long, place int, more_score double, more_logs double, more_known long")
+
+
+def score_texts(df: DataFrame, text: str = "text", learn: Column | None = None) -> DataFrame:
+    """``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every row.
 
     The model learns from the rows for which ``learn`` holds (all by default). Tokens are words
     split at white space, A-Z lower-cased, and one end for each text; null and empty texts have
     just the end. ``n_known`` counts the tokens seen in training, ``train_tokens`` is the size of
     the training text. ``base_score`` is the log10 probability of the text under exact word counts
     with one added to each; ``score`` is that of the bigram model. Without training text all words
-    are new. Other columns and repeated rows pass through; columns named like a result are replaced.
-
-    Every word's exact count is used: those of the most frequent words are broadcast, the others
-    are joined to the few tokens that need them.
+    are new. Repeated rows and all columns but the text pass through, whatever their names; columns
+    named like a result are replaced.
     """
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    df = without(df, added)
+    kept = [c for c in df.columns if c != text and c.lower() not in added]
     segments = max(MIN_SEGMENTS, (df.agg(F.sum(F.octet_length(text))).first()[0] or 0) // SEGMENT_TEXT)
-    ngrams = count_ngrams(df.filter(learn) if learn is not None else df, text, segments)
-    words = ngrams.select(F.inline(F.arrays_zip(F.col("words").alias("key"), "n")))
+    row = F.struct(*kept) if kept else F.struct(F.lit(0).alias("none"))
+    texts = df.select(row.alias("row"), F.col(text).alias("text"), F.coalesce(F.lit(True) if learn is None else learn, F.lit(False)).alias("learn"))
+
+    words = count_words(texts.select("text", "learn"))
     one = lambda c: F.coalesce(F.sum(F.when(c, 1)), F.lit(0))
-    totals = Totals(*words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), one(F.col("n") == 1), one(F.col("n") == 2)).first())
+    *learned, tokens = words.agg(F.coalesce(F.sum("n"), F.lit(0)), one(F.col("n") > 0), one(F.col("n") == 1), one(F.col("n") == 2), F.coalesce(F.sum("total"), F.lit(0))).first()
+    totals = Totals(*learned)
     context = df.sparkSession.sparkContext
-    top = words.orderBy(F.desc("n"), "key").limit(COMMON_WORDS).select("key", "n").toArrow()
-    order = np.argsort(top["key"].to_numpy().view(np.uint64))
-    common = context.broadcast((top["key"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order]))
-
-    def start():
-        known, known_counts = common.value
-        chunks = count(TaskContext.get().partitionId() << 32)
-
-        def compute(column: pa.Array) -> list:
-            tokens, rows = token_stream(column)
-            row = np.repeat(np.arange(len(column)), np.diff(rows))
-            at = np.minimum(np.searchsorted(known, tokens), max(len(known) - 1, 0))
-            found = known[at] == tokens if len(known) else np.zeros(len(tokens), bool)
-            logs = np.log10(known_counts[at[found]] + 1.0) if len(known) else np.zeros(0)
-            rare = pa.array(tokens[~found].view(np.int64))
-            lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(np.bincount(row[~found], minlength=len(column)))).astype(np.int32), rare)
-            keys = ngram_keys(tokens)
-            probes = pa.ListArray.from_arrays(by_segment(keys, segments), pa.array(short_keys(keys)))
-            probes = pa.ListArray.from_arrays(np.append(0, np.full(len(column), segments)).astype(np.int32), probes)  # with the first row
-            chunk = np.full(len(column), next(chunks))
-            return [np.diff(rows), np.bincount(row[found], minlength=len(column)), np.bincount(row[found], logs, len(column)), lists, chunk, probes]
-
-        return compute
-
-    scored = with_text_columns(df, text, "n_tokens long, _known long, _logs double, _rare array<long>, _chunk long, _probes array<array<int>>", start)
-    scored = written(scored.withColumn("_row", F.monotonically_increasing_id()), "text-scores")
-    rare = scored.select("_row", F.explode("_rare").alias("key")).join(words.select("key", "n"), "key")
-    rare = rare.groupBy("_row").agg(F.count("*").alias("_more"), F.sum(F.log10(F.col("n") + 1)).alias("_more_logs"))
-    probes = scored.filter(F.size("_probes") > 0).select(F.col("_chunk").alias("chunk"), F.posexplode("_probes").alias("segment", "keys"))
-    found = probe_filter(ngrams, probes.withColumn("segment", F.col("segment").cast("long")))
-
-    def score(texts: pa.Table, found: pa.Table) -> pa.Table:
-        tokens, rows = token_stream(texts["text"].combine_chunks())
-        level = pc.list_flatten(found.sort_by("segment")["levels"]).to_numpy()
-        sums = np.add.reduceat(log_probabilities(tokens, level, totals), rows[:-1])
-        return pa.table({"_row": texts["_row"], "score": sums})
-
-    texts = scored.select(F.col("_chunk").alias("chunk"), "_row", F.col(text).alias("text"))
-    scores = texts.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(score, "_row long, score double")
-    zero = lambda c: F.coalesce(c, F.lit(0))
-    return scored.join(rare, "_row", "left").join(scores, "_row").select(
-        *df.columns, "n_tokens", (F.col("_known") + zero("_more")).alias("n_known"), F.lit(totals.tokens).cast("long").alias("train_tokens"),
-        (F.col("_logs") + zero("_more_logs") - F.col("n_tokens") * F.log10(F.lit(float(totals.tokens + totals.words + 1)))).alias("base_score"), "score",
+    top = words.orderBy(F.desc("total"), "key").limit(COMMON_WORDS).select("key", "n", "total").toArrow()
+    common = context.broadcast(sorted_table(top))
+    rare = words.limit(0)
+    if top.num_rows == COMMON_WORDS:
+        key, least = top["key"][-1].as_py(), top["total"][-1].as_py()
+        rare = words.filter((F.col("total") < least) | ((F.col("total") == least) & (F.col("key") > key)))
+    upper = F.call_function("shiftrightunsigned", F.col("key"), F.lit(32))
+    rare = rare.filter("n > 0").select(F.call_function("shiftrightunsigned", upper * F.lit(segments), F.lit(32)).alias("segment"), "key", "n")
+
+    filters = build_segments(texts.select("text", "learn"), common, segments, tokens)
+    frequent = context.broadcast(sorted_table(filters.select(F.inline(F.arrays_zip("key", "n"))).toArrow()))
+    scored = _score_frequent(texts, common, frequent, totals, segments)
+    more = _score_others(scored, filters, rare, totals)
+    sum_of = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
+    return scored.drop("probes").join(more, ["chunk", "place"], "left").select(
+        *[F.col("row").getField(c).alias(c) for c in kept], "n_tokens", sum_of("known", "more_known").alias("n_known"), F.lit(totals.tokens).cast("long").alias("train_tokens"),
+        (sum_of("logs", "more_logs") - F.col("n_tokens") * F.log10(F.lit(float(totals.tokens + totals.words + 1)))).alias("base_score"),
+        sum_of("score", "more_score").alias("score"),
     )

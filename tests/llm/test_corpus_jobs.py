@@ -236,3 +236,24 @@ def test_large_group_of_near_copies_is_one_component(spark):
     others = [(1000 + i, passage + " " + " ".join(f"x{i}y{j}" for j in range(60))) for i in range(50)]
     found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(spark.createDataFrame(near + others, "doc_id long, text string")).collect()}
     assert found == {i: 0 for i, _ in near} | {i: i for i, _ in others}
+
+
+def test_scores_equal_the_formula_with_rare_words_and_clashing_columns(spark, monkeypatch):
+    """Made-up texts; only two words and the most frequent pairs are broadcast, the rest goes through the filter."""
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 2)
+    monkeypatch.setattr(language_model, "COMMON_PAIRS", 8)
+    texts = ["a b a b a c", "a b d", "new a b", None, "e e e e f", "a b a b a c"] * 3
+    docs = spark.createDataFrame([(i, t, "kept", 7) for i, t in enumerate(texts)], "doc_id long, text string, chunk string, _row int")
+    found = by_id(language_model.score_texts(docs, learn=F.col("doc_id") % 6 != 2))
+    tokens = [[*spaced(t), None] for t in texts]
+    learned = [t for i, t in enumerate(tokens) if i % 6 != 2]
+    words, pairs = Counter(w for t in learned for w in t), Counter(p for t in learned for p in zip([None, *t], t))
+    seen = Counter(words.values())
+    total, discount = sum(words.values()), seen[1] / (seen[1] + 2 * seen[2]) if seen[1] else 0.5
+    for i, t in enumerate(tokens):
+        row, prior = found[i], language_model.PRIOR
+        alone = {w: (words[w] - discount if words[w] else discount * len(words) + 1) / (total + 1) for w in t}
+        exact = sum(log10((pairs[p, w] + prior * alone[w]) / (words[p] + prior)) for p, w in zip([None, *t], t))
+        assert row.score == pytest.approx(exact, abs=0.12 * len(t))
+        assert row.base_score == pytest.approx(sum(log10((words[w] + 1) / (total + len(words) + 1)) for w in t))
+        assert (row.n_known, row.chunk, row._row) == (sum(w in words for w in t), "kept", 7)
