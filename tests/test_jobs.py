@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
+import shutil
 from collections import Counter
+from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -196,3 +199,19 @@ def test_landing_days_are_utc_in_any_session_zone(spark, sf001, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(got, want)
+
+
+def test_streamed_tables_may_be_files_or_folders(spark, scratch):
+    # Made-up landings.
+    entry = b"LOCUS  E1  4 bp\nFEATURES  Location\n     gene            1..3\nORIGIN\n 1 acgt\n//\n"
+    day = datetime(2024, 5, 1)
+    rows = [(i, f"f{i}.fastq", "fastq", None, None, day, 12, b"@r%d\nAC\n+\nII\n" % i) for i in range(3)]
+    rows.append((3, "e.gbk", "genbank", "dna", None, day, len(entry), entry))
+    landed = spark.createDataFrame(rows, ST.LANDED_SCHEMA)
+    landed.repartition(2).write.parquet(f"{scratch}/parts/seq_files.parquet")
+    landed.coalesce(1).write.parquet(f"{scratch}/one")
+    os.makedirs(f"{scratch}/single")
+    shutil.copy(next(Path(scratch, "one").glob("*.parquet")), f"{scratch}/single/seq_files.parquet")
+    for folder in (f"{scratch}/parts", f"{scratch}/single"):
+        volume = {(r.format, r.n_files, r.total_bytes) for r in jobs.landing_volume_by_day(spark, folder).collect()}
+        assert volume == {("fastq", 3, 36), ("genbank", 1, len(entry))}
