@@ -214,5 +214,6 @@ def test_streamed_tables_may_be_files_or_folders(spark, scratch):
     shutil.copy(next(Path(scratch, "one").glob("*.parquet")), f"{scratch}/single/seq_files.parquet")
     for folder in (f"{scratch}/parts", f"{scratch}/single"):
         assert {(r.file_id, r.name) for r in jobs.stream_ingest_fastq(spark, folder).collect()} == {(0, "r0"), (1, "r1"), (2, "r2")}
+        assert [(r.reference_name, r.start, r.end) for r in jobs.stream_ingest_flatfile_features(spark, folder).collect()] == [("E1", 0, 3)]
         volume = {(r.format, r.n_files, r.total_bytes) for r in jobs.landing_volume_by_day(spark, folder).collect()}
         assert volume == {("fastq", 3, 36), ("genbank", 1, len(entry))}
