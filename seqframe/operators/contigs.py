@@ -2,12 +2,17 @@
 
 A k-mer is solid if it occurs often enough to be no sequencing error. Two solid k-mers are joined
 if each is the other's only neighbour on that side. Both strands are in the graph, so each contig
-comes up twice, once in each direction; the lesser text is kept.
+comes up twice, once in each direction; one of the two is kept.
+
+Neighbours mostly hold the same least m-mer, so k-mers are dealt to parts by it and joined there into
+fragments of about ten. Only a k-mer whose two ends belong to different parts goes to both. It is the
+seam at which their fragments are then glued, in rounds that each leave fewer of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,59 +25,143 @@ from seqframe.plans.steps import written
 
 ship_with_tasks(__name__)
 
-PART = 10_000  # letters that are put together at a time
+PART_KMERS = 200_000  # k-mers that a task joins at a time
+
+
+def _twins(code: np.ndarray, k: int) -> np.ndarray:
+    """The reverse complement of each k-mer."""
+    twin, rest = np.zeros_like(code), code.copy()
+    for _ in range(k):
+        twin, rest = twin * 4 + 3 - rest % 4, rest // 4
+    return twin
 
 
-def _both_strands(k: int):
-    """Each k-mer and its reverse complement, with the other as ``twin``."""
+def _end_parts(code: np.ndarray, k: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The parts that the first and the last k - 1 letters of each k-mer belong to, the same on both strands."""
+    m, twin = (k + 2) // 3, _twins(code, k)
+    first, last = (np.full(code.size, 2**64 - 1, np.uint64) for _ in range(2))
+    for at in range(k - m + 1):
+        mer = np.minimum((code >> 2 * at) % 4**m, (twin >> 2 * (k - m - at)) % 4**m)
+        rank = mer.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        if at > 0:
+            first = np.minimum(first, rank)
+        if at < k - m:
+            last = np.minimum(last, rank)
+    return tuple(((x ^ (x >> np.uint64(32))) % np.uint64(parts)).astype(np.int64) for x in (first, last))
+
+
+def _dealt(k: int, parts: int):
+    """K-mers with the ``part`` that they go to, and whether their ``left`` and ``right`` end belongs to it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             code, n = (batch.column(c).to_numpy() for c in ("code", "n"))
-            twin, rest = np.zeros_like(code), code.copy()
-            for _ in range(k):
-                twin, rest = twin * 4 + 3 - rest % 4, rest // 4
-            columns = [np.concatenate(c) for c in ((code, twin), (twin, code), (n, n))]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["code", "twin", "n"])
+            first, last = _end_parts(code, k, parts)
+            apart = first != last
+            columns = (np.append(first, last[apart]), np.append(code, code[apart]), np.append(n, n[apart]),
+                       np.append(np.ones_like(apart), apart[apart] < 1), np.append(~apart, apart[apart]))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["part", "code", "n", "left", "right"])
 
     return run
 
 
-def _joined(nodes: DataFrame, k: int) -> DataFrame:
-    """Nodes with ``before``, the k-mer that they are joined to on the left, or null."""
-    into = nodes.select((F.col("code") % 4 ** (k - 1)).alias("shared"), F.col("code").alias("x"), F.col("twin").alias("x_twin"), F.lit(None).cast("long").alias("y"))
-    out = nodes.select(F.shiftright("code", 2).alias("shared"), F.lit(None).cast("long").alias("x"), F.lit(None).cast("long").alias("x_twin"), F.col("code").alias("y"))
-    ends = into.unionByName(out).groupBy("shared").agg(
-        F.count("x").alias("n_x"), F.count("y").alias("n_y"), F.max("x").alias("before"), F.max("x_twin").alias("x_twin"), F.max("y").alias("code"))
-    links = ends.filter("n_x = 1 and n_y = 1 and before != code and x_twin != code").select("code", "before")
-    return nodes.join(links, "code", "left")
+def _ranked(before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Follow ``before`` (-1: none) from each node: the first node, the steps to it, and the least node on the way."""
+    node = np.arange(before.size)
+    first, steps = np.where(before < 0, node, before), (before >= 0).astype(np.int64)
+    least = np.minimum(node, first)
+    for _ in range(before.size.bit_length()):
+        steps, least, first = steps + steps[first], np.minimum(least, least[first]), first[first]
+    return first, steps, least
+
+
+def _joined(k: int):
+    """Join the k-mers of a part, on both strands, into fragments."""
+
+    def alone(shared: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values, at, count = np.unique(shared, return_index=True, return_counts=True)
+        return values[count == 1], nodes[at[count == 1]]
+
+    def run(part: pa.Table) -> pa.Table:
+        one, n, left, right = (part.column(c).to_numpy() for c in ("code", "n", "left", "right"))
+        other = _twins(one, k)
+        code, twin, n, least = np.append(one, other), np.append(other, one), np.append(n, n), np.append(one, one)
+        left, right = np.append(left, right), np.append(right, left)
+
+        ending, x = alone(code[right] % 4 ** (k - 1), np.flatnonzero(right))
+        beginning, y = alone(code[left] >> 2, np.flatnonzero(left))
+        _, i, j = np.intersect1d(ending, beginning, assume_unique=True, return_indices=True)
+        x, y = x[i], y[j]
+        joined = (code[x] != code[y]) & (twin[x] != code[y])
+        before = np.full(code.size, -1)
+        before[y[joined]] = x[joined]
+
+        first, steps, lowest = _ranked(before)
+        ring = before[first] >= 0
+        opened = ring & (before == lowest)  # a ring within the part is cut after its lowest node
+        seam = np.where(opened, code[before], code)
+        if ring.any():
+            before[opened] = -1
+            first, steps, _ = _ranked(before)
+
+        order = np.lexsort((steps, first))
+        begins = np.flatnonzero(steps[order] == 0)
+        heads, tails = order[begins], order[np.append(begins[1:], order.size) - 1]
+        # A fragment that begins at a seam leaves that k-mer to the one before it; others spell their first k-mer.
+        letters = np.ones(code.size, np.int64)
+        letters[heads] = np.where(opened[heads], 1, np.where(left[heads], k, 0))
+        ends = np.cumsum(letters[order])
+        place = np.repeat(ends, letters[order]) - 1 - np.arange(ends[-1])
+        text = np.frombuffer(b"ACGT", np.uint8)[(np.repeat(code[order], letters[order]) >> 2 * place) % 4]
+        offsets = np.append(0, ends[np.append(begins[1:], order.size) - 1]).astype(np.int32)
+        return pa.table({
+            "before": pa.array(seam[heads], mask=left[heads] & ~opened[heads]),
+            "after": pa.array(code[tails], mask=right[tails] & ~ring[tails]),
+            "text": pa.StringArray.from_buffers(heads.size, pa.py_buffer(offsets), pa.py_buffer(text)),
+            "n": np.add.reduceat(np.where(letters > 0, n, 0)[order], begins),
+            "least": np.minimum.reduceat(least[order], begins),
+        })
+
+    return run
+
+
+def fragments(kmers: DataFrame, k: int, parts: int) -> DataFrame:
+    """Pieces of the contigs of ``kmers`` (``code`` and ``n``), joined within each of ``parts`` parts.
+
+    ``before`` and ``after`` are the k-mers at which a piece goes on, null at a contig's ends; ``text``
+    has the letters after ``before`` up to and with ``after``. ``n`` sums the counts of its k-mers, and
+    ``least`` is the least of them on either strand.
+    """
+    dealt = kmers.mapInArrow(_dealt(k, parts), "part long, code long, n long, left boolean, right boolean")
+    return dealt.groupBy("part").applyInArrow(_joined(k), "before long, after long, text string, n long, least long")
 
 
-def _walk_back(nodes: DataFrame) -> DataFrame:
-    """Follow ``before`` from each node: ``first`` and ``steps`` to it, and whether it is the chain's ``end``.
+def _glued(pieces: DataFrame) -> DataFrame:
+    """Glue pieces at their seams until each is a whole contig, or a ring with one seam left.
 
-    Every round doubles the steps. Rings have no end; they are what is left when a round brings no
-    further node to one, and their ``least`` is then the least node of the ring.
+    In each round a piece goes to the seam of its two that has the higher random rank, so that about a
+    third of all seams get both of their pieces.
     """
-    has = F.col("before").isNotNull()
-    walk = nodes.select(
-        "code", F.coalesce("before", "code").alias("first"), has.cast("long").alias("steps"), (~has).alias("end"), F.least("code", "before").alias("least"))
-    walk = written(walk, "contig-walk")
-    open_, least = walk.filter("not end").agg(F.count(F.lit(1)), F.sum(F.col("least").cast("decimal(20,0)"))).first()
-    while open_:
-        for _ in range(2):
-            far = walk.select(F.col("code").alias("first"), F.col("first").alias("f"), F.col("steps").alias("s"), F.col("end").alias("e"), F.col("least").alias("l"))
-            going = walk.filter("not end").join(far, "first").select("code", F.col("f").alias("first"), (F.col("steps") + F.col("s")).alias("steps"), F.col("e").alias("end"), F.least("least", "l").alias("least"))
-            walk = walk.filter("end").unionByName(going)
-        walk = written(walk, "contig-walk")
-        now = walk.filter("not end").agg(F.count(F.lit(1)), F.sum(F.col("least").cast("decimal(20,0)"))).first()
-        if tuple(now) == (open_, least):
-            break
-        open_, least = now
-    return walk
-
-
-def assemble_contigs(reads: DataFrame, k: int = 31, least_count: int = 3) -> DataFrame:
+    whole, before, after, seam = [], F.col("before"), F.col("after"), F.col("seam")
+    while True:
+        pieces = written(pieces, "contig-pieces")
+        done = before.eqNullSafe(after)
+        whole.append(pieces.filter(done))
+        rest = pieces.filter(~done)
+        if rest.isEmpty():
+            return reduce(DataFrame.unionByName, whole)
+        rank = lambda c: F.xxhash64(c, F.lit(len(whole)))
+        higher = F.when(before.isNull(), after).when(after.isNull() | (rank(before) > rank(after)), before).otherwise(after)
+        met = rest.withColumn("seam", higher).groupBy("seam").agg(
+            F.max(F.when(after == seam, F.struct("before", "text"))).alias("a"), F.max(F.when(before == seam, F.struct("after", "text"))).alias("b"),
+            F.sum("n").alias("n"), F.min("least").alias("least"))
+        text = F.concat(F.coalesce("a.text", F.lit("")), F.coalesce("b.text", F.lit("")))
+        pieces = met.select(
+            F.when(F.col("a").isNull(), seam).otherwise(F.col("a.before")).alias("before"),
+            F.when(F.col("b").isNull(), seam).otherwise(F.col("b.after")).alias("after"), text.alias("text"), "n", "least")
+
+
+def assemble_contigs(reads: DataFrame, k: int = 31, least_count: int = 3, part_kmers: int = PART_KMERS) -> DataFrame:
     """Contigs of the reads' ``sequence``: ``contig``, ``length`` and ``mean_count`` of its k-mers.
 
     A contig is a longest chain of joined k-mers that occur ``least_count`` times or more, on
@@ -80,24 +169,14 @@ def assemble_contigs(reads: DataFrame, k: int = 31, least_count: int = 3) -> Dat
     """
     if k % 2 == 0:
         raise ValueError("k must be odd, or a k-mer could be its own reverse complement")
-    solid = packed_kmer_counts(reads, k).filter(F.col("n") >= least_count)
-    nodes = written(_joined(solid.mapInArrow(_both_strands(k), "code long, twin long, n long"), k), "contig-kmers")
-    walk = _walk_back(nodes.select("code", "before"))
-    chains = walk.filter("end").withColumn("ring", F.lit(False))
-    rings = walk.filter("not end").select("code", "least")
-    if not rings.isEmpty():
-        opened = nodes.join(rings, "code").select("code", F.when(F.col("code") != F.col("least"), F.col("before")).alias("before"))
-        chains = chains.unionByName(_walk_back(opened).withColumn("ring", F.lit(True)))
-
-    placed = chains.join(nodes, "code").select("first", "ring", "steps", "code", "twin", "n")
-    letter = F.substring(F.lit("ACGT"), (F.col("code") % 4 + 1).cast("int"), F.lit(1))
-    joined = lambda place, text: F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(F.col(place), text.alias("text")))), lambda x: x["text"]), "")
-    parts = placed.groupBy("first", "ring", F.floor(F.col("steps") / PART).alias("part")).agg(
-        joined("steps", letter).alias("text"), F.count(F.lit(1)).alias("kmers"), F.sum("n").alias("n"),
-        F.max(F.struct("steps", "twin")).alias("last"), F.min("twin").alias("least_twin"))
-    whole = parts.groupBy("first", "ring").agg(
-        joined("part", F.col("text")).alias("text"), F.sum("kmers").alias("kmers"), F.sum("n").alias("n"), F.max("last").alias("last"), F.min("least_twin").alias("least_twin"))
-    # The same contig on the other strand begins with the twin of its last k-mer, or of a ring's least twin.
-    whole = whole.filter(F.col("first") < F.when(F.col("ring"), F.col("least_twin")).otherwise(F.col("last.twin")))
-    contig = F.concat(decode_kmer(F.col("first"), k), F.substring("text", 2, 2**31 - 1))
-    return whole.select(contig.alias("contig"), (F.col("kmers") + k - 1).alias("length"), (F.col("n") / F.col("kmers")).alias("mean_count"))
+    solid = written(packed_kmer_counts(reads, k).filter(F.col("n") >= least_count), "contig-kmers")
+    found = _glued(fragments(solid, k, 1 + solid.count() // part_kmers))
+
+    # Of a contig's two strands the lesser text is kept; of a ring's, the one with the least k-mer.
+    text, size = F.col("text"), F.length("text")
+    lines = found.filter("before is null").filter(F.left(text, F.lit(k)) < F.reverse(F.translate(F.right(text, F.lit(k)), "ACGT", "TGCA")))
+    rings = found.filter("before is not null").withColumn("around", F.repeat(text, (F.lit(k - 1) / size).cast("int") + 3))
+    rings = rings.withColumn("at", F.instr("around", decode_kmer(F.col("least"), k))).filter("at > 0")
+    contigs = lines.select(text.alias("contig"), "n").unionByName(rings.select(F.substring("around", F.col("at"), size + k - 1).alias("contig"), "n"))
+    length = F.length("contig").cast("long")
+    return contigs.select("contig", length.alias("length"), (F.col("n") / (length - k + 1)).alias("mean_count"))

@@ -9,6 +9,7 @@ import pytest
 import brute_genomes as brute
 from seqframe import jobs
 from seqframe.operators import contigs, references
+from seqframe.operators.kmers import packed_kmer_counts
 
 
 def made_up_reads():
@@ -32,9 +33,19 @@ def test_contigs_equal_brute_force(spark):
         found = {r.contig: (r.length, r.mean_count) for r in contigs.assemble_contigs(df, k, least).collect()}
         wanted = brute.contigs(reads, k, least)
         assert found == {c: (len(c), pytest.approx(n)) for c, n in wanted.items()}
+        parted = {r.contig: (r.length, r.mean_count) for r in contigs.assemble_contigs(df, k, least, part_kmers=20).collect()}
+        assert parted == found
     assert contigs.assemble_contigs(df.limit(0)).count() == 0
 
 
+def test_kmers_are_joined_before_they_are_moved_again(spark):
+    text = "".join(random.Random(8).choices("ACGT", k=5000))
+    kmers = packed_kmer_counts(spark.createDataFrame([(text,)], "sequence string"), 31)
+    pieces = contigs.fragments(kmers, 31, 50).collect()
+    assert len(pieces) < 2 * 4970 / 5
+    assert sum(p.n for p in pieces) == 2 * 4970
+
+
 def test_genome_jobs_equal_brute_force(spark, data_root):
     folder = str(data_root / "odd")
     reads = [(r.run_id, r.sequence) for r in jobs._run_reads(spark, folder).select("run_id", "sequence").collect()]
