@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seqframe.functions.shipping import ship_with_tasks
-from seqframe.operators.kmers import decode_kmer, packed_kmer_counts
+from seqframe.operators.kmers import decode_kmer, mer_ranks, packed_kmer_counts, part_of, twins
 from seqframe.plans.steps import written
 
 ship_with_tasks(__name__)
@@ -28,26 +28,15 @@ ship_with_tasks(__name__)
 PART_KMERS = 200_000  # k-mers that a task joins at a time
 
 
-def _twins(code: np.ndarray, k: int) -> np.ndarray:
-    """The reverse complement of each k-mer."""
-    twin, rest = np.zeros_like(code), code.copy()
-    for _ in range(k):
-        twin, rest = twin * 4 + 3 - rest % 4, rest // 4
-    return twin
-
-
 def _end_parts(code: np.ndarray, k: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The parts that the first and the last k - 1 letters of each k-mer belong to, the same on both strands."""
-    m, twin = (k + 2) // 3, _twins(code, k)
     first, last = (np.full(code.size, 2**64 - 1, np.uint64) for _ in range(2))
-    for at in range(k - m + 1):
-        mer = np.minimum((code >> 2 * at) % 4**m, (twin >> 2 * (k - m - at)) % 4**m)
-        rank = mer.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        if at > 0:
-            first = np.minimum(first, rank)
-        if at < k - m:
-            last = np.minimum(last, rank)
-    return tuple(((x ^ (x >> np.uint64(32))) % np.uint64(parts)).astype(np.int64) for x in (first, last))
+    ranks = list(mer_ranks(code, k))
+    for rank in ranks[1:]:
+        first = np.minimum(first, rank)
+    for rank in ranks[:-1]:
+        last = np.minimum(last, rank)
+    return part_of(first, parts), part_of(last, parts)
 
 
 def _dealt(k: int, parts: int):
@@ -84,7 +73,7 @@ def _joined(k: int):
 
     def run(part: pa.Table) -> pa.Table:
         one, n, left, right = (part.column(c).to_numpy() for c in ("code", "n", "left", "right"))
-        other = _twins(one, k)
+        other = twins(one, k)
         code, twin, n, least = np.append(one, other), np.append(other, one), np.append(n, n), np.append(one, one)
         left, right = np.append(left, right), np.append(right, left)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seqframe.operators.kmers import distinct_kmers
+from seqframe.operators.kmers import distinct_kmers, label_hits
 from seqframe.plans.steps import connected_components, written
 
 
@@ -25,16 +25,23 @@ def screen_reads(reads: DataFrame, references: DataFrame, k: int = 21) -> DataFr
     ``reference`` with ``n_reads``, ``n_sole`` (that belong to no other) and ``read_fraction`` of the
     run; reads that belong nowhere are counted under a null reference.
     """
-    index = written(_reference_kmers(references, k).groupBy("code").agg(F.collect_list("name").alias("names")), "reference-kmers")
+    # K-mers with the same holders have one label, the least of them.
+    held = written(_reference_kmers(references, k).groupBy("code").agg(F.array_sort(F.collect_list("name")).alias("names")), "reference-kmers")
+    labels = written(held.groupBy("names").agg(F.min("code").alias("label")), "reference-labels")
     read = ["run_id", "file_id", "record_no"]
-    shared = distinct_kmers(reads.select(*read, "sequence"), k).join(index, "code")
-    hits = shared.select(*read, F.explode("names").alias("reference")).groupBy(*read, "reference").agg(F.count(F.lit(1)).alias("hits"))
-    found = hits.groupBy(*read).agg(F.collect_list(F.struct("hits", "reference")).alias("found"), F.max("hits").alias("most"))
-    best = found.select("run_id", F.filter("found", lambda f: f["hits"] == F.col("most")).alias("best"))
-    sole = (F.size("best") == 1).cast("long")
-    belonging = best.select("run_id", sole.alias("sole"), F.explode("best.reference").alias("reference")).groupBy("run_id", "reference").agg(
-        F.count(F.lit(1)).alias("n_reads"), F.sum("sole").alias("n_sole"))
-    placed = written(belonging.unionByName(best.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_reads")), allowMissingColumns=True), "screened-reads")
+    hits = label_hits(reads.select(*read, "sequence"), held.join(labels, "names"), k).repartition(*read)
+    found = hits.groupBy(*read, "label").agg(F.sum("hits").alias("hits")).groupBy(*read).agg(F.array_sort(F.collect_list(F.struct("label", "hits"))).alias("found"))
+    # Reads of a run with the same hits belong to the same references.
+    alike = written(found.groupBy("run_id", "found").agg(F.count(F.lit(1)).alias("reads")), "screened-hits")
+    numbered = alike.withColumn("id", F.monotonically_increasing_id())  # before the rows are unfolded, so that these share it
+    each = numbered.select("run_id", "reads", "id", F.inline("found")).join(labels, "label")
+    by_name = each.select("run_id", "reads", "id", "hits", F.explode("names").alias("reference")).groupBy("run_id", "reads", "id", "reference").agg(F.sum("hits").alias("hits"))
+    most = by_name.groupBy("run_id", "reads", "id").agg(F.collect_list(F.struct("hits", "reference")).alias("found"), F.max("hits").alias("most"))
+    best = most.select("run_id", "reads", F.filter("found", lambda f: f["hits"] == F.col("most")).alias("best"))
+    sole = F.when(F.size("best") == 1, F.col("reads")).otherwise(0)
+    belonging = best.select("run_id", "reads", sole.alias("sole"), F.explode("best.reference").alias("reference")).groupBy("run_id", "reference").agg(
+        F.sum("reads").alias("n_reads"), F.sum("sole").alias("n_sole"))
+    placed = written(belonging.unionByName(best.groupBy("run_id").agg(F.sum("reads").alias("n_reads")), allowMissingColumns=True), "screened-reads")
 
     totals = reads.groupBy("run_id").agg(F.count(F.lit(1)).alias("total"))
     somewhere = placed.filter("reference is null").select("run_id", F.col("n_reads").alias("placed"))

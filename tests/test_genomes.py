@@ -9,7 +9,7 @@ import pytest
 import brute_genomes as brute
 from seqframe import jobs
 from seqframe.operators import contigs, references
-from seqframe.operators.kmers import packed_kmer_counts
+from seqframe.operators.kmers import distinct_kmers, label_hits, packed_kmer_counts
 
 
 def made_up_reads():
@@ -61,3 +61,14 @@ def test_strains_link_through_others(spark):
     known = {f"s{i}": text[i * 30 : i * 30 + 100] for i in range(6)} | {"copy": text[:100].lower(), "twin": brute.twin(text[30:130]), "none": "ACGT", "empty": "", "alone": text[::-1]}
     df = spark.createDataFrame(list(known.items()), "name string, sequence string").repartition(4)
     assert {tuple(r) for r in references.cluster_references(df, 21).collect()} == brute.clusters(known, 21)
+
+
+def test_reads_are_looked_up_by_stretches(spark):
+    text = "".join(random.Random(9).choices("ACGT", k=2000))
+    reads = [(0, text), (1, brute.twin(text).lower()), (2, text[:100] + "N" + text[:100]), (3, text[::-1]), (4, None), (5, "ACGT")]
+    df = spark.createDataFrame(reads, "id long, sequence string").repartition(2)
+    index = distinct_kmers(spark.createDataFrame([(7, text)], "label long, sequence string"), 21)
+    rows = label_hits(df, index, 21).collect()
+    assert {i: sum(r.hits for r in rows if r.id == i) for i in range(6)} == {0: 1980, 1: 1980, 2: 80, 3: 0, 4: 0, 5: 0}
+    assert {r.label for r in rows} == {7}
+    assert len(rows) < (2 * 1980 + 80) / 4
