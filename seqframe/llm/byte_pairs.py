@@ -3,8 +3,8 @@
 A word is a string with one character for each of its symbols, at first one for each byte. A fold
 looks up every neighbouring pair in a literal rank map and merges the pair of the lowest rank,
 until none can be merged. Characters are in the order of the ranks, so the map gives the merged
-symbol itself. Python only cuts texts into words. Each distinct word of a batch is folded once, and
-its tokens are then put wherever the word stands.
+symbol itself. Python only cuts texts into words. A task folds each distinct word once, when it first
+comes up, and puts its tokens wherever the word stands.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import base64
 import json
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ from seqframe.llm.token_counts import LATIN_PRE_TOKEN, NOT_LATIN, PRE_TOKEN
 ship_with_tasks(__name__)
 
 BUCKETS = 1 << 16  # of the rank map: a map literal is searched from end to end, so each is kept short
-BATCH_BYTES = 16 << 20  # of text, whose distinct words are folded together
+BATCH_BYTES = 2 << 20  # of text, whose new words are folded together
+REMEMBERED = 400_000  # words whose tokens a task keeps; then it starts afresh
 LONG_WORD = 32  # symbols from which pairs are listed in one go; looking each up by its place takes longer and longer
 FIRST_CHARACTER = 0x10000  # stands for token 0; the planes from here on hold no surrogates
 FINISHED = "."  # ends a word in which nothing is left to merge, so that the fold passes it on
@@ -131,36 +133,42 @@ def encode_texts(df: DataFrame, ranks: dict[bytes, int], text: str = "text") ->
     table = {b: chr(0x100 + b) for b in range(256)}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, int] = {}
         for batch in small_batches(batches, text, BATCH_BYTES):
-            known: dict[str, int] = {}
-            found = []
+            if len(known) > REMEMBERED:
+                known.clear()
+            before, found = len(known), []
             for value in batch.column(text):
                 words = _split(value.as_py() or "")
                 found.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.int32, len(words)))
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, (rest := batch.select(others)).schema) as stream:
                 stream.write_batch(rest)
-            words = pa.array([w.encode().decode("latin-1").translate(table) for w in known], pa.string())
+            words = pa.array([w.encode().decode("latin-1").translate(table) for w in islice(known, before, None)], pa.string())
             one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values))
-            columns = [pa.array([sink.getvalue().to_pybytes()], pa.binary()), one(np.array([*map(len, found)], np.int32)), one(np.concatenate(found)), one(words)]
-            yield pa.RecordBatch.from_arrays(columns, names=["rest", "sizes", "places", "words"])
+            columns = [pa.array([sink.getvalue().to_pybytes()], pa.binary()), pa.array([before == 0]), one(np.array([*map(len, found)], np.int32)), one(np.concatenate(found)), one(words)]
+            yield pa.RecordBatch.from_arrays(columns, names=["rest", "afresh", "sizes", "places", "words"])
 
     def line_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The tokens and the bytes of the words met so far, in the order in which ``cut`` numbers them.
+        known: list[tuple[np.ndarray, np.ndarray]] = []
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             places = row.column("places").flatten().to_numpy()
             texts = run_ends(row.column("sizes").flatten().to_numpy())
             tokens, pieces = row.column("ids").flatten(), row.column("pieces").flatten()
             data = b"".join(pieces.to_pylist())
-            made = [
-                (tokens.flatten().to_numpy().astype("<u4"), tokens.value_lengths().to_numpy(zero_copy_only=False)),
-                (np.frombuffer(data, np.uint8), pc.binary_length(pieces).to_numpy(zero_copy_only=False))]
+            new = [
+                (tokens.flatten().to_numpy().astype("<u4"), run_ends(tokens.value_lengths().to_numpy(zero_copy_only=False))),
+                (np.frombuffer(data, np.uint8), run_ends(pc.binary_length(pieces).to_numpy(zero_copy_only=False)))]
+            known = new if row.column("afresh")[0].as_py() else [
+                (np.append(values, more), np.append(ends, ends[-1] + stops[1:])) for (values, ends), (more, stops) in zip(known, new)]
             rest, out = pa.ipc.open_stream(row.column("rest")[0].as_buffer()).read_next_batch(), []
-            for values, size in made:
-                values, stops = gather_runs(values, run_ends(size), places)
-                ends = (stops[texts] * values.itemsize).astype(np.int32)
-                out.append(pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values)]))
+            for values, ends in known:
+                values, stops = gather_runs(values, ends, places)
+                offsets = (stops[texts] * values.itemsize).astype(np.int32)
+                out.append(pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)]))
             yield pa.RecordBatch.from_arrays([*rest.columns, *out], names=schema.fieldNames())
 
-    cut_texts = df.mapInArrow(cut, "rest binary, sizes array<int>, places array<int>, words array<string>")
-    encoded = cut_texts.select("rest", "sizes", "places", F.transform("words", lambda w: codec.ids(codec.encode_word(w))).alias("ids"))
+    cut_texts = df.mapInArrow(cut, "rest binary, afresh boolean, sizes array<int>, places array<int>, words array<string>")
+    encoded = cut_texts.select("rest", "afresh", "sizes", "places", F.transform("words", lambda w: codec.ids(codec.encode_word(w))).alias("ids"))
     return encoded.withColumn("pieces", F.transform("ids", codec.decode)).mapInArrow(line_up, schema)

@@ -117,6 +117,21 @@ def test_byte_pairs_agree_with_the_library_and_decode_to_the_text(odd, nothing):
     assert byte_pairs.encode_texts(nothing, ranks).count() == 0
 
 
+@pytest.mark.parametrize("remembered", [3, 1000])
+def test_byte_pairs_of_words_met_in_earlier_batches(spark, monkeypatch, remembered):
+    import tiktoken
+
+    monkeypatch.setattr(byte_pairs, "BATCH_BYTES", 40)
+    monkeypatch.setattr(byte_pairs, "REMEMBERED", remembered)
+    texts = ["", "one two three", "two three four five", None, "one two three", "five six seven one", "", "seven two", "eight one"] * 3
+    ranks = byte_pairs.load_ranks(f"{TOKENIZERS}/byte_bpe_50k.tiktoken")
+    library = tiktoken.Encoding("test", pat_str=token_counts.PRE_TOKEN.pattern, mergeable_ranks=ranks, special_tokens={})
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    for i, row in by_id(byte_pairs.encode_texts(docs, ranks)).items():
+        assert [x for (x,) in struct.iter_unpack("<I", row.ids)] == library.encode_ordinary(texts[i] or "")
+        assert row.decoded == (texts[i] or "").encode()
+
+
 def test_token_counts_agree_with_the_library(odd, nothing):
     from tokenizers import Tokenizer
 
